@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators.joins import join_kind_counts
-from orchard.operators.incremental import rows_after_mark
+from orchard.operators.incremental import mark_of, next_marks, rows_after_mark
 from orchard.plans import reconcile as plan
 from orchard.sources.files import read_or_empty
 from orchard.sources.tables import read_table, table_path
@@ -137,6 +137,65 @@ def reconcile_orders(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_orders_job(spark, {n: table_path(root, n) for n in names}, f"{out}/history", f"{out}/output")
 
 
+# Marks folder rows: the mark columns plus the run that saved them.
+RUN_MARK_SCHEMA = "table_name string, column_name string, value timestamp_ntz, run int"
+
+
+def committed_run(spark: SparkSession, marks_path: str) -> int:
+    """Number of the last run whose marks were saved (0 before the first)."""
+    row = read_or_empty(spark, marks_path, RUN_MARK_SCHEMA).agg(F.max("run")).first()
+    return 0 if row is None or row[0] is None else int(row[0])
+
+
+def current_marks(spark: SparkSession, marks_path: str) -> DataFrame:
+    """The saved mark of each log table: the greatest value ever saved."""
+    saved = read_or_empty(spark, marks_path, RUN_MARK_SCHEMA)
+    return saved.groupBy("table_name", "column_name").agg(F.max("value").alias("value"))
+
+
+def reconcile_incremental_job(
+    spark: SparkSession,
+    retail: plan.RetailTables,
+    payments: DataFrame,
+    order_log: DataFrame,
+    table_root: str,
+    marks_path: str,
+    days: int = 1,
+) -> DataFrame:
+    """One incremental load of the reconciliation table.
+
+    Reads the stored marks (none: process every log row), selects log rows
+    loaded after the marks plus the rows of log orders still pending in the
+    current table, reconciles them against the full retailer tables and
+    merges the result into the table by row kind. The merged table is
+    written as a new snapshot ``run=<k>`` under ``table_root``; only then are
+    the new marks saved, tagged with ``k``. A run that stops before saving
+    its marks is repeated with the same ``k`` and rewrites the same
+    snapshot, so restarts neither lose nor double rows. Returns the
+    committed snapshot."""
+    done = committed_run(spark, marks_path)
+    current = spark.read.parquet(f"{table_root}/run={done}") if done else None
+    marks = current_marks(spark, marks_path)
+    pay_mark = mark_of(marks, "payments")
+    log_mark = mark_of(marks, "order_log")
+    pay_batch = plan.batch_with_retries(payments, current, "alpha", pay_mark)
+    log_batch = plan.batch_with_retries(order_log, current, "beta", log_mark)
+    latest = plan.reconcile_orders(retail, pay_batch, log_batch, history=current, days=days)
+    merged = plan.merge_outputs(current, latest)
+    run = done + 1
+    target = f"{table_root}/run={run}"
+    merged.write.mode("overwrite").parquet(target)
+    new = next_marks(
+        {
+            "payments": (rows_after_mark(payments, "loaded_ts", pay_mark), "loaded_ts"),
+            "order_log": (rows_after_mark(order_log, "loaded_ts", log_mark), "loaded_ts"),
+        },
+        marks,
+    )
+    new.withColumn("run", F.lit(run)).write.mode("append").parquet(marks_path)
+    return spark.read.parquet(target)
+
+
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows, orders and log orders per channel and row kind."""
     return plan.reconcile_counts(reconcile(spark, root))
@@ -163,8 +222,13 @@ def history_or_empty(spark: SparkSession, root: str, path: str | None = None) ->
     return read_or_empty(spark, path or table_path(root, "payments"), schema)
 
 
-# Shared cleaned inputs for the SQL statements below.
-_RETAIL_CTE = """
+def retail_cte(log_cutoff: str | None = None) -> str:
+    """Common table expressions of the cleaned inputs for the SQL below:
+    ``h`` headers (latest version), ``l`` lines, ``c`` codes, ``p`` products,
+    ``pa`` channel A log and ``ob`` channel B log. ``log_cutoff`` keeps only
+    log rows loaded at or before that time."""
+    cut = "" if log_cutoff is None else f" WHERE loaded_ts <= TIMESTAMP '{log_cutoff}'"
+    return f"""
 h AS (
   SELECT * FROM (SELECT DISTINCT order_number, subtype, store, terminal, transaction_number, loyalty_id, customer_id,
                         transaction_ts, created_ts, updated_ts, submit_date FROM order_headers)
@@ -177,15 +241,19 @@ p AS (SELECT sku, max(upc) AS upc FROM products GROUP BY sku),
 pa AS (
   SELECT log_order_id, approval_code, store, transaction_ts, transaction_date, loaded_ts, log_user_id
   FROM (SELECT DISTINCT log_order_id, approval_code, store, transaction_ts, transaction_date, loaded_ts, log_user_id
-        FROM payments)
+        FROM payments{cut})
   QUALIFY row_number() OVER (PARTITION BY log_order_id ORDER BY loaded_ts DESC) = 1
 ),
 ob AS (
-  SELECT log_order_id, order_number, loaded_ts FROM (SELECT DISTINCT log_order_id, order_number, loaded_ts FROM order_log)
+  SELECT log_order_id, order_number, loaded_ts FROM (SELECT DISTINCT log_order_id, order_number, loaded_ts
+                                                     FROM order_log{cut})
   QUALIFY row_number() OVER (PARTITION BY log_order_id ORDER BY loaded_ts DESC) = 1
 )
 """
 
+
+_RETAIL_CTE = retail_cte()
+
 _SALES_SELECT = """
   l.order_number, l.line_number, c.approval_code, h.store, h.terminal, h.transaction_number, h.loyalty_id,
   h.customer_id, h.transaction_ts, h.created_ts, h.updated_ts, h.submit_date, l.sku, p.upc, l.units, l.tax,
@@ -276,7 +344,7 @@ RETAILER_ONLY_ORDERS_SQL = (
     " transaction_type, reconcile_flag FROM (" + _retail_only_sql("beta", _MATCH_B) + ")"
 )
 
-_OUTPUT_SELECT = """
+OUTPUT_SELECT_SQL = """
   channel, reconcile_flag, log_order_id, log_user_id, approval_code, order_number, original_order_number,
   line_number, transaction_number, transaction_type, terminal, store, sku, upc, customer_id, loyalty_id, units, tax,
   discount, line_total, strftime(transaction_ts, '%Y-%m-%d %H:%M:%S') AS transaction_ts,
@@ -289,17 +357,17 @@ _RETAIL_AS_OUTPUT = """
   loyalty_id, units, tax, discount, line_total, transaction_ts, created_ts, updated_ts
 """
 
-_RECONCILED = (
+RECONCILED_ROWS_SQL = (
     "SELECT 'alpha' AS channel, * FROM (" + _MATCH_A + ")"
     " UNION ALL SELECT 'alpha', " + _RETAIL_AS_OUTPUT + " FROM (" + _retail_only_sql("alpha", _MATCH_A) + ")"
     " UNION ALL SELECT 'beta', * FROM (" + _MATCH_B + ")"
     " UNION ALL SELECT 'beta', " + _RETAIL_AS_OUTPUT + " FROM (" + _retail_only_sql("beta", _MATCH_B) + ")"
 )
 
-RECONCILE_ORDERS_SQL = "WITH " + _RETAIL_CTE + " SELECT " + _OUTPUT_SELECT + " FROM (" + _RECONCILED + ")"
+RECONCILE_ORDERS_SQL = "WITH " + _RETAIL_CTE + " SELECT " + OUTPUT_SELECT_SQL + " FROM (" + RECONCILED_ROWS_SQL + ")"
 
 RECONCILE_COUNTS_SQL = (
-    "WITH " + _RETAIL_CTE + """, o AS (SELECT * FROM (""" + _RECONCILED + """))
+    "WITH " + _RETAIL_CTE + """, o AS (SELECT * FROM (""" + RECONCILED_ROWS_SQL + """))
     SELECT channel, CASE WHEN reconcile_flag = 'Y' THEN 'matched' WHEN log_order_id IS NOT NULL THEN 'log_only'
            ELSE 'retailer_only' END AS kind, count(*) AS rows, count(DISTINCT order_number) AS orders,
            count(DISTINCT log_order_id) AS log_orders
