@@ -18,6 +18,14 @@ from pyspark.sql.types import StructType
 # Compression codecs accepted for JSON and CSV output.
 TEXT_CODECS = ("gzip", "bzip2", "lz4", "snappy", "deflate")
 
+# Timestamp text patterns that keep microseconds (the defaults keep milliseconds).
+TS_NTZ_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+TS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+# Text written for null by the delimited writer, so that null and the empty
+# string stay apart in a round trip.
+NULL_MARKER = "\\N"
+
 # Malformed-row policies of the JSON and CSV readers.
 READ_MODES = {"permissive": "PERMISSIVE", "dropmalformed": "DROPMALFORMED", "failfast": "FAILFAST"}
 
@@ -26,7 +34,11 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
               date_format: str | None = None, allow_single_quotes: bool = False) -> DataFrame:
     """JSON lines; with a schema, fields bind by name. ``mode`` decides what
     a malformed line gives: an all-null row, nothing, or a failed job."""
-    r = spark.read.option("mode", READ_MODES[mode.lower()])
+    r = (
+        spark.read.option("mode", READ_MODES[mode.lower()])
+        .option("timestampNTZFormat", TS_NTZ_PATTERN)
+        .option("timestampFormat", TS_PATTERN)
+    )
     if date_format:
         r = r.option("dateFormat", date_format)
     if allow_single_quotes:
@@ -37,8 +49,9 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
 
 
 def write_json(df: DataFrame, path: str, codec: str | None = None) -> None:
-    """Overwrite ``path`` with JSON lines, optionally compressed."""
-    w = df.write.mode("overwrite")
+    """Overwrite ``path`` with JSON lines, optionally compressed; timestamps
+    keep their microseconds."""
+    w = df.write.mode("overwrite").option("timestampNTZFormat", TS_NTZ_PATTERN).option("timestampFormat", TS_PATTERN)
     if codec:
         if codec not in TEXT_CODECS:
             raise ValueError(f"unknown codec {codec!r}; use one of {TEXT_CODECS}")
@@ -47,10 +60,16 @@ def write_json(df: DataFrame, path: str, codec: str | None = None) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True,
-             sep: str = ",", mode: str = "permissive", infer: bool = False) -> DataFrame:
+             sep: str = ",", mode: str = "permissive", infer: bool = False, null_value: str = "") -> DataFrame:
     """Delimited text. With a schema, columns bind by position; without one
-    every column is text unless ``infer`` asks for a typing pass."""
-    r = spark.read.option("header", str(header).lower()).option("sep", sep).option("mode", READ_MODES[mode.lower()])
+    every column is text unless ``infer`` asks for a typing pass. A field
+    equal to ``null_value`` is null."""
+    r = (
+        spark.read.option("header", str(header).lower())
+        .option("sep", sep)
+        .option("mode", READ_MODES[mode.lower()])
+        .option("nullValue", null_value)
+    )
     if schema is not None:
         r = r.schema(schema)
     elif infer:
@@ -58,16 +77,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return r.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", codec: str | None = None) -> None:
-    """Overwrite ``path`` with delimited text. Null is written as an empty
-    field and the empty string as a quoted empty field, so both survive a
-    read with the same settings."""
+def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", codec: str | None = None,
+              null_value: str = "") -> None:
+    """Overwrite ``path`` with delimited text. Null is written as
+    ``null_value`` and the empty string as a quoted empty field; with
+    ``null_value=NULL_MARKER`` both survive a read with the same marker.
+    Leading and trailing spaces are kept."""
     w = (
         df.write.mode("overwrite")
         .option("header", str(header).lower())
         .option("sep", sep)
-        .option("nullValue", "")
+        .option("nullValue", null_value)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
     )
     if codec:
         w = w.option("compression", codec)
