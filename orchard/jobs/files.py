@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from orchard.plans.repair import conform_schema
 from orchard.sources import catalog
 from orchard.sources.files import (
     NULL_MARKER,
     read_csv,
     read_json,
+    read_text_records,
     write_csv,
     write_json,
     write_rebalanced,
@@ -95,3 +98,44 @@ TRIPS_JSON_ROUND_TRIP_SQL = "SELECT * FROM trips"
 TRIPS_REBALANCED_WRITE_SQL = "SELECT * FROM trips"
 LOCATIONS_CSV_ROUND_TRIP_SQL = "SELECT * FROM locations"
 CATALOG_TABLES_SQL = "SELECT * FROM locations WHERE is_sales = 'Y'"
+
+
+# Zones as delivered in plain text: one record per line, fields separated
+# by a bar, the first line naming the fields, an empty field for null.
+ZONES_TEXT_SCHEMA = "zone_id int, borough string, zone string, service_zone string"
+ZONES_TEXT_HEADER = "zone_id|borough|zone|service_zone"
+
+
+def zones_from_text(spark: SparkSession, path: str, sep: str = "|", header_line: str = ZONES_TEXT_HEADER) -> DataFrame:
+    """Zones parsed from delimited text lines: the header line is dropped
+    wherever it appears, fields are split on the literal separator (commas
+    and quotes are ordinary text) and typed; a non-integer id is null."""
+    return read_text_records(spark, path, sep, StructType.fromDDL(ZONES_TEXT_SCHEMA), header_line)
+
+
+# Order lines as the typed table downstream jobs expect.
+ORDER_LINES_TYPED_SCHEMA = (
+    "order_number string, line_number int, sku string, original_order_number string, transaction_type string, "
+    "units decimal(12,2), tax decimal(12,2), discount decimal(12,2), line_total decimal(12,2)"
+)
+
+
+def order_lines_from_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Order lines delivered as all-text CSV with a header: every column is
+    read as text (an empty field is null), then cast by name to the declared
+    types; a value that does not parse becomes null. Repeated rows stay."""
+    return conform_schema(read_csv(spark, path, header=True, sep=sep), ORDER_LINES_TYPED_SCHEMA)
+
+
+# Order lines as delivered in JSON lines.
+ORDER_LINES_JSON_SCHEMA = (
+    "order_number string, line_number string, sku string, original_order_number string, transaction_type string, "
+    "units double, tax double, discount double, line_total double"
+)
+
+
+def order_lines_from_json(spark: SparkSession, path: str, mode: str = "permissive") -> DataFrame:
+    """Order lines from JSON lines, fields bound by name. A malformed line
+    gives an all-null row (``permissive``), is skipped (``dropmalformed``)
+    or fails the job (``failfast``)."""
+    return read_json(spark, path, schema=ORDER_LINES_JSON_SCHEMA, mode=mode)

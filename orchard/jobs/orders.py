@@ -243,3 +243,18 @@ SELECT transaction_type, count(*) FILTER (WHERE units IS NOT NULL AND line_total
             THEN corr(units, line_total) END AS correlation
 FROM (SELECT DISTINCT * FROM order_lines) GROUP BY transaction_type
 """
+
+
+# Header columns a correction feed may repair.
+PATCHED_HEADER_COLUMNS = ("submit_date", "updated_ts")
+
+
+def patch_header_dates(base: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Headers with submit date and update time patched from a correction
+    feed keyed by order number: the latest correction per order is used, a
+    non-null correction wins, every other column passes through, and
+    corrections for unknown orders add no row."""
+    fixes = repair.one_correction_per_key(
+        corrections.select("order_number", *PATCHED_HEADER_COLUMNS), ["order_number"], "updated_ts"
+    )
+    return repair.patch_columns(base, fixes, ["order_number"], PATCHED_HEADER_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators.windows import fill_date_gaps
 from orchard.plans import trips as plan
+from orchard.sources.files import read_csv, write_single_file
 from orchard.sources.tables import read_table
 
 
@@ -246,3 +247,21 @@ def sample_trips(spark: SparkSession, root: str, fraction: float = 0.01, seed: i
         .sample(withReplacement=False, fraction=fraction, seed=seed)
     )
 
+
+
+# Zones as a delimited file with a header line.
+ZONES_CSV_SCHEMA = "zone_id int, borough string, zone string, service_zone string"
+
+
+def ride_share_scaled_export(spark: SparkSession, trips_path: str, zones_path: str, out_path: str,
+                             weight: float = plan.SHAREABLE_WEIGHT) -> DataFrame:
+    """The economic-impact job end to end: trips (Parquet) and zones (CSV
+    with a header) in, the scaled total impact written to ``out_path`` as
+    CSV with a header, replacing what was there. Every trip counts and each
+    group's trip count is weighted by the shareable share. Returns the file
+    read back: one row, one column ``total``."""
+    trips = spark.read.parquet(trips_path)
+    zones = read_csv(spark, zones_path, schema=ZONES_CSV_SCHEMA, header=True)
+    total = plan.ride_share_total_scaled(trips, zones, weight)
+    write_single_file(total, out_path, fmt="csv", header=True)
+    return read_csv(spark, out_path, schema="total double", header=True)

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def sql_over_views(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
+def sql_over_views(spark: SparkSession, text: str, params: dict | None = None, **tables: DataFrame) -> DataFrame:
     """Run SQL text in which ``{name}`` stands for the DataFrame passed as
-    ``name``; Spark binds each to a view of its own for this query."""
-    return spark.sql(text, **tables)
+    ``name`` and ``:key`` for the literal ``params[key]``. Spark binds each
+    DataFrame to a view of its own for this query, so nothing is left in the
+    session catalog, and parameters are typed literals, never spliced text."""
+    return spark.sql(text, args=params, **tables)
 
 
 @contextmanager
