@@ -40,6 +40,24 @@ def _clean(spark: SparkSession, root: str) -> plan.CleanRetail:
     return plan.clean_retail(retail_tables(spark, root))
 
 
+def _attached(spark: SparkSession, root: str) -> DataFrame:
+    return plan.attached_lines(_clean(spark, root))
+
+
+def staged_in(spark: SparkSession, folder: str) -> plan.Stage:
+    """A stage that writes each intermediate table as Parquet under
+    ``folder`` (on the cluster's shared storage) and reads it back, so later
+    steps scan it instead of recomputing its shuffles and joins, and a lost
+    executor repeats only the step it was running."""
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    return stage
+
+
 def channel_a_log(spark: SparkSession, root: str) -> DataFrame:
     """Channel A log, one row per log order."""
     return plan.channel_a_log(read_table(spark, root, "payments"))
@@ -57,34 +75,34 @@ def union_channel_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_sales(spark: SparkSession, root: str, channel: str = "alpha") -> DataFrame:
     """Lines of one channel's orders with header, codes and upc."""
-    return plan.channel_sales(_clean(spark, root), channel)
+    return plan.sales_of(_attached(spark, root), channel)
 
 
 def channel_returns(spark: SparkSession, root: str, channel: str = "alpha") -> DataFrame:
     """Return lines whose original order is in the channel."""
-    return plan.channel_returns(_clean(spark, root), channel)
+    return plan.returns_of(_attached(spark, root), channel)
 
 
 def tendered_lines(spark: SparkSession, root: str, channel: str = "alpha") -> DataFrame:
     """Match candidates of one channel."""
-    return plan.tendered_lines(_clean(spark, root), channel).select(*plan.TENDERED_COLS)
+    return plan.candidates_of(_attached(spark, root), channel).select(*plan.TENDERED_COLS)
 
 
 def match_by_approval(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
     """Channel A log orders matched to lines by code, store and date band."""
-    wide = plan.match_rows(_clean(spark, root), read_table(spark, root, "payments"), None, "alpha", days)
+    wide = plan.match_rows(_attached(spark, root), read_table(spark, root, "payments"), None, "alpha", days)
     return wide.select("log_order_id", "approval_code", "order_number", "line_number", "transaction_ts", "reconcile_flag")
 
 
 def match_by_order_number(spark: SparkSession, root: str) -> DataFrame:
     """Channel B log orders matched to lines by order number."""
-    wide = plan.match_rows(_clean(spark, root), None, read_table(spark, root, "order_log"), "beta")
+    wide = plan.match_rows(_attached(spark, root), None, read_table(spark, root, "order_log"), "beta")
     return wide.select("log_order_id", "order_number", "line_number", "approval_code", "reconcile_flag")
 
 
 def retailer_only_orders(spark: SparkSession, root: str) -> DataFrame:
     """Channel lines and returns with no log entry, for both channels."""
-    r = _clean(spark, root)
+    r = _attached(spark, root)
     pay, log = read_table(spark, root, "payments"), read_table(spark, root, "order_log")
     parts = []
     for ch in plan.CHANNELS:
@@ -124,7 +142,8 @@ def reconcile_orders_job(spark: SparkSession, inputs: dict[str, str], history_pa
     rd = {n: spark.read.parquet(p) for n, p in inputs.items()}
     history = read_or_empty(spark, history_path, plan.OUTPUT_SCHEMA) if history_path else None
     retail = plan.RetailTables(rd["order_headers"], rd["order_lines"], rd["tenders"], rd["products"])
-    out = plan.reconcile_orders(retail, rd["payments"], rd["order_log"], history)
+    stage = staged_in(spark, work_dir(spark, "reconcile-stage"))
+    out = plan.reconcile_orders(retail, rd["payments"], rd["order_log"], history, stage=stage)
     out.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
@@ -180,7 +199,8 @@ def reconcile_incremental_job(
     log_mark = mark_of(marks, "order_log")
     pay_batch = plan.batch_with_retries(payments, current, "alpha", pay_mark)
     log_batch = plan.batch_with_retries(order_log, current, "beta", log_mark)
-    latest = plan.reconcile_orders(retail, pay_batch, log_batch, history=current, days=days)
+    stage = staged_in(spark, work_dir(spark, "reconcile-stage"))
+    latest = plan.reconcile_orders(retail, pay_batch, log_batch, history=current, days=days, stage=stage)
     merged = plan.merge_outputs(current, latest)
     run = done + 1
     target = f"{table_root}/run={run}"

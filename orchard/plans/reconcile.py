@@ -20,6 +20,7 @@ landing whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -106,33 +107,74 @@ def channel_test(subtype: Column, channel: str) -> Column:
     return F.coalesce(F.lower(subtype).contains(F.lit(channel.lower())), F.lit(False))
 
 
-def _attach(lines: DataFrame, headers: DataFrame, codes: DataFrame, products: DataFrame, header_how: str) -> DataFrame:
-    h = headers.drop("subtype")
-    out = lines.join(h, "order_number", header_how).join(codes, "order_number", "left").join(products, "sku", "left")
-    return out.withColumn("reconcile_flag", F.lit("N")).select(*SALES_COLS)
+def own_flag(channel: str) -> str:
+    return f"in_{channel}"
+
+
+def original_flag(channel: str) -> str:
+    return f"original_in_{channel}"
+
+
+def attached_lines(r: CleanRetail) -> DataFrame:
+    """Every distinct line with its own header (nulls when the header is
+    missing), one row per distinct approval code of its order (a null code
+    when it has none), its upc, the flag ``N``, and per channel two flags:
+    its own order belongs to the channel, its original order does.
+
+    Both channels' sales, returns and match candidates are filters of this
+    one table, so the lines are deduplicated and joined to headers, codes
+    and products once however many channels and uses there are."""
+    h = r.headers
+    own = h.select(
+        *[c for c in h.columns if c != "subtype"], *[channel_test(F.col("subtype"), ch).alias(own_flag(ch)) for ch in CHANNELS]
+    )
+    orig = h.select(
+        F.col("order_number").alias("original_order_number"),
+        *[channel_test(F.col("subtype"), ch).alias(original_flag(ch)) for ch in CHANNELS],
+    )
+    flags = [F.coalesce(F.col(f), F.lit(False)).alias(f) for ch in CHANNELS for f in (own_flag(ch), original_flag(ch))]
+    out = (
+        r.lines.join(own, "order_number", "left")
+        .join(orig, "original_order_number", "left")
+        .join(r.codes, "order_number", "left")
+        .join(r.products, "sku", "left")
+    )
+    return out.withColumn("reconcile_flag", F.lit("N")).select(*SALES_COLS, *flags)
+
+
+def sales_of(attached: DataFrame, channel: str) -> DataFrame:
+    """Lines of the channel's orders (their header exists and names the
+    channel), from :func:`attached_lines`."""
+    return attached.filter(F.col(own_flag(channel))).select(*SALES_COLS)
+
+
+def returns_of(attached: DataFrame, channel: str) -> DataFrame:
+    """Return lines whose original order is a channel order, from
+    :func:`attached_lines`."""
+    return attached.filter((F.col("transaction_type") == "R") & F.col(original_flag(channel))).select(*SALES_COLS)
+
+
+def candidates_of(attached: DataFrame, channel: str) -> DataFrame:
+    """Match candidates: channel lines whose order has a coded tender."""
+    return sales_of(attached, channel).filter(F.col("approval_code").isNotNull()).drop("reconcile_flag")
 
 
 def channel_sales(r: CleanRetail, channel: str) -> DataFrame:
     """Lines of the channel's orders, one row per line and distinct approval
     code of its order (null code when it has none), with header and upc."""
-    ch = r.headers.filter(channel_test(F.col("subtype"), channel))
-    return _attach(r.lines, ch, r.codes, r.products, "inner")
+    return sales_of(attached_lines(r), channel)
 
 
 def channel_returns(r: CleanRetail, channel: str) -> DataFrame:
     """Return lines whose original order is a channel order, with their own
     header (null when missing) and their own order's codes."""
-    originals = r.headers.filter(channel_test(F.col("subtype"), channel)).select(
-        F.col("order_number").alias("original_order_number")
-    )
-    returns = r.lines.filter(F.col("transaction_type") == "R").join(originals, "original_order_number", "left_semi")
-    return _attach(returns, r.headers, r.codes, r.products, "left")
+    return returns_of(attached_lines(r), channel)
 
 
 def tendered_lines(r: CleanRetail, channel: str) -> DataFrame:
     """Match candidates: channel lines whose order has a coded tender, all
     columns of :func:`channel_sales` but the flag."""
-    return channel_sales(r, channel).filter(F.col("approval_code").isNotNull()).drop("reconcile_flag")
+    return candidates_of(attached_lines(r), channel)
 
 
 def channel_a_log(payments: DataFrame) -> DataFrame:
@@ -211,9 +253,10 @@ def _match_rows(j: DataFrame, approval_code: Column, order_number: Column) -> Da
     )
 
 
-def match_rows(r: CleanRetail, payments: DataFrame, order_log: DataFrame, channel: str, days: int = 1) -> DataFrame:
+def match_rows(attached: DataFrame, payments: DataFrame, order_log: DataFrame, channel: str,
+               days: int = 1) -> DataFrame:
     """The match output of one channel, wide form."""
-    candidates = tendered_lines(r, channel)
+    candidates = candidates_of(attached, channel)
     if channel == "alpha":
         return match_by_approval_wide(channel_a_log(payments), candidates, days)
     if channel == "beta":
@@ -221,23 +264,34 @@ def match_rows(r: CleanRetail, payments: DataFrame, order_log: DataFrame, channe
     raise ValueError(f"unknown channel {channel!r}")
 
 
-def retailer_only_wide(r: CleanRetail, channel: str, matches: DataFrame, history_orders: DataFrame | None = None) -> DataFrame:
+def retailer_only_wide(attached: DataFrame, channel: str, matches: DataFrame,
+                       history_orders: DataFrame | None = None) -> DataFrame:
     """Distinct channel lines and returns whose order number is neither in
     the channel's match output nor in earlier output. Exclusion is per
     order: one logged line removes the order's other lines too."""
-    lines = channel_sales(r, channel).unionByName(channel_returns(r, channel)).distinct()
+    lines = sales_of(attached, channel).unionByName(returns_of(attached, channel)).distinct()
     seen = matches.select("order_number").filter(F.col("order_number").isNotNull())
     if history_orders is not None:
         seen = seen.unionByName(history_orders.select("order_number"))
     return lines.join(seen.distinct(), "order_number", "left_anti")
 
 
-def reconcile_channel(r: CleanRetail, payments: DataFrame, order_log: DataFrame, channel: str,
-                      history_orders: DataFrame | None = None, days: int = 1) -> DataFrame:
+# A stage materializes an intermediate table (for example by writing it to
+# shared storage and reading it back) and returns the table to use instead.
+Stage = Callable[[DataFrame, str], DataFrame]
+
+
+def _lazy(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def reconcile_channel(attached: DataFrame, payments: DataFrame, order_log: DataFrame, channel: str,
+                      history_orders: DataFrame | None = None, days: int = 1, stage: Stage = _lazy) -> DataFrame:
     """Matched, log-only and retailer-only rows of one channel, typed to the
-    output schema."""
-    matches = match_rows(r, payments, order_log, channel, days)
-    retail = retailer_only_wide(r, channel, matches, history_orders)
+    output schema. The match output feeds both the result and the
+    retailer-only exclusion, so it goes through ``stage``."""
+    matches = stage(match_rows(attached, payments, order_log, channel, days), f"matches_{channel}")
+    retail = retailer_only_wide(attached, channel, matches, history_orders)
     both = union_fill_missing(matches, retail).withColumn("channel", F.lit(channel))
     return to_output(both)
 
@@ -281,18 +335,20 @@ def one_row_per_key(df: DataFrame) -> DataFrame:
 
 
 def reconcile_orders(retail: RetailTables, payments: DataFrame, order_log: DataFrame,
-                     history: DataFrame | None = None, days: int = 1) -> DataFrame:
+                     history: DataFrame | None = None, days: int = 1, stage: Stage = _lazy) -> DataFrame:
     """The whole reconciliation over both channels.
 
     ``history`` is earlier output of this job (or None): its order numbers
-    are never reported again as retailer-only."""
-    r = clean_retail(retail)
+    are never reported again as retailer-only. ``stage`` materializes the
+    tables read more than once (the attached lines, each channel's
+    matches); by default the plan stays lazy."""
+    attached = stage(attached_lines(clean_retail(retail)), "attached_lines")
     parts = []
     for ch in CHANNELS:
         hist = None
         if history is not None:
             hist = history.filter((F.col("channel") == ch) & F.col("order_number").isNotNull()).select("order_number")
-        parts.append(reconcile_channel(r, payments, order_log, ch, hist, days))
+        parts.append(reconcile_channel(attached, payments, order_log, ch, hist, days, stage))
     return one_row_per_key(parts[0].unionByName(parts[1]))
 
 
