@@ -217,8 +217,10 @@ def reconcile_incremental_job(
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, orders and log orders per channel and row kind."""
-    return plan.reconcile_counts(reconcile(spark, root))
+    """Rows, orders and log orders per channel and row kind of the table the
+    reconciliation job writes (monitoring reads the written table rather
+    than re-deriving it)."""
+    return plan.reconcile_counts(reconcile_orders(spark, root))
 
 
 def approval_code_join_kinds(spark: SparkSession, root: str) -> DataFrame:
