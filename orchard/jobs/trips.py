@@ -265,3 +265,43 @@ def ride_share_scaled_export(spark: SparkSession, trips_path: str, zones_path: s
     total = plan.ride_share_total_scaled(trips, zones, weight)
     write_single_file(total, out_path, fmt="csv", header=True)
     return read_csv(spark, out_path, schema="total double", header=True)
+
+
+def trip_payment_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per payment type (1 card, 2 cash, others as coded)."""
+    return plan.trip_payment_type_counts(_trips(spark, root))
+
+
+TRIP_PAYMENT_TYPE_COUNTS_SQL = """
+SELECT payment_type, count(*) AS total_trips FROM trips GROUP BY 1
+"""
+
+
+def top_pickup_zones(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten listed zones with the most pickups, ranked."""
+    return plan.top_pickup_zones(_trips(spark, root), _zones(spark, root), k)
+
+
+TOP_PICKUP_ZONES_SQL = """
+SELECT row_number() OVER (ORDER BY total_trips DESC, pickup_zone) AS rank, pickup_zone, borough, zone, total_trips
+FROM (""" + TRIP_ZONE_PICKUPS_SQL + """)
+QUALIFY rank <= 10
+"""
+
+
+def top_routes(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The three most frequent routes among long trips (30 miles or more)."""
+    return plan.top_routes(_trips(spark, root), _zones(spark, root), k, plan.long_trip_predicate(True))
+
+
+TOP_ROUTES_SQL = """
+WITH r AS (
+  SELECT t.pickup_zone, t.dropoff_zone, pz.zone AS pickup_zone_name, dz.zone AS dropoff_zone_name,
+         count(*) AS total_trips
+  FROM trips t JOIN zones pz ON t.pickup_zone = pz.zone_id JOIN zones dz ON t.dropoff_zone = dz.zone_id
+  WHERE t.distance >= 30
+  GROUP BY 1, 2, 3, 4
+)
+SELECT row_number() OVER (ORDER BY total_trips DESC, pickup_zone, dropoff_zone) AS rank, *
+FROM r QUALIFY rank <= 3
+"""

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from orchard.functions.dates import nearest_time_bucket
 from orchard.operators.joins import broadcast_bounded
@@ -258,3 +259,30 @@ def trip_zone_daily(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
     z = _zones(zones).select("zone_id")
     return daily.join(z, daily["pickup_zone"] == z["zone_id"], "left_semi")
+
+
+def trip_payment_type_counts(trips: DataFrame) -> DataFrame:
+    """Trips per payment type."""
+    return trips.groupBy("payment_type").agg(F.count(F.lit(1)).alias("total_trips"))
+
+
+def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of ``order`` (which must be a total order),
+    numbered 1..k. Spark keeps only the best ``k`` rows per task and merges
+    those, so no more than ``k`` rows per task ever move; the numbering runs
+    over the ``k`` survivors alone."""
+    best = df.orderBy(*order).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank), *df.columns)
+
+
+def top_pickup_zones(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` listed zones with the most pickups, ties to the smaller id."""
+    z = trip_zone_pickups(trips, zones)
+    return top_k(z, [F.col("total_trips").desc(), F.col("pickup_zone").asc()], k)
+
+
+def top_routes(trips: DataFrame, zones: DataFrame, k: int = 3, predicate: Column | None = None) -> DataFrame:
+    """The ``k`` most frequent (pickup, drop-off) pairs of listed zones among
+    trips passing ``predicate``, ties to the smaller ids."""
+    r = popular_routes(trips, zones, predicate)
+    return top_k(r, [F.col("total_trips").desc(), F.col("pickup_zone").asc(), F.col("dropoff_zone").asc()], k)

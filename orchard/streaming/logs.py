@@ -2,11 +2,13 @@
 
 Channel A (``payments``) and channel B (``order_log``) rows are brought to
 one shape, tagged with their channel and read as a single streaming union.
-Every micro-batch keeps the latest delivery of each (channel, log order) it
-holds; the table resolves the batches the same way, so a re-delivery or an
-exact repeat, however late, replaces a row instead of adding one. Picking
-the latest per key is associative, which is what lets the batches be
-reduced independently.
+The table is upserted by (channel, log order) in merge-on-read form: every
+micro-batch writes the latest delivery of each key it holds as a batch
+folder, and reading the table keeps the latest delivery per key across
+folders. A re-delivery or an exact repeat, however late, therefore replaces
+a row instead of adding one, and no per-key state is held between batches.
+Picking the latest per key is associative, which is what lets the batches
+be reduced independently and in any grouping.
 """
 
 from __future__ import annotations

@@ -181,3 +181,10 @@ def test_scaled_export_writes_one_csv_and_replaces_it(spark, sf_small):
     mean = t.agg(F.avg("total_amount")).first()[0]
     w = 289623 / 331893
     assert got[0].total == pytest.approx(n * w * 0.05 * (0.3 * (0.6 * mean - 5) + 0.7 * 2), rel=1e-9)
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    from orchard.sources.jdbc import read_jdbc
+
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:postgresql://db/hr", "salaries", partition_column="emp_no", lower=1)

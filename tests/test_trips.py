@@ -28,6 +28,9 @@ CASES = [
     ("trip_fare_totals", jobs.TRIP_FARE_TOTALS_SQL),
     ("first_pickup_per_zone", jobs.FIRST_PICKUP_PER_ZONE_SQL),
     ("trip_zone_daily_filled", jobs.TRIP_ZONE_DAILY_FILLED_SQL),
+    ("trip_payment_type_counts", jobs.TRIP_PAYMENT_TYPE_COUNTS_SQL),
+    ("top_pickup_zones", jobs.TOP_PICKUP_ZONES_SQL),
+    ("top_routes", jobs.TOP_ROUTES_SQL),
 ]
 
 
@@ -98,3 +101,14 @@ def test_sample_is_repeatable_and_bounded(spark, sf_mid):
     k = a.count()
     assert abs(k - 0.01 * n) <= 5 * (n * 0.01 * 0.99) ** 0.5
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, jobs.sample_trips(spark, sf_mid).collect()))
+
+
+def test_top_k_breaks_ties_by_key(spark):
+    zones = spark.createDataFrame([(i, "B", f"Z{i}") for i in range(1, 6)], "zone_id int, borough string, zone string")
+    # Zones 2, 3 and 4 tie on two pickups; zone 9 is not listed.
+    picks = [1, 2, 2, 3, 3, 4, 4, 5, 9, 9, 9, 9]
+    trips = spark.createDataFrame([(z,) for z in picks], "pickup_zone int")
+    got = [tuple(r) for r in plan.top_pickup_zones(trips, zones, 3).collect()]
+    assert sorted(got) == [(1, 2, "B", "Z2", 2), (2, 3, "B", "Z3", 2), (3, 4, "B", "Z4", 2)]
+    assert plan.top_pickup_zones(trips, zones, 0).count() == 0
+    assert plan.top_pickup_zones(trips, zones, 50).count() == 5
