@@ -8,7 +8,7 @@ results do not depend on ``spark.sql.session.timeZone``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,15 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: datetime | str) -> Column:
+    """A ``timestamp_ntz`` literal of a wall-clock time. A Python datetime
+    goes through its text form, so neither the Python process's time zone
+    nor the session's shifts it (``F.lit`` of a datetime would read it as
+    local time and make a zone-adjusted timestamp)."""
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def as_date_literal(value: date | str) -> Column:
     """A ``DATE`` literal from a ``date`` or ISO text."""
     return F.lit(value).cast("date") if isinstance(value, str) else F.lit(value)

@@ -83,7 +83,8 @@ def catalog_tables(spark: SparkSession, root: str) -> DataFrame:
     as a managed table, the selling locations inserted by query into an
     external CSV table, which is then read by name."""
     loc = read_table(spark, root, "locations")
-    return catalog.store_locations_tables(spark, loc, work_dir(spark, "store-locations"))
+    work = work_dir(spark, "store-locations")
+    return catalog.store_locations_tables(spark, loc, f"{work}/external", database_location=f"{work}/retail.db")
 
 
 EXTRACT_SUBSETS_SQL = """

@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.functions.dates import ntz_literal
 from orchard.sources.files import read_or_empty
 
 MARK_SCHEMA = "table_name string, column_name string, value timestamp_ntz"
@@ -24,7 +25,7 @@ def rows_after_mark(df: DataFrame, col: str, mark: datetime | Column | None) ->
     there is no mark."""
     if mark is None:
         return df
-    m = mark if isinstance(mark, Column) else F.lit(mark).cast("timestamp_ntz")
+    m = mark if isinstance(mark, Column) else ntz_literal(mark)
     return df.filter(F.col(col) > m)
 
 

@@ -70,12 +70,22 @@ def table_kind(spark: SparkSession, name: str) -> str:
     raise ValueError(f"no table type reported for {name}")
 
 
-def store_locations_tables(spark: SparkSession, locations: DataFrame, external_path: str, database: str = "retail") -> DataFrame:
+def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create database ``name`` unless the catalog has it. With ``location``
+    its managed tables live there; a new location per run keeps a session
+    whose catalog forgot an earlier run from colliding with that run's
+    leftover table folders."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
+
+
+def store_locations_tables(spark: SparkSession, locations: DataFrame, external_path: str, database: str = "retail",
+                           database_location: str | None = None) -> DataFrame:
     """Save ``locations`` as ``<db>.locations`` (managed), create
     ``<db>.store_locations`` as an external CSV table at ``external_path``,
     append the selling locations by query and return the external table
     read by name."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    create_database(spark, database, database_location)
     save_managed(locations, f"{database}.locations")
     create_external_csv(spark, f"{database}.store_locations", locations.schema, external_path)
     insert_select(spark, f"{database}.store_locations", f"SELECT * FROM {database}.locations WHERE is_sales = 'Y'")
