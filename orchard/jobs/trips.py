@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.functions.sql_functions import register_sql_functions
 from orchard.operators.windows import fill_date_gaps
 from orchard.plans import trips as plan
+from orchard.sources.catalog import sql_over_views
 from orchard.sources.files import read_csv, write_single_file
 from orchard.sources.tables import read_table
 
@@ -305,3 +307,29 @@ WITH r AS (
 SELECT row_number() OVER (ORDER BY total_trips DESC, pickup_zone, dropoff_zone) AS rank, *
 FROM r QUALIFY rank <= 3
 """
+
+
+RIDE_SHARE_GROUPS_QUERY = """
+SELECT g.approximate_datetime, g.pickup_zone, z.borough, z.zone, g.total_trips, g.total_amount
+FROM (
+  SELECT orchard_nearest_mark(pickup_ts, :seconds) AS approximate_datetime, pickup_zone,
+         count(*) AS total_trips, sum(total_amount) AS total_amount
+  FROM {trips}
+  WHERE orchard_is_shareable(passengers, :below)
+  GROUP BY 1, 2
+) g
+JOIN {zones} z ON g.pickup_zone = z.zone_id
+"""
+
+
+def ride_share_groups_sql(spark: SparkSession, root: str, below: int = 3, seconds: int = 300) -> DataFrame:
+    """Ride-sharing groups stated as SQL text that calls the registered SQL
+    functions; the same rows as :func:`ride_share_groups`."""
+    register_sql_functions(spark)
+    return sql_over_views(
+        spark, RIDE_SHARE_GROUPS_QUERY, {"seconds": seconds, "below": below},
+        trips=_trips(spark, root), zones=_zones(spark, root),
+    )
+
+
+RIDE_SHARE_GROUPS_SQL_SQL = RIDE_SHARE_GROUPS_SQL

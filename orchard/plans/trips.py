@@ -137,8 +137,10 @@ def rate_code_daily(trips: DataFrame) -> DataFrame:
 
 
 def shareable(below: int = 3) -> Column:
-    """Trips with fewer than ``below`` passengers; null is not shareable."""
-    return F.coalesce(F.col("passengers") < F.lit(below), F.lit(False))
+    """Trips with fewer than ``below`` passengers. Unknown passengers give
+    null, which neither a filter nor ``count_if`` counts as true; kept as a
+    plain comparison so the filter reaches the Parquet scan."""
+    return F.col("passengers") < F.lit(below)
 
 
 def shareable_trip_counts(trips: DataFrame, below: int = 3) -> DataFrame:

@@ -31,6 +31,7 @@ CASES = [
     ("trip_payment_type_counts", jobs.TRIP_PAYMENT_TYPE_COUNTS_SQL),
     ("top_pickup_zones", jobs.TOP_PICKUP_ZONES_SQL),
     ("top_routes", jobs.TOP_ROUTES_SQL),
+    ("ride_share_groups_sql", jobs.RIDE_SHARE_GROUPS_SQL_SQL),
 ]
 
 
@@ -112,3 +113,20 @@ def test_top_k_breaks_ties_by_key(spark):
     assert sorted(got) == [(1, 2, "B", "Z2", 2), (2, 3, "B", "Z3", 2), (3, 4, "B", "Z4", 2)]
     assert plan.top_pickup_zones(trips, zones, 0).count() == 0
     assert plan.top_pickup_zones(trips, zones, 50).count() == 5
+
+
+def test_sql_functions_equal_column_helpers(spark):
+    from orchard.functions.dates import nearest_time_bucket
+    from orchard.functions.sql_functions import register_sql_functions
+
+    register_sql_functions(spark)
+    rows = [(dt.datetime(2026, 4, 1, 0, 2, 29), 2), (dt.datetime(2026, 4, 1, 0, 2, 30), None),
+            (dt.datetime(1969, 12, 31, 23, 57, 30), 3), (dt.datetime(2009, 1, 1, 23, 59, 59, 999999), 0)]
+    df = spark.createDataFrame(rows, "pickup_ts timestamp_ntz, passengers int")
+    got = df.select(
+        F.expr("orchard_nearest_mark(pickup_ts, 300)").alias("a"), nearest_time_bucket("pickup_ts", 300).alias("b"),
+        F.expr("orchard_is_shareable(passengers, 3)").alias("c"), plan.shareable(3).alias("d"),
+    ).collect()
+    assert all(r.a == r.b and r.c == r.d for r in got)
+    assert [r.a for r in got] == [dt.datetime(2026, 4, 1, 0, 0), dt.datetime(2026, 4, 1, 0, 5),
+                                  dt.datetime(1969, 12, 31, 23, 55), dt.datetime(2009, 1, 2, 0, 0)]
