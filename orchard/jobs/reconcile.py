@@ -44,6 +44,10 @@ def _attached(spark: SparkSession, root: str) -> DataFrame:
     return plan.attached_lines(_clean(spark, root))
 
 
+def _attached_sales(spark: SparkSession, root: str) -> DataFrame:
+    return plan.attached_sales(_clean(spark, root))
+
+
 def staged_in(spark: SparkSession, folder: str) -> plan.Stage:
     """A stage that writes each intermediate table as Parquet under
     ``folder`` (on the cluster's shared storage) and reads it back, so later
@@ -75,7 +79,7 @@ def union_channel_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_sales(spark: SparkSession, root: str, channel: str = "alpha") -> DataFrame:
     """Lines of one channel's orders with header, codes and upc."""
-    return plan.sales_of(_attached(spark, root), channel)
+    return plan.sales_of(_attached_sales(spark, root), channel)
 
 
 def channel_returns(spark: SparkSession, root: str, channel: str = "alpha") -> DataFrame:
@@ -85,18 +89,18 @@ def channel_returns(spark: SparkSession, root: str, channel: str = "alpha") -> D
 
 def tendered_lines(spark: SparkSession, root: str, channel: str = "alpha") -> DataFrame:
     """Match candidates of one channel."""
-    return plan.candidates_of(_attached(spark, root), channel).select(*plan.TENDERED_COLS)
+    return plan.candidates_of(_attached_sales(spark, root), channel).select(*plan.TENDERED_COLS)
 
 
 def match_by_approval(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
     """Channel A log orders matched to lines by code, store and date band."""
-    wide = plan.match_rows(_attached(spark, root), read_table(spark, root, "payments"), None, "alpha", days)
+    wide = plan.match_rows(_attached_sales(spark, root), read_table(spark, root, "payments"), None, "alpha", days)
     return wide.select("log_order_id", "approval_code", "order_number", "line_number", "transaction_ts", "reconcile_flag")
 
 
 def match_by_order_number(spark: SparkSession, root: str) -> DataFrame:
     """Channel B log orders matched to lines by order number."""
-    wide = plan.match_rows(_attached(spark, root), None, read_table(spark, root, "order_log"), "beta")
+    wide = plan.match_rows(_attached_sales(spark, root), None, read_table(spark, root, "order_log"), "beta")
     return wide.select("log_order_id", "order_number", "line_number", "approval_code", "reconcile_flag")
 
 

@@ -157,3 +157,30 @@ def join_kind_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return totals.selectExpr(f"stack({len(kinds)}, {stacked}) as (kind, rows)").select(
         "kind", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )
+
+
+def left_join_spread_nulls(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
+                           buckets: int = 4096) -> DataFrame:
+    """Left outer equi-join on ``pairs`` of (left column, right column).
+
+    A left row with a null key can match nothing, but a plain left join
+    still shuffles it by that key, and every such row hashes to the same
+    partition: with a key that is mostly null (return references on sale
+    lines) one task would receive most of the table. Here both sides also
+    join on a salt: 0 for rows whose keys are all present, and for the
+    others a bucket from a hash of the whole row, so null-key rows spread
+    over ``buckets`` partitions and pass through unmatched. The salt is
+    deterministic, so a retried task sends every row where it went before."""
+    present = None
+    for a, _ in pairs:
+        c = F.col(a).isNotNull()
+        present = c if present is None else present & c
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    l = left.withColumn("__salt_l", F.when(present, F.lit(0)).otherwise(F.pmod(row_hash, F.lit(buckets)) + 1))
+    # The right salt is 0 for every row that can match; it is written as an
+    # expression of a key column so the optimizer keeps it a join key.
+    r = right.withColumn("__salt_r", F.when(F.col(pairs[0][1]).isNull(), F.lit(-1)).otherwise(F.lit(0)))
+    cond = l["__salt_l"] == r["__salt_r"]
+    for a, b in pairs:
+        cond = cond & (l[a] == r[b])
+    return l.join(r, cond, "left").drop("__salt_l", "__salt_r")

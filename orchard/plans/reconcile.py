@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators.aggregates import latest_per_key
 from orchard.operators.incremental import rows_after_mark
-from orchard.operators.joins import join_date_band
+from orchard.operators.joins import join_date_band, left_join_spread_nulls
 from orchard.operators.sets import union_fill_missing
 
 CHANNELS = ("alpha", "beta")
@@ -115,31 +115,37 @@ def original_flag(channel: str) -> str:
     return f"original_in_{channel}"
 
 
-def attached_lines(r: CleanRetail) -> DataFrame:
+def attached_sales(r: CleanRetail) -> DataFrame:
     """Every distinct line with its own header (nulls when the header is
     missing), one row per distinct approval code of its order (a null code
-    when it has none), its upc, the flag ``N``, and per channel two flags:
-    its own order belongs to the channel, its original order does.
-
-    Both channels' sales, returns and match candidates are filters of this
-    one table, so the lines are deduplicated and joined to headers, codes
-    and products once however many channels and uses there are."""
+    when it has none), its upc, the flag ``N`` and, per channel, whether its
+    own order belongs to the channel. Both channels' sales and match
+    candidates are filters of this one table."""
     h = r.headers
     own = h.select(
         *[c for c in h.columns if c != "subtype"], *[channel_test(F.col("subtype"), ch).alias(own_flag(ch)) for ch in CHANNELS]
     )
-    orig = h.select(
-        F.col("order_number").alias("original_order_number"),
+    out = r.lines.join(own, "order_number", "left").join(r.codes, "order_number", "left").join(r.products, "sku", "left")
+    flags = [F.coalesce(F.col(own_flag(ch)), F.lit(False)).alias(own_flag(ch)) for ch in CHANNELS]
+    return out.withColumn("reconcile_flag", F.lit("N")).select(*SALES_COLS, *flags)
+
+
+def attached_lines(r: CleanRetail) -> DataFrame:
+    """:func:`attached_sales` plus, per channel, whether the line's original
+    order belongs to the channel, so returns are a filter of the same
+    table. Only return lines carry an original order; the lookup is a left
+    join that spreads the many lines without one over the shuffle instead
+    of sending them all to one partition."""
+    orig = r.headers.select(
+        F.col("order_number").alias("__original"),
         *[channel_test(F.col("subtype"), ch).alias(original_flag(ch)) for ch in CHANNELS],
     )
-    flags = [F.coalesce(F.col(f), F.lit(False)).alias(f) for ch in CHANNELS for f in (own_flag(ch), original_flag(ch))]
-    out = (
-        r.lines.join(own, "order_number", "left")
-        .join(orig, "original_order_number", "left")
-        .join(r.codes, "order_number", "left")
-        .join(r.products, "sku", "left")
+    lines = attached_sales(r).withColumn(
+        "__ref", F.when(F.col("transaction_type") == "R", F.col("original_order_number"))
     )
-    return out.withColumn("reconcile_flag", F.lit("N")).select(*SALES_COLS, *flags)
+    j = left_join_spread_nulls(lines, orig, [("__ref", "__original")])
+    flags = [F.coalesce(F.col(original_flag(ch)), F.lit(False)).alias(original_flag(ch)) for ch in CHANNELS]
+    return j.select(*SALES_COLS, *[own_flag(ch) for ch in CHANNELS], *flags)
 
 
 def sales_of(attached: DataFrame, channel: str) -> DataFrame:
@@ -162,7 +168,7 @@ def candidates_of(attached: DataFrame, channel: str) -> DataFrame:
 def channel_sales(r: CleanRetail, channel: str) -> DataFrame:
     """Lines of the channel's orders, one row per line and distinct approval
     code of its order (null code when it has none), with header and upc."""
-    return sales_of(attached_lines(r), channel)
+    return sales_of(attached_sales(r), channel)
 
 
 def channel_returns(r: CleanRetail, channel: str) -> DataFrame:
@@ -174,7 +180,7 @@ def channel_returns(r: CleanRetail, channel: str) -> DataFrame:
 def tendered_lines(r: CleanRetail, channel: str) -> DataFrame:
     """Match candidates: channel lines whose order has a coded tender, all
     columns of :func:`channel_sales` but the flag."""
-    return candidates_of(attached_lines(r), channel)
+    return candidates_of(attached_sales(r), channel)
 
 
 def channel_a_log(payments: DataFrame) -> DataFrame:
@@ -216,7 +222,7 @@ def match_by_order_number_wide(log: DataFrame, candidates: DataFrame) -> DataFra
     """Channel B log orders left-joined to candidates on order number. An
     unmatched log order keeps its own order number and gets ``N``."""
     c = _cand(candidates, "c_")
-    j = log.join(c, log["order_number"] == c["c_order_number"], "left")
+    j = left_join_spread_nulls(log, c, [("order_number", "c_order_number")])
     return _match_rows(
         j,
         approval_code=F.col("c_approval_code"),
