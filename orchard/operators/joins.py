@@ -177,9 +177,11 @@ def left_join_spread_nulls(left: DataFrame, right: DataFrame, pairs: Sequence[tu
         present = c if present is None else present & c
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     l = left.withColumn("__salt_l", F.when(present, F.lit(0)).otherwise(F.pmod(row_hash, F.lit(buckets)) + 1))
-    # The right salt is 0 for every row that can match; it is written as an
-    # expression of a key column so the optimizer keeps it a join key.
-    r = right.withColumn("__salt_r", F.when(F.col(pairs[0][1]).isNull(), F.lit(-1)).otherwise(F.lit(0)))
+    # The right salt is 0 on every row. It is written as an expression of a
+    # key column that the optimizer cannot fold to a constant; a constant
+    # would turn the salt into a residual condition and drop it from the
+    # shuffle keys.
+    r = right.withColumn("__salt_r", F.pmod(F.xxhash64(F.col(pairs[0][1])), F.lit(1)))
     cond = l["__salt_l"] == r["__salt_r"]
     for a, b in pairs:
         cond = cond & (l[a] == r[b])
