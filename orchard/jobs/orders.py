@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.operators.aggregates import latest_per_key, pearson
+from orchard.operators.aggregates import latest_per_key, pearson, sorted_value_lists
 from orchard.operators.windows import global_row_number
 from orchard.plans import repair
 from orchard.plans.reconcile import HEADER_COLS
@@ -107,14 +107,10 @@ def units_amount_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_sku_lists(spark: SparkSession, root: str) -> DataFrame:
-    """Each order's SKU texts as one sorted list, and its line count.
-
-    An order's list lives in one row by definition; orders hold at most a
-    few hundred lines, so each list stays small."""
+    """Each order's SKU texts as one sorted list, and its line count. The
+    lines are counted per (order, SKU) before the lists are gathered."""
     lines = read_table(spark, root, "order_lines").distinct()
-    return lines.groupBy("order_number").agg(
-        F.sort_array(F.collect_list("sku")).alias("skus"), F.count(F.lit(1)).alias("line_count")
-    )
+    return sorted_value_lists(lines, ["order_number"], "sku", "skus", "line_count")
 
 
 ORDER_SKU_LISTS_SQL = """
@@ -207,7 +203,7 @@ def client_roster(spark: SparkSession, root: str) -> DataFrame:
     """Distinct clients by customer and loyalty id and basket (the sorted SKU
     list of an order), numbered 1..n in one total order, with basket size."""
     lines = read_table(spark, root, "order_lines").distinct()
-    baskets = lines.groupBy("order_number").agg(F.sort_array(F.collect_list("sku")).alias("basket"))
+    baskets = sorted_value_lists(lines, ["order_number"], "sku", "basket").drop("rows")
     h = latest_header_versions(spark, root).select("order_number", "customer_id", "loyalty_id")
     clients = h.join(baskets, "order_number", "inner").select("customer_id", "loyalty_id", "basket").distinct()
     keyed = clients.withColumn("basket_text", F.array_join("basket", ","))

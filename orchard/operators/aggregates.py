@@ -63,3 +63,20 @@ def max_if_present(df: DataFrame, col: str) -> DataFrame:
     if col not in df.columns:
         return df.sparkSession.createDataFrame([(None,)], "max_value string")
     return df.agg(F.max(col).cast("string").alias("max_value"))
+
+
+def sorted_value_lists(df: DataFrame, keys: Sequence[str], value: str, name: str,
+                       count_name: str = "rows") -> DataFrame:
+    """Per key: the ascending list of the non-null ``value``s, one entry per
+    row (repeats repeated), and the key's row count (null values included).
+
+    Rows are first counted per (key, value) with a map-side combine, so a
+    key holding a large share of the rows but few distinct values sends one
+    row per distinct value through the shuffle. The list is rebuilt from
+    the (value, count) pairs; only the output row itself is as long as the
+    key's list."""
+    per_value = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
+    pairs = F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), F.struct(F.col(value).alias("v"), "__n"))))
+    g = per_value.groupBy(*keys).agg(pairs.alias("__pairs"), F.sum("__n").alias(count_name))
+    values = F.flatten(F.transform("__pairs", lambda p: F.array_repeat(p["v"], p["__n"].cast("int"))))
+    return g.select(*keys, values.alias(name), count_name)
