@@ -254,3 +254,24 @@ def patch_header_dates(base: DataFrame, corrections: DataFrame) -> DataFrame:
         corrections.select("order_number", *PATCHED_HEADER_COLUMNS), ["order_number"], "updated_ts"
     )
     return repair.patch_columns(base, fixes, ["order_number"], PATCHED_HEADER_COLUMNS)
+
+
+def header_feed_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Feed fields of each order's latest header version."""
+    return repair.header_feed_fields(latest_header_versions(spark, root))
+
+
+HEADER_FEED_FIELDS_SQL = """
+WITH h AS (""" + LATEST_HEADER_VERSIONS_SQL + """)
+SELECT order_number,
+       CASE WHEN length(store) >= 5 THEN left(store, 5) ELSE lpad(store, 5, '0') END AS store_code,
+       coalesce(nullif(upper(regexp_extract(lower(subtype), 'alpha|beta', 0)), ''), 'OTHER') AS channel,
+       CASE WHEN terminal IS NULL THEN NULL WHEN length(terminal) >= 2 THEN right(terminal, 2) ELSE terminal END
+         AS terminal_suffix,
+       CAST(date_diff('day', CAST(transaction_ts AS DATE), coalesce(submit_date, CAST(created_ts AS DATE)))
+            AS INTEGER) AS submit_lag_days,
+       CASE WHEN loyalty_id IS NOT NULL THEN 'member' ELSE 'guest' END AS customer_kind,
+       strftime(transaction_ts, '%Y%m%d') AS sale_day,
+       coalesce(customer_id, 0) AS customer_id
+FROM h
+"""

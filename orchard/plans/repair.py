@@ -84,3 +84,34 @@ def conform_schema(df: DataFrame, schema: StructType | str) -> DataFrame:
         value = F.col(src).try_cast(f.dataType) if src is not None else F.lit(None).cast(f.dataType)
         cols.append(value.alias(f.name))
     return df.select(*cols)
+
+
+# Marketplace channel names looked for in a header's sales-channel text.
+CHANNEL_PATTERN = "alpha|beta"
+
+
+def header_feed_fields(headers: DataFrame) -> DataFrame:
+    """Order headers formatted for a fixed-width downstream feed.
+
+    ``store_code`` is the store number left-padded with zeros to five
+    characters (longer text is cut to five); ``channel`` the first
+    marketplace name found in the lower-cased subtype, upper-cased, or
+    ``OTHER``; ``terminal_suffix`` the terminal's last two characters;
+    ``submit_lag_days`` the days from the sale to the submit date, or to the
+    record's creation when the submit date is missing; ``customer_kind``
+    ``member`` with a loyalty id and ``guest`` without; ``sale_day`` the
+    sale date as ``yyyyMMdd``; a missing customer id becomes 0."""
+    found = F.regexp_extract(F.lower(F.col("subtype")), CHANNEL_PATTERN, 0)
+    out = headers.select(
+        "order_number",
+        F.lpad(F.col("store"), 5, "0").alias("store_code"),
+        F.nullif(F.upper(found), F.lit("")).alias("channel"),
+        F.substring(F.col("terminal"), -2, 2).alias("terminal_suffix"),
+        F.datediff(F.ifnull(F.col("submit_date"), F.to_date("created_ts")), F.to_date("transaction_ts")).alias(
+            "submit_lag_days"
+        ),
+        F.nvl2(F.col("loyalty_id"), F.lit("member"), F.lit("guest")).alias("customer_kind"),
+        F.date_format("transaction_ts", "yyyyMMdd").alias("sale_day"),
+        "customer_id",
+    )
+    return out.na.fill({"channel": "OTHER", "customer_id": 0})

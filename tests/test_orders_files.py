@@ -21,6 +21,7 @@ CASES = [
     (orders, "order_timestamp_drift", orders.ORDER_TIMESTAMP_DRIFT_SQL),
     (orders, "brand_scorecard", orders.BRAND_SCORECARD_SQL),
     (orders, "units_amount_correlation", orders.UNITS_AMOUNT_CORRELATION_SQL),
+    (orders, "header_feed_fields", orders.HEADER_FEED_FIELDS_SQL),
     (files, "trips_json_round_trip", files.TRIPS_JSON_ROUND_TRIP_SQL),
     (files, "trips_rebalanced_write", files.TRIPS_REBALANCED_WRITE_SQL),
     (files, "locations_csv_round_trip", files.LOCATIONS_CSV_ROUND_TRIP_SQL),

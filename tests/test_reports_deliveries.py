@@ -188,3 +188,25 @@ def test_partitioned_jdbc_read_needs_bounds(spark):
 
     with pytest.raises(ValueError):
         read_jdbc(spark, "jdbc:postgresql://db/hr", "salaries", partition_column="emp_no", lower=1)
+
+
+def test_header_feed_fields_edge_cases(spark):
+    from orchard.plans.repair import header_feed_fields
+
+    cols = ("order_number string, subtype string, store string, terminal string, loyalty_id bigint, "
+            "customer_id bigint, transaction_ts timestamp_ntz, created_ts timestamp_ntz, submit_date date")
+    t = dt.datetime(2026, 5, 1, 23, 59)
+    rows = [
+        ("1", "Web ALPHA order", "7", "3", None, None, t, dt.datetime(2026, 5, 4, 1), None),
+        ("2", "  beta then alpha ", "1234567", "12345", 9, 4, t, t, D(2026, 5, 2)),
+        ("3", None, None, None, 1, 5, t, t, D(2026, 4, 30)),
+        # Made-up look-alike text: the A with a ring is not an ASCII A.
+        ("4", "ALPHÅ kiosk", "00042", "", None, 6, t, t, D(2026, 5, 1)),
+    ]
+    got = {r.order_number: tuple(r)[1:] for r in header_feed_fields(spark.createDataFrame(rows, cols)).collect()}
+    assert got == {
+        "1": ("00007", "ALPHA", "3", 3, "guest", "20260501", 0),
+        "2": ("12345", "BETA", "45", 1, "member", "20260501", 4),
+        "3": (None, "OTHER", None, -1, "member", "20260501", 5),
+        "4": ("00042", "OTHER", "", 0, "guest", "20260501", 6),
+    }
