@@ -53,11 +53,16 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], name: str = "row
 
     Rows are range-partitioned and sorted on the order columns; each row's
     position within its partition comes from ``monotonically_increasing_id``.
+    There are ``partitions`` ranges, by default as many as shuffle
+    partitions, so each range is about as large as a shuffle partition.
     The numbered table is checkpointed to the shared checkpoint folder so the
     positions are fixed. Per-partition counts (one row per partition) then
     give each partition's offset. ``order_cols`` should define a total order,
     or ties are numbered in an arbitrary but gap-free way."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    # Range partitions are sized like shuffle partitions: the session's
+    # shuffle partition count is the setting operators scale with the data.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_cols]).sortWithinPartitions(
         *[F.col(c).asc_nulls_first() for c in order_cols]
     )
