@@ -18,11 +18,12 @@ from orchard.streaming import trips as trip_stream
 
 
 def ride_share_groups_stream_job(spark: SparkSession, trips_path: str, zones: DataFrame, base: str,
-                                 max_files: int | None = None) -> DataFrame:
+                                 max_files: int | None = None,
+                                 compact_every: int = trip_stream.COMPACT_EVERY) -> DataFrame:
     """Consume the trips under ``trips_path`` into the group table under
     ``base`` (resuming from ``base``'s checkpoint) and return the groups."""
     q = trip_stream.start_ride_share_groups(spark, trips_path, f"{base}/table", f"{base}/checkpoint",
-                                            max_files=max_files)
+                                            max_files=max_files, compact_every=compact_every)
     q.awaitTermination()
     return trip_stream.ride_share_groups_table(spark, f"{base}/table", zones)
 
@@ -38,11 +39,11 @@ RIDE_SHARE_GROUPS_STREAM_SQL = trips.RIDE_SHARE_GROUPS_SQL
 
 
 def channel_log_stream_job(spark: SparkSession, payments_path: str, order_log_path: str, base: str,
-                           max_files: int | None = None) -> DataFrame:
+                           max_files: int | None = None, compact_every: int = log_stream.COMPACT_EVERY) -> DataFrame:
     """Consume both log streams into the log table under ``base`` (resuming
     from ``base``'s checkpoint) and return the table."""
     q = log_stream.start_channel_log(spark, payments_path, order_log_path, f"{base}/table", f"{base}/checkpoint",
-                                     max_files=max_files)
+                                     max_files=max_files, compact_every=compact_every)
     q.awaitTermination()
     return log_stream.channel_log_table(spark, f"{base}/table")
 

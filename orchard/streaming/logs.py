@@ -55,9 +55,13 @@ def latest_log_rows(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows.select(*LOG_COLUMNS), LOG_KEY, "loaded_ts")
 
 
+# Batches between snapshots of the log table.
+COMPACT_EVERY = 50
+
+
 def start_channel_log(spark: SparkSession, payments_path: str, order_log_path: str, table_path: str, checkpoint: str,
                       max_files: int | None = None, available_now: bool = True,
-                      interval: str | None = None) -> StreamingQuery:
+                      interval: str | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start (or resume from ``checkpoint``) the query that upserts both
     log streams into the table at ``table_path``."""
     rows = log_rows(
@@ -65,7 +69,8 @@ def start_channel_log(spark: SparkSession, payments_path: str, order_log_path: s
         file_stream(spark, order_log_path, ORDER_LOG_SCHEMA, max_files),
     )
     return start_batches(rows, latest_log_rows, table_path, checkpoint, available_now=available_now,
-                         interval=interval)
+                         interval=interval, combine=latest_log_rows, schema=LOG_SCHEMA,
+                         compact_every=compact_every)
 
 
 def channel_log_table(spark: SparkSession, table_path: str) -> DataFrame:

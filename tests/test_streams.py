@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orchard.jobs import reconcile, streams, trips
 from orchard.plans import trips as trip_plan
 from orchard.sources.tables import read_table
+from orchard.streaming.files import latest_snapshot
 from tests.oracle import assert_same, duck, rows_of
 
 CASES = [
@@ -49,14 +50,16 @@ def test_groups_resume_from_checkpoint(spark, sf_small):
     parts = _split(t, 4, f"{work}/staging")
     landing, base = f"{work}/landing", f"{work}/job"
     _deliver(parts[:2], landing)
-    first = streams.ride_share_groups_stream_job(spark, landing, zones, base, max_files=1)
+    first = streams.ride_share_groups_stream_job(spark, landing, zones, base, max_files=1, compact_every=3)
     assert first.count() > 0
     _deliver(parts[2:], landing)
-    final = streams.ride_share_groups_stream_job(spark, landing, zones, base, max_files=1)
+    final = streams.ride_share_groups_stream_job(spark, landing, zones, base, max_files=1, compact_every=3)
     batches = [d for d in os.listdir(f"{base}/table") if d.startswith("batch_id=")]
     assert len(batches) == 4
+    # Batches 0-2 were compacted into one snapshot; the table reads it plus batch 3.
+    assert latest_snapshot(spark, f"{base}/table") == 2
     assert rows_of(final) == rows_of(trip_plan.ride_share_groups(t, zones))
-    again = streams.ride_share_groups_stream_job(spark, landing, zones, base, max_files=1)
+    again = streams.ride_share_groups_stream_job(spark, landing, zones, base, max_files=1, compact_every=3)
     assert rows_of(again) == rows_of(final)
 
 
@@ -106,11 +109,12 @@ def test_log_table_takes_late_redeliveries(spark, sf_small):
     base = f"{work}/job"
     _deliver(pay_files[:2], f"{work}/pay")
     _deliver(log_files[:2], f"{work}/log")
-    first = streams.channel_log_stream_job(spark, f"{work}/pay", f"{work}/log", base, max_files=1)
+    first = streams.channel_log_stream_job(spark, f"{work}/pay", f"{work}/log", base, max_files=1, compact_every=1)
     n = first.count()
+    assert latest_snapshot(spark, f"{base}/table") is not None
     _deliver(pay_files[2:], f"{work}/pay")
     _deliver(log_files[2:], f"{work}/log")
-    final = streams.channel_log_stream_job(spark, f"{work}/pay", f"{work}/log", base, max_files=1)
+    final = streams.channel_log_stream_job(spark, f"{work}/pay", f"{work}/log", base, max_files=1, compact_every=1)
     assert final.count() == n
     assert final.groupBy("channel", "log_order_id").count().filter("count > 1").count() == 0
     a = reconcile.plan.channel_a_log(pay.unionByName(again_pay))
