@@ -14,11 +14,12 @@ from orchard.jobs import reconcile, trips
 from orchard.sources.tables import read_table, table_glob
 from orchard.sources.workspace import work_dir
 from orchard.streaming import logs as log_stream
+from orchard.streaming.files import DEFAULT_MAX_FILES
 from orchard.streaming import trips as trip_stream
 
 
 def ride_share_groups_stream_job(spark: SparkSession, trips_path: str, zones: DataFrame, base: str,
-                                 max_files: int | None = None,
+                                 max_files: int | None = DEFAULT_MAX_FILES,
                                  compact_every: int = trip_stream.COMPACT_EVERY) -> DataFrame:
     """Consume the trips under ``trips_path`` into the group table under
     ``base`` (resuming from ``base``'s checkpoint) and return the groups."""
@@ -39,7 +40,7 @@ RIDE_SHARE_GROUPS_STREAM_SQL = trips.RIDE_SHARE_GROUPS_SQL
 
 
 def channel_log_stream_job(spark: SparkSession, payments_path: str, order_log_path: str, base: str,
-                           max_files: int | None = None, compact_every: int = log_stream.COMPACT_EVERY) -> DataFrame:
+                           max_files: int | None = DEFAULT_MAX_FILES, compact_every: int = log_stream.COMPACT_EVERY) -> DataFrame:
     """Consume both log streams into the log table under ``base`` (resuming
     from ``base``'s checkpoint) and return the table."""
     q = log_stream.start_channel_log(spark, payments_path, order_log_path, f"{base}/table", f"{base}/checkpoint",

@@ -33,9 +33,17 @@ COMPACTED = "_compacted"
 COMPACTED_LOG = "_compacted_log"
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
+# Files per micro-batch unless a job asks otherwise: a backlog (a first
+# run over history, a restart after an outage) is then consumed in bounded
+# steps instead of one batch the size of the whole backlog.
+DEFAULT_MAX_FILES = 1000
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType | str,
+                max_files: int | None = DEFAULT_MAX_FILES) -> DataFrame:
     """Parquet files arriving under ``path`` (a folder or a glob), read with
-    a declared schema, oldest files first."""
+    a declared schema, oldest files first, at most ``max_files`` files per
+    micro-batch (no limit with None)."""
     r = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orchard.operators.aggregates import latest_per_key
-from orchard.streaming.files import file_stream, read_batches, start_batches
+from orchard.streaming.files import DEFAULT_MAX_FILES, file_stream, read_batches, start_batches
 
 PAYMENTS_SCHEMA = (
     "log_order_id bigint, approval_code string, store string, transaction_ts timestamp_ntz, "
@@ -60,7 +60,7 @@ COMPACT_EVERY = 50
 
 
 def start_channel_log(spark: SparkSession, payments_path: str, order_log_path: str, table_path: str, checkpoint: str,
-                      max_files: int | None = None, available_now: bool = True,
+                      max_files: int | None = DEFAULT_MAX_FILES, available_now: bool = True,
                       interval: str | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start (or resume from ``checkpoint``) the query that upserts both
     log streams into the table at ``table_path``."""

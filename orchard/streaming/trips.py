@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orchard.plans.trips import name_groups, ride_share_partials, shareable
-from orchard.streaming.files import file_stream, read_batches, start_batches
+from orchard.streaming.files import DEFAULT_MAX_FILES, file_stream, read_batches, start_batches
 
 TRIPS_SCHEMA = (
     "vendor_id int, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, passengers int, distance double, "
@@ -40,7 +40,7 @@ def sum_partials(partials: DataFrame) -> DataFrame:
 
 
 def start_ride_share_groups(spark: SparkSession, trips_path: str, table_path: str, checkpoint: str,
-                            below: int = 3, seconds: int = 300, max_files: int | None = None,
+                            below: int = 3, seconds: int = 300, max_files: int | None = DEFAULT_MAX_FILES,
                             available_now: bool = True, interval: str | None = None,
                             compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start (or resume from ``checkpoint``) the query that writes partial
