@@ -125,3 +125,46 @@ def test_row_numbers_do_not_depend_on_partitioning(spark, sf_small):
     ]
     assert runs[0] == runs[1] == runs[2]
     assert [r[0] for r in runs[0]] == list(range(1, stock.count() + 1))
+
+
+@pytest.mark.parametrize("n", [7, 100000])
+def test_restamp_copies_min_n_base_rows(spark, sf_small, n):
+    from collections import Counter
+
+    from orchard.jobs import inventory as ijobs
+
+    snap = ijobs.inventory_snapshot(spark, sf_small)
+    out = ijobs.snapshot_restamp_job(spark, snap, ijobs.AS_OF, tempfile.mkdtemp(prefix="orchard-restamp-") + "/t", n)
+    cols = ["location", "sku", "available_units", "ending_units", "in_transit_quantity"]
+    base = Counter(tuple(r) for r in snap.select(*cols).collect())
+    by_day = {d: Counter() for d in (dt.date(2026, 5, 28), dt.date(2026, 5, 27))}
+    for r in out.collect():
+        by_day[r.business_date][tuple(r[c] for c in cols)] += 1
+    assert by_day[dt.date(2026, 5, 28)] == base
+    copy = by_day[dt.date(2026, 5, 27)]
+    assert sum(copy.values()) == min(n, sum(base.values()))
+    assert not copy - base
+
+
+def test_client_roster_matches_brute_force(spark, sf_small):
+    from orchard.jobs import orders as ojobs
+
+    headers = read_table(spark, sf_small, "order_headers").collect()
+    latest = {}
+    for h in headers:
+        if h.order_number not in latest or h.updated_ts > latest[h.order_number].updated_ts:
+            latest[h.order_number] = h
+    lines = {tuple(r) for r in read_table(spark, sf_small, "order_lines").collect()}
+    cols = read_table(spark, sf_small, "order_lines").columns
+    baskets: dict = {}
+    for line in lines:
+        rec = dict(zip(cols, line))
+        baskets.setdefault(rec["order_number"], [])
+        if rec["sku"] is not None:
+            baskets[rec["order_number"]].append(rec["sku"])
+    want = {(latest[o].customer_id, latest[o].loyalty_id, tuple(sorted(b))) for o, b in baskets.items() if o in latest}
+    got = ojobs.client_roster(spark, sf_small).collect()
+    assert {(r.customer_id, r.loyalty_id, tuple(r.basket)) for r in got} == want
+    assert len(got) == len(want)
+    assert sorted(r.row_number for r in got) == list(range(1, len(want) + 1))
+    assert all(r.basket_size == len(r.basket) for r in got)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orchard.jobs import files, orders
 from orchard.sources import catalog
+from orchard.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -121,3 +122,13 @@ def test_client_roster_numbers_gap_free(spark, sf_mid):
     r = orders.client_roster(spark, sf_mid)
     nums = sorted(x["row_number"] for x in r.collect())
     assert nums == list(range(1, len(nums) + 1))
+
+
+def test_tax_feed_keeps_about_a_tenth(spark):
+    from tests.conftest import data_root
+
+    root = str(data_root() / "sf0.1")
+    rows = read_table(spark, root, "order_headers").distinct().count()
+    kept = orders.derive_tax_feed(spark, root).count()
+    assert rows >= 10_000
+    assert abs(kept / rows - 0.1) <= 0.02
