@@ -340,15 +340,63 @@ def one_row_per_key(df: DataFrame) -> DataFrame:
     return picked.select(*OUTPUT_KEY, *[F.col(f"__r.{c}").alias(c) for c in rest]).select(*OUTPUT_COLS)
 
 
+def open_orders(r: CleanRetail, history: DataFrame, payments: DataFrame, order_log: DataFrame) -> DataFrame:
+    """Order numbers a run after ``history`` can still report: orders of a
+    channel not yet reported in that channel, orders with a return line
+    whose original order is in a channel where the returning order is not
+    yet reported, and orders the run's log rows can match (by approval code
+    for channel A, by order number for channel B).
+
+    Every other line was reported in an earlier run, or belongs to no
+    channel, so leaving it out changes no output row. The set is built from
+    headers, return lines, codes and the log batch, which are all much
+    smaller than the order lines it then filters."""
+    reported = history.filter(F.col("order_number").isNotNull()).select("channel", "order_number").distinct()
+    flags = [channel_test(F.col("subtype"), ch).alias(ch) for ch in CHANNELS]
+    h = r.headers.select("order_number", *flags)
+    returns = r.lines.filter((F.col("transaction_type") == "R") & F.col("original_order_number").isNotNull()).select(
+        "order_number", F.col("original_order_number").alias("original")
+    )
+    originals = h.withColumnRenamed("order_number", "original")
+    parts = []
+    for ch in CHANNELS:
+        own = h.filter(F.col(ch)).select("order_number")
+        ret = returns.join(originals.filter(F.col(ch)), "original", "left_semi").select("order_number")
+        unreported = own.unionByName(ret).select(F.lit(ch).alias("channel"), "order_number")
+        parts.append(unreported.join(reported, ["channel", "order_number"], "left_anti").select("order_number"))
+    codes = channel_a_log(payments).select("approval_code").distinct()
+    parts.append(r.codes.join(codes, "approval_code", "left_semi").select("order_number"))
+    parts.append(channel_b_log(order_log).filter(F.col("order_number").isNotNull()).select("order_number"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
+
+
+def restrict_to(r: CleanRetail, orders: DataFrame) -> CleanRetail:
+    """The retail tables cut to the lines and codes of ``orders`` (headers
+    stay whole: a return's original order may be any order)."""
+    return CleanRetail(
+        r.headers, r.lines.join(orders, "order_number", "left_semi"), r.codes.join(orders, "order_number", "left_semi"),
+        r.products,
+    )
+
+
 def reconcile_orders(retail: RetailTables, payments: DataFrame, order_log: DataFrame,
                      history: DataFrame | None = None, days: int = 1, stage: Stage = _lazy) -> DataFrame:
     """The whole reconciliation over both channels.
 
     ``history`` is earlier output of this job (or None): its order numbers
-    are never reported again as retailer-only. ``stage`` materializes the
-    tables read more than once (the attached lines, each channel's
-    matches); by default the plan stays lazy."""
-    attached = stage(attached_lines(clean_retail(retail)), "attached_lines")
+    are never reported again as retailer-only, and only the orders that can
+    still produce rows are processed (see :func:`open_orders`), so a run
+    after a small log increment does not re-join every historical line.
+    ``stage`` materializes the tables read more than once (the open orders,
+    the attached lines, each channel's matches); by default the plan stays
+    lazy."""
+    r = clean_retail(retail)
+    if history is not None:
+        r = restrict_to(r, stage(open_orders(r, history, payments, order_log), "open_orders"))
+    attached = stage(attached_lines(r), "attached_lines")
     parts = []
     for ch in CHANNELS:
         hist = None
