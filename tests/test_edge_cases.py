@@ -168,3 +168,37 @@ def test_client_roster_matches_brute_force(spark, sf_small):
     assert len(got) == len(want)
     assert sorted(r.row_number for r in got) == list(range(1, len(want) + 1))
     assert all(r.basket_size == len(r.basket) for r in got)
+
+
+def test_open_orders_rules(spark):
+    from orchard.plans import reconcile as plan
+
+    headers = spark.createDataFrame(
+        [("A1", "alpha app"), ("A2", "ALPHA"), ("AB", "alpha and beta"), ("W1", "web"), ("R1", "store"),
+         ("R2", "store"), ("C1", "alpha"), ("N1", "Beta"), ("X1", None)],
+        "order_number string, subtype string",
+    )
+    lines = spark.createDataFrame(
+        [("A1", None, "S"), ("A2", None, "S"), ("AB", None, "S"), ("W1", None, "S"), ("R1", "A1", "R"),
+         ("R2", "A1", "R"), ("C1", None, "S"), ("N1", None, "S"), ("X1", "W1", "R")],
+        "order_number string, original_order_number string, transaction_type string",
+    )
+    codes = spark.createDataFrame([("C1", "K1"), ("A1", "K9")], "order_number string, approval_code string")
+    history = spark.createDataFrame(
+        [("alpha", "A1"), ("alpha", "AB"), ("alpha", "R2"), ("alpha", "C1"), ("beta", "N1"), ("beta", None)],
+        "channel string, order_number string",
+    )
+    # Made-up log batch: one channel A payment with code K1, one channel B
+    # log row naming N1 and one naming no order.
+    payments = spark.createDataFrame(
+        [(1, "K1", "700", None, None, dt.datetime(2026, 5, 20), None)],
+        "log_order_id bigint, approval_code string, store string, transaction_ts timestamp_ntz, "
+        "transaction_date date, loaded_ts timestamp_ntz, log_user_id string",
+    )
+    order_log = spark.createDataFrame(
+        [(2, "N1", dt.datetime(2026, 5, 20)), (3, None, dt.datetime(2026, 5, 20))],
+        "log_order_id bigint, order_number string, loaded_ts timestamp_ntz",
+    )
+    r = plan.CleanRetail(headers, lines, codes, None)
+    got = {row.order_number for row in plan.open_orders(r, history, payments, order_log).collect()}
+    assert got == {"A2", "AB", "R1", "C1", "N1"}
