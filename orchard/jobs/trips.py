@@ -333,3 +333,17 @@ def ride_share_groups_sql(spark: SparkSession, root: str, below: int = 3, second
 
 
 RIDE_SHARE_GROUPS_SQL_SQL = RIDE_SHARE_GROUPS_SQL
+
+
+def top_dropoff_zones(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten listed zones with the most drop-offs, ranked."""
+    return plan.top_dropoff_zones(_trips(spark, root), _zones(spark, root), k)
+
+
+TOP_DROPOFF_ZONES_SQL = """
+SELECT row_number() OVER (ORDER BY total_trips DESC, dropoff_zone) AS rank, dropoff_zone, borough, zone, total_trips
+FROM (SELECT t.dropoff_zone, z.borough, z.zone, t.total_trips
+      FROM (SELECT dropoff_zone, count(*) AS total_trips FROM trips GROUP BY dropoff_zone) t
+      JOIN zones z ON t.dropoff_zone = z.zone_id)
+QUALIFY rank <= 10
+"""

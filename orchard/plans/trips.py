@@ -288,3 +288,18 @@ def top_routes(trips: DataFrame, zones: DataFrame, k: int = 3, predicate: Column
     trips passing ``predicate``, ties to the smaller ids."""
     r = popular_routes(trips, zones, predicate)
     return top_k(r, [F.col("total_trips").desc(), F.col("pickup_zone").asc(), F.col("dropoff_zone").asc()], k)
+
+
+def trip_zone_dropoffs(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Drop-offs per listed drop-off zone, named with zone and borough."""
+    counts = trips.groupBy("dropoff_zone").agg(F.count(F.lit(1)).alias("total_trips"))
+    z = _zones(zones)
+    return counts.join(z, counts["dropoff_zone"] == z["zone_id"], "inner").select(
+        "dropoff_zone", "borough", "zone", "total_trips"
+    )
+
+
+def top_dropoff_zones(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` listed zones with the most drop-offs, ties to the smaller id."""
+    z = trip_zone_dropoffs(trips, zones)
+    return top_k(z, [F.col("total_trips").desc(), F.col("dropoff_zone").asc()], k)

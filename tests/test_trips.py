@@ -31,6 +31,7 @@ CASES = [
     ("trip_payment_type_counts", jobs.TRIP_PAYMENT_TYPE_COUNTS_SQL),
     ("top_pickup_zones", jobs.TOP_PICKUP_ZONES_SQL),
     ("top_routes", jobs.TOP_ROUTES_SQL),
+    ("top_dropoff_zones", jobs.TOP_DROPOFF_ZONES_SQL),
     ("ride_share_groups_sql", jobs.RIDE_SHARE_GROUPS_SQL_SQL),
 ]
 
