@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.columns import nonzero_any
 from orchard.operators import quality
-from orchard.operators.quality import compare_tables
+from orchard.operators.quality import compare_tables, diff_tables
 from orchard.operators.windows import fill_date_gaps, global_row_number
 from orchard.plans import inventory as plan
 from orchard.sources.files import read_or_empty, write_partitioned_files
@@ -371,3 +371,39 @@ FROM (SELECT DISTINCT business_date, company, location, sku FROM (SELECT DISTINC
 """
 
 STOCK_PARTITIONED_WRITE_SQL = "SELECT * FROM stock"
+
+
+# Stock measures followed from one day to the next.
+DAY_CHANGE_MEASURES = ["on_hand", "damaged", "lost", "ending_cost", "unit_retail"]
+
+
+def stock_day_changes(spark: SparkSession, root: str, day: dt.date = dt.date(2026, 5, 28)) -> DataFrame:
+    """Stock positions of ``day`` against the day before, per company,
+    location and SKU: added, removed, changed or unchanged, with the old and
+    new on-hand, damaged, lost, ending cost and unit retail."""
+    stock = read_table(spark, root, "stock")
+    keys = ["company", "location", "sku"]
+
+    def on(d: dt.date) -> DataFrame:
+        return stock.filter(F.col("business_date") == F.lit(d)).select(*keys, *DAY_CHANGE_MEASURES).distinct()
+
+    return diff_tables(on(day - dt.timedelta(days=1)), on(day), keys, DAY_CHANGE_MEASURES)
+
+
+STOCK_DAY_CHANGES_SQL = """
+WITH o AS (SELECT DISTINCT company, location, sku, on_hand, damaged, lost, ending_cost, unit_retail
+           FROM stock WHERE business_date = DATE '2026-05-27'),
+     n AS (SELECT DISTINCT company, location, sku, on_hand, damaged, lost, ending_cost, unit_retail
+           FROM stock WHERE business_date = DATE '2026-05-28')
+SELECT coalesce(o.company, n.company) AS company, coalesce(o.location, n.location) AS location,
+       coalesce(o.sku, n.sku) AS sku,
+       CASE WHEN o.company IS NULL THEN 'added' WHEN n.company IS NULL THEN 'removed'
+            WHEN o.on_hand IS NOT DISTINCT FROM n.on_hand AND o.damaged IS NOT DISTINCT FROM n.damaged
+             AND o.lost IS NOT DISTINCT FROM n.lost AND o.ending_cost IS NOT DISTINCT FROM n.ending_cost
+             AND o.unit_retail IS NOT DISTINCT FROM n.unit_retail THEN 'unchanged'
+            ELSE 'changed' END AS change,
+       o.on_hand AS old_on_hand, o.damaged AS old_damaged, o.lost AS old_lost, o.ending_cost AS old_ending_cost,
+       o.unit_retail AS old_unit_retail, n.on_hand AS new_on_hand, n.damaged AS new_damaged, n.lost AS new_lost,
+       n.ending_cost AS new_ending_cost, n.unit_retail AS new_unit_retail
+FROM o FULL OUTER JOIN n ON o.company = n.company AND o.location = n.location AND o.sku = n.sku
+"""

@@ -60,3 +60,27 @@ def compare_tables(
         F.coalesce(F.sum("__nn"), F.lit(0)).cast("bigint").alias("new_rows"),
         F.coalesce(F.sum(F.when(matched, F.col("__on") * F.col("__nn"))), F.lit(0)).cast("bigint").alias("equal_pairs"),
     )
+
+
+def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Row-level difference of two tables keyed by ``keys`` (unique on each
+    side): one row per key present on either side with ``change`` =
+    ``added``, ``removed``, ``changed`` or ``unchanged`` (measures compared
+    null-safely) and the old and new value of every measure.
+
+    One full outer join on the keys: each side is shuffled once by key, and
+    no key meets more than one row from each side."""
+    o = old.select(*keys, *[F.col(m).alias(f"old_{m}") for m in measures], F.lit(True).alias("__old"))
+    n = new.select(*keys, *[F.col(m).alias(f"new_{m}") for m in measures], F.lit(True).alias("__new"))
+    j = o.join(n, list(keys), "full")
+    same = None
+    for m in measures:
+        eq = F.col(f"old_{m}").eqNullSafe(F.col(f"new_{m}"))
+        same = eq if same is None else same & eq
+    change = (
+        F.when(F.col("__old").isNull(), F.lit("added"))
+        .when(F.col("__new").isNull(), F.lit("removed"))
+        .when(same, F.lit("unchanged"))
+        .otherwise(F.lit("changed"))
+    )
+    return j.select(*keys, change.alias("change"), *[f"old_{m}" for m in measures], *[f"new_{m}" for m in measures])

@@ -202,3 +202,12 @@ def test_open_orders_rules(spark):
     r = plan.CleanRetail(headers, lines, codes, None)
     got = {row.order_number for row in plan.open_orders(r, history, payments, order_log).collect()}
     assert got == {"A2", "AB", "R1", "C1", "N1"}
+
+
+def test_diff_tables_kinds_with_nulls(spark):
+    from orchard.operators.quality import diff_tables
+
+    old = spark.createDataFrame([(1, 5, None), (2, 3, 1.0), (3, 1, 2.0)], "k int, a int, b double")
+    new = spark.createDataFrame([(1, 5, None), (2, 4, 1.0), (4, 0, None)], "k int, a int, b double")
+    got = {r.k: (r.change, r.old_a, r.new_a) for r in diff_tables(old, new, ["k"], ["a", "b"]).collect()}
+    assert got == {1: ("unchanged", 5, 5), 2: ("changed", 3, 4), 3: ("removed", 1, None), 4: ("added", None, 0)}

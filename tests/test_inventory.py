@@ -25,6 +25,7 @@ CASES = [
     ("assortment_refresh", jobs.ASSORTMENT_REFRESH_SQL),
     ("stock_gap_fill", jobs.STOCK_GAP_FILL_SQL),
     ("compare_snapshots", jobs.COMPARE_SNAPSHOTS_SQL),
+    ("stock_day_changes", jobs.STOCK_DAY_CHANGES_SQL),
     ("stock_row_numbers", jobs.STOCK_ROW_NUMBERS_SQL),
     ("stock_partitioned_write", jobs.STOCK_PARTITIONED_WRITE_SQL),
 ]
