@@ -173,6 +173,8 @@ def test_client_roster_matches_brute_force(spark, sf_small):
 def test_open_orders_rules(spark):
     from orchard.plans import reconcile as plan
 
+    # Made-up orders: reported and unreported channel orders, an order in
+    # both channels, returns of a channel original and a non-channel order.
     headers = spark.createDataFrame(
         [("A1", "alpha app"), ("A2", "ALPHA"), ("AB", "alpha and beta"), ("W1", "web"), ("R1", "store"),
          ("R2", "store"), ("C1", "alpha"), ("N1", "Beta"), ("X1", None)],

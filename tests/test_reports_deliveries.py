@@ -21,6 +21,7 @@ D = dt.date
 
 @pytest.fixture()
 def staff(spark):
+    # Made-up staff tables with boundary hire dates and a missing one.
     employees = spark.createDataFrame(
         [(1, D(1999, 1, 1)), (2, D(1999, 1, 2)), (3, D(1999, 12, 31)), (4, D(2000, 1, 1)), (5, None), (6, D(1999, 6, 1))],
         "emp_no bigint, hire_date date",
@@ -57,6 +58,8 @@ def test_best_paying_empty_cohort_has_no_row(spark, staff):
 
 def test_zone_lines_parse(spark):
     path = tempfile.mkdtemp(prefix="orchard-zones-")
+    # Made-up zone lines: a header in the middle, a comma and quotes inside
+    # names, a non-integer id and empty fields.
     lines = [
         "1|Queens|Jamaica Bay, east|Boro Zone",
         "zone_id|borough|zone|service_zone",
@@ -146,6 +149,7 @@ def test_patch_header_dates(spark):
             "loyalty_id bigint, customer_id bigint, transaction_ts timestamp_ntz, created_ts timestamp_ntz, "
             "updated_ts timestamp_ntz, submit_date date")
     t0, t1, t2 = dt.datetime(2026, 5, 1, 9), dt.datetime(2026, 5, 2, 9), dt.datetime(2026, 5, 3, 9)
+    # Made-up headers and corrections.
     base = spark.createDataFrame([
         ("A", "web", "700", "01", "1", None, 5, t0, t0, t0, None),
         ("B", None, "800", "02", "2", 9, None, t0, t0, t0, D(2026, 5, 1)),
@@ -196,6 +200,7 @@ def test_header_feed_fields_edge_cases(spark):
     cols = ("order_number string, subtype string, store string, terminal string, loyalty_id bigint, "
             "customer_id bigint, transaction_ts timestamp_ntz, created_ts timestamp_ntz, submit_date date")
     t = dt.datetime(2026, 5, 1, 23, 59)
+    # Made-up headers with odd stores, terminals and subtypes.
     rows = [
         ("1", "Web ALPHA order", "7", "3", None, None, t, dt.datetime(2026, 5, 4, 1), None),
         ("2", "  beta then alpha ", "1234567", "12345", 9, 4, t, t, D(2026, 5, 2)),
