@@ -145,6 +145,9 @@ def reconcile_orders_job(spark: SparkSession, inputs: dict[str, str], history_pa
             raise ValueError(f"output {output_path} overlaps input {name} at {path}")
     rd = {n: spark.read.parquet(p) for n, p in inputs.items()}
     history = read_or_empty(spark, history_path, plan.OUTPUT_SCHEMA) if history_path else None
+    if history is not None and history.isEmpty():
+        # No earlier output: nothing reported yet, so every order is open.
+        history = None
     retail = plan.RetailTables(rd["order_headers"], rd["order_lines"], rd["tenders"], rd["products"])
     stage = staged_in(spark, work_dir(spark, "reconcile-stage"))
     out = plan.reconcile_orders(retail, rd["payments"], rd["order_log"], history, stage=stage)
