@@ -60,3 +60,37 @@ def test_ride_share_groups_match_brute_force(spark, rows, parts):
         for r in plan.ride_share_groups(trips.repartition(parts), zones).collect()
     )
     assert got == brute_force(rows, base)
+
+
+key_value = st.sampled_from([None, "a", "b"])
+key_row = st.tuples(st.sampled_from(["alpha", "beta"]), key_value, key_value, key_value, key_value)
+
+
+def _eq(a, b):
+    return a is not None and b is not None and a == b
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(source=st.lists(key_row, max_size=25), target=st.lists(key_row, max_size=25))
+def test_partial_key_join_matches_brute_force(spark, source, target):
+    from orchard.operators.joins import join_partial_key
+
+    keys = ["k1", "k2", "k3", "k4"]
+    schema = "channel string, k1 string, k2 string, k3 string, k4 string"
+    got = sorted(
+        (tuple(r) for r in join_partial_key(
+            spark.createDataFrame(source, schema), spark.createDataFrame(target, schema), keys, on=["channel"]
+        ).select("s_channel", *[f"s_{k}" for k in keys], *[f"t_{k}" for k in keys]).collect()),
+        key=repr,
+    )
+    want = []
+    for s in source:
+        for t in target:
+            if s[0] != t[0]:
+                continue
+            every = all(_eq(s[i], t[i]) for i in range(1, 5))
+            head = _eq(s[1], t[1]) and _eq(s[2], t[2]) and s[3] is None and s[4] is None
+            tail = s[1] is None and all(_eq(s[i], t[i]) for i in range(2, 5))
+            if every or head or tail:
+                want.append((s[0], *s[1:], *t[1:]))
+    assert got == sorted(want, key=repr)
