@@ -291,12 +291,22 @@ def _lazy(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def reconcile_channel(attached: DataFrame, payments: DataFrame, order_log: DataFrame, channel: str,
-                      history_orders: DataFrame | None = None, days: int = 1, stage: Stage = _lazy) -> DataFrame:
+def all_matches(attached: DataFrame, payments: DataFrame, order_log: DataFrame, days: int = 1) -> DataFrame:
+    """The match output of every channel in one table, with a ``channel``
+    column."""
+    parts = [match_rows(attached, payments, order_log, ch, days).withColumn("channel", F.lit(ch)) for ch in CHANNELS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def reconcile_channel(attached: DataFrame, matches: DataFrame, channel: str,
+                      history_orders: DataFrame | None = None) -> DataFrame:
     """Matched, log-only and retailer-only rows of one channel, typed to the
-    output schema. The match output feeds both the result and the
-    retailer-only exclusion, so it goes through ``stage``."""
-    matches = stage(match_rows(attached, payments, order_log, channel, days), f"matches_{channel}")
+    output schema. ``matches`` is :func:`all_matches`; it feeds both the
+    result and the retailer-only exclusion."""
+    matches = matches.filter(F.col("channel") == channel).drop("channel")
     retail = retailer_only_wide(attached, channel, matches, history_orders)
     both = union_fill_missing(matches, retail).withColumn("channel", F.lit(channel))
     return to_output(both)
@@ -391,18 +401,19 @@ def reconcile_orders(retail: RetailTables, payments: DataFrame, order_log: DataF
     still produce rows are processed (see :func:`open_orders`), so a run
     after a small log increment does not re-join every historical line.
     ``stage`` materializes the tables read more than once (the open orders,
-    the attached lines, each channel's matches); by default the plan stays
+    the attached lines, both channels' matches); by default the plan stays
     lazy."""
     r = clean_retail(retail)
     if history is not None:
         r = restrict_to(r, stage(open_orders(r, history, payments, order_log), "open_orders"))
     attached = stage(attached_lines(r), "attached_lines")
+    matches = stage(all_matches(attached, payments, order_log, days), "matches")
     parts = []
     for ch in CHANNELS:
         hist = None
         if history is not None:
             hist = history.filter((F.col("channel") == ch) & F.col("order_number").isNotNull()).select("order_number")
-        parts.append(reconcile_channel(attached, payments, order_log, ch, hist, days, stage))
+        parts.append(reconcile_channel(attached, matches, ch, hist))
     return one_row_per_key(parts[0].unionByName(parts[1]))
 
 
