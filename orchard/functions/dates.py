@@ -67,19 +67,8 @@ def to_date_lenient(s: ColumnOrName, fmt: str | None = None) -> Column:
     return F.try_to_date(_col(s), F.lit(fmt))
 
 
-def parse_dates(s: ColumnOrName, formats: Sequence[str]) -> Column:
-    """The first of several date patterns that parses, else null."""
-    return F.coalesce(*[F.try_to_date(_col(s), F.lit(f)) for f in formats])
-
-
 def within_last_days(c: ColumnOrName, n: int, as_of: date | str) -> Column:
     """``date(c) >= as_of - (n + 1)``; always true when ``n <= 0``."""
     if n <= 0:
         return F.lit(True)
     return F.to_date(_col(c)) >= F.date_sub(as_date_literal(as_of), n + 1)
-
-
-def date_in_range(c: ColumnOrName, start: date | str, end: date | str) -> Column:
-    """``start <= date(c) <= end`` on the wall-clock date."""
-    d = F.to_date(_col(c))
-    return d.between(as_date_literal(start), as_date_literal(end))

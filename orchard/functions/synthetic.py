@@ -32,15 +32,6 @@ def synthetic_flag(keys: Sequence[ColumnOrName], seed: int) -> Column:
     return F.pmod(_key_hash(keys, seed, "flag"), F.lit(2)) == F.lit(0)
 
 
-def synthetic_id(keys: Sequence[ColumnOrName], seed: int) -> Column:
-    """A 64-bit identifier for each key.
-
-    Keys are hashed to 64 bits; distinct keys collide with probability about
-    n^2 / 2^65, far below one for any realistic table. Use
-    :func:`dense_key_id` where ids must be provably distinct."""
-    return _key_hash(keys, seed, "id")
-
-
 def keep_by_hash(keys: Sequence[ColumnOrName], fraction: float, seed: int) -> Column:
     """A repeatable sample predicate: keeps a row when the hash of its key
     and the seed falls in the lowest ``fraction`` of the 64-bit range, so a

@@ -15,9 +15,11 @@ from orchard.plans.repair import conform_schema
 from orchard.sources import catalog
 from orchard.sources.files import (
     NULL_MARKER,
+    protect_marker,
     read_csv,
     read_json,
     read_text_records,
+    restore_marker,
     write_csv,
     write_json,
     write_rebalanced,
@@ -42,8 +44,10 @@ def locations_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     Null is written as a marker so it stays apart from the empty string."""
     loc = read_table(spark, root, "locations")
     base = work_dir(spark, "locations")
-    write_csv(loc, f"{base}/text", header=True, sep="|", null_value=NULL_MARKER)
-    typed = read_csv(spark, f"{base}/text", schema=loc.schema, header=True, sep="|", null_value=NULL_MARKER)
+    write_csv(protect_marker(loc), f"{base}/text", header=True, sep="|", null_value=NULL_MARKER)
+    typed = restore_marker(
+        read_csv(spark, f"{base}/text", schema=loc.schema, header=True, sep="|", null_value=NULL_MARKER, multi_line=True)
+    )
     typed.write.mode("overwrite").parquet(f"{base}/parquet")
     return spark.read.parquet(f"{base}/parquet")
 

@@ -151,11 +151,15 @@ def row_count_gate(spark: SparkSession, root: str, threshold: int = 100) -> Data
 def assortment_refresh_job(spark: SparkSession, assortment: DataFrame, as_of: dt.date, target: str,
                            minimum: int = 100) -> DataFrame:
     """Restamp every assortment row to ``as_of - 1``, check that more than
-    ``minimum`` rows carry that date, then overwrite ``target``. A failed
-    gate raises :class:`~orchard.operators.quality.GateFailed` and writes
-    nothing. Returns the table as written."""
+    ``minimum`` rows carry that date, then overwrite ``target``, which may be
+    the table that was read: the rows are first staged in shared storage. A
+    failed gate raises :class:`~orchard.operators.quality.GateFailed` and
+    leaves ``target`` as it was. Returns the table as written."""
     day = as_of - dt.timedelta(days=1)
     out = plan.restamp(assortment.select("location", "sku", "buyer_class", "processing_date"), "processing_date", day)
+    staged = work_dir(spark, "assortment-stage")
+    out.write.parquet(staged)
+    out = spark.read.parquet(staged)
     quality.require_gate(quality.row_count_gate(out, F.col("processing_date") == F.lit(day), minimum))
     out.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
@@ -204,9 +208,10 @@ def stock_partitioned_write(spark: SparkSession, root: str, files_per_date: int
 def snapshot_restamp_job(spark: SparkSession, snapshot: DataFrame, as_of: dt.date, target: str, n: int = 1000) -> DataFrame:
     """Restamp a snapshot to ``as_of - 1`` and add ``min(n, rows)`` of its
     rows back-dated to ``as_of - 2``, written partitioned by business date
-    (only the dates written are replaced). Returns the written dates."""
+    (only the dates written are replaced) with all its columns. Returns the
+    keys and unit counts of the written dates."""
     cols = ["business_date", "location", "sku", "available_units", "ending_units", "in_transit_quantity"]
-    base = plan.restamp(snapshot.select(*cols), "business_date", as_of - dt.timedelta(days=1))
+    base = plan.restamp(snapshot, "business_date", as_of - dt.timedelta(days=1))
     copy = plan.restamp(base.limit(n), "business_date", as_of - dt.timedelta(days=2))
     out = base.unionByName(copy)
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("business_date").parquet(target)

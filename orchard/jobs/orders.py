@@ -74,7 +74,7 @@ def sku_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("all_rows"),
         F.count("sku").alias("sku_rows"),
         F.count_distinct("sku").alias("distinct_skus"),
-        (F.count_distinct("sku") + F.max(F.when(F.col("sku").isNull(), F.lit(1)).otherwise(F.lit(0)))).alias(
+        (F.count_distinct("sku") + F.coalesce(F.max(F.col("sku").isNull().cast("int")), F.lit(0))).alias(
             "distinct_with_null"
         ),
     )
@@ -89,12 +89,11 @@ FROM order_lines
 
 def approx_customers_per_store(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
     """Per store: exact distinct orders and an approximate distinct customer
-    count (HyperLogLog++, relative standard deviation ``rsd``)."""
-    h = _headers(spark, root)
-    return h.groupBy("store").agg(
-        F.count_distinct("order_number").alias("exact_orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-    )
+    count (HyperLogLog++, relative standard deviation ``rsd``). The two are
+    counted apart, so that only one sketch per store is shuffled."""
+    h = _headers(spark, root).withColumn("store", F.coalesce("store", F.lit("")))
+    orders = h.groupBy("store").agg(F.count_distinct("order_number").alias("exact_orders"))
+    return orders.join(h.groupBy("store").agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers")), "store")
 
 
 def units_amount_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +263,7 @@ def header_feed_fields(spark: SparkSession, root: str) -> DataFrame:
 HEADER_FEED_FIELDS_SQL = """
 WITH h AS (""" + LATEST_HEADER_VERSIONS_SQL + """)
 SELECT order_number,
-       CASE WHEN length(store) >= 5 THEN left(store, 5) ELSE lpad(store, 5, '0') END AS store_code,
+       CASE WHEN length(store) >= 5 THEN store ELSE lpad(store, 5, '0') END AS store_code,
        coalesce(nullif(upper(regexp_extract(lower(subtype), 'alpha|beta', 0)), ''), 'OTHER') AS channel,
        CASE WHEN terminal IS NULL THEN NULL WHEN length(terminal) >= 2 THEN right(terminal, 2) ELSE terminal END
          AS terminal_suffix,

@@ -124,8 +124,16 @@ def reconcile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _overlaps(a: str, b: str) -> bool:
-    x, y = a.rstrip("/") + "/", b.rstrip("/") + "/"
+def _full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, without doubled slashes and dots."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = system.makeQualified(hadoop).toUri().normalize()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
+def _overlaps(spark: SparkSession, a: str, b: str) -> bool:
+    x, y = (_full_path(spark, p).rstrip("/") + "/" for p in (a, b))
     return x.startswith(y) or y.startswith(x)
 
 
@@ -141,7 +149,7 @@ def reconcile_orders_job(spark: SparkSession, inputs: dict[str, str], history_pa
     if missing:
         raise ValueError(f"missing inputs: {missing}")
     for name, path in list(inputs.items()) + ([("history", history_path)] if history_path else []):
-        if _overlaps(path, output_path):
+        if _overlaps(spark, path, output_path):
             raise ValueError(f"output {output_path} overlaps input {name} at {path}")
     rd = {n: spark.read.parquet(p) for n, p in inputs.items()}
     history = read_or_empty(spark, history_path, plan.OUTPUT_SCHEMA) if history_path else None

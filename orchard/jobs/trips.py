@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.sql_functions import register_sql_functions
+from orchard.functions.synthetic import keep_by_hash
 from orchard.operators.windows import fill_date_gaps
 from orchard.plans import trips as plan
 from orchard.sources.catalog import sql_over_views
@@ -240,13 +241,14 @@ FROM s LEFT JOIN d ON s.pickup_zone = d.pickup_zone AND s.pickup_day = d.pickup_
 
 
 def sample_trips(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A seeded Bernoulli sample of trips: each row is kept independently
-    with probability ``fraction``; a rerun with the same seed over the same
-    input keeps the same rows."""
+    """A seeded Bernoulli sample of trips: each row is kept with probability
+    ``fraction``, by a hash of the seed and the row's place in its file. The
+    same seed and files keep the same rows, however the files are split."""
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     return (
         _trips(spark, root)
+        .filter(keep_by_hash(place, fraction, seed))
         .select("vendor_id", "pickup_ts", "pickup_zone", "distance", "total_amount")
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
     )
 
 

@@ -57,14 +57,6 @@ def pearson(a: str, b: str) -> Column:
     return F.try_divide(F.covar_samp(x, y), denom)
 
 
-def max_if_present(df: DataFrame, col: str) -> DataFrame:
-    """One row holding the maximum of ``col`` as text; null when the column
-    is absent or holds no value."""
-    if col not in df.columns:
-        return df.sparkSession.createDataFrame([(None,)], "max_value string")
-    return df.agg(F.max(col).cast("string").alias("max_value"))
-
-
 def sorted_value_lists(df: DataFrame, keys: Sequence[str], value: str, name: str,
                        count_name: str = "rows") -> DataFrame:
     """Per key: the ascending list of the non-null ``value``s, one entry per

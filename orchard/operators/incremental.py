@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.dates import ntz_literal
-from orchard.sources.files import read_or_empty
 
 MARK_SCHEMA = "table_name string, column_name string, value timestamp_ntz"
 
@@ -29,13 +28,6 @@ def rows_after_mark(df: DataFrame, col: str, mark: datetime | Column | None) ->
     return df.filter(F.col(col) > m)
 
 
-def load_marks(spark: SparkSession, path: str) -> DataFrame:
-    """Current mark per table (the greatest saved value); empty when the
-    folder does not exist yet."""
-    saved = read_or_empty(spark, path, MARK_SCHEMA, fmt="parquet")
-    return saved.groupBy("table_name", "column_name").agg(F.max("value").alias("value"))
-
-
 def mark_of(marks: DataFrame, table_name: str) -> datetime | None:
     """The mark value of one table, or None; a one-row lookup."""
     row = marks.filter(F.col("table_name") == table_name).select("value").first()
@@ -56,8 +48,3 @@ def next_marks(batches: dict[str, tuple[DataFrame, str]], old: DataFrame) -> Dat
     return both.groupBy("table_name", "column_name").agg(F.max("value").alias("value")).filter(
         F.col("value").isNotNull()
     )
-
-
-def save_marks(marks: DataFrame, path: str) -> None:
-    """Append the marks to the mark folder."""
-    marks.select("table_name", "column_name", "value").write.mode("append").parquet(path)

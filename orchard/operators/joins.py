@@ -1,8 +1,8 @@
 """Join operators beyond a plain equi-join.
 
 Spark chooses the physical join (broadcast, shuffled hash or sort-merge) and
-adaptive execution revises the choice with run-time sizes. The helpers here
-only hint a broadcast after proving the side is small.
+adaptive execution revises the choice with run-time sizes; nothing here forces
+a broadcast.
 """
 
 from __future__ import annotations
@@ -12,30 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that the helpers broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The bound is checked with a limited count, which stops scanning after
-    ``max_rows + 1`` rows. A larger side is returned unhinted, so the join
-    falls back to a shuffle join."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition on ``keys`` where a null matches a null."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` in which null keys match each other; each key
     appears once in the result, taken from the left side (right side for a

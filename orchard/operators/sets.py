@@ -13,8 +13,3 @@ def union_fill_missing(*dfs: DataFrame) -> DataFrame:
     if not dfs:
         raise ValueError("union_fill_missing needs at least one table")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
-
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """:func:`union_fill_missing`, then whole-row deduplication."""
-    return union_fill_missing(*dfs).distinct()

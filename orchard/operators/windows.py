@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def forward_fill(df: DataFrame, cols: Sequence[str], order_by: str, keys: Sequence[str] = ()) -> DataFrame:
+def forward_fill(df: DataFrame, cols: Sequence[str], order_by: str, keys: Sequence[str]) -> DataFrame:
     """Replace nulls in ``cols`` with the last non-null value of earlier rows
     of the same key, in ``order_by`` order."""
     w = Window.partitionBy(*keys).orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)

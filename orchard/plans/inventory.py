@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from orchard.functions.columns import flag, is_present, remap_values
 from orchard.operators.aggregates import latest_per_key
-from orchard.operators.joins import broadcast_bounded
 
 STOCK_KEY = ["company", "location", "sku"]
 
@@ -30,9 +29,6 @@ LOCATION_SUCCESSORS = {701: 700, 801: 800, 1001: 1000, 1021: 1020, 750: 960, 105
 # Buyer classes of the active assortment (exact, upper case).
 ACTIVE_BUYER_CLASSES = ("R", "W", "M")
 
-# Dimensions at most this many rows are broadcast to the stock side.
-DIMENSION_BROADCAST_ROWS = 2_000_000
-
 SNAPSHOT_COLUMNS = [
     "business_date", "location", "sku", "available_units", "damaged_units", "lost_units", "ending_units",
     "reserve_merchandise", "reserve_picking", "ending_cost", "unit_retail", "ending_retail", "in_transit_quantity",
@@ -103,7 +99,7 @@ def vendor_unit_cost(stock: DataFrame, products: DataFrame) -> DataFrame:
     product master. Costs are aggregated per SKU before the join, so stock on
     several dates or repeated product rows never multiply a cost."""
     keys = stock.select(*STOCK_KEY).distinct()
-    cost = broadcast_bounded(unit_cost_per_sku(products), DIMENSION_BROADCAST_ROWS)
+    cost = unit_cost_per_sku(products)
     j = keys.join(cost, keys["sku"].cast("string") == cost["sku"], "left")
     return j.select(
         keys["company"], keys["location"], keys["sku"], F.coalesce(cost["unit_cost"], F.lit(0).cast(MONEY)).alias("unit_cost")
@@ -152,9 +148,9 @@ def inventory_snapshot(inputs: InventoryInputs, business_date: dt.date | str, pr
     ``prior`` is the snapshot of the opening date (or None); its rows are
     matched by location and SKU."""
     stock = inputs.stock.filter(F.col("business_date") == _date(business_date)).distinct()
-    loc = broadcast_bounded(reserve_location(inputs.locations), DIMENSION_BROADCAST_ROWS)
+    loc = reserve_location(inputs.locations)
     moves = transfer_quantities(inputs.transfers)
-    cost = broadcast_bounded(unit_cost_per_sku(inputs.products), DIMENSION_BROADCAST_ROWS)
+    cost = unit_cost_per_sku(inputs.products)
     s = stock.join(loc, "location", "left").join(moves, STOCK_KEY, "left")
     s = s.join(cost.withColumnRenamed("sku", "__sku_text"), F.col("sku").cast("string") == F.col("__sku_text"), "left")
     opening = opening_from(prior)
@@ -255,8 +251,7 @@ def dc_pool(snapshot: DataFrame, locations: DataFrame) -> DataFrame:
     centres = locations.filter(
         (F.col("is_online") == "Y") & (F.col("is_damage") == "N") & is_present("dc_name")
     ).select("location", "dc_name")
-    c = broadcast_bounded(centres, DIMENSION_BROADCAST_ROWS)
-    s = snapshot.join(c, "location", "inner")
+    s = snapshot.join(centres, "location", "inner")
     return s.groupBy("business_date", "sku", "dc_name").agg(
         F.min("location").alias("pool_location"),
         F.sum("available_units").cast("bigint").alias("available_sum"),

@@ -68,7 +68,7 @@ OUTPUT_SCHEMA = (
     "loyalty_id bigint, units double, tax double, discount double, line_total double, transaction_ts string, "
     "created_ts string, updated_ts string"
 )
-TS_TEXT = "yyyy-MM-dd HH:mm:ss"
+TS_TEXT_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
 @dataclass(frozen=True)
@@ -312,6 +312,11 @@ def reconcile_channel(attached: DataFrame, matches: DataFrame, channel: str,
     return to_output(both)
 
 
+def _clock_text(name: str) -> Column:
+    """A local time as text to the second, whatever the session's time zone."""
+    return F.substring(F.col(name).cast("timestamp_ntz").cast("string"), 1, TS_TEXT_LENGTH)
+
+
 def to_output(df: DataFrame) -> DataFrame:
     """The 23 typed output columns; timestamps as 'yyyy-MM-dd HH:mm:ss'."""
     typed = df.select(
@@ -335,9 +340,9 @@ def to_output(df: DataFrame) -> DataFrame:
         F.col("tax").cast("double"),
         F.col("discount").cast("double"),
         F.col("line_total").cast("double"),
-        F.date_format("transaction_ts", TS_TEXT).alias("transaction_ts"),
-        F.date_format("created_ts", TS_TEXT).alias("created_ts"),
-        F.date_format("updated_ts", TS_TEXT).alias("updated_ts"),
+        _clock_text("transaction_ts").alias("transaction_ts"),
+        _clock_text("created_ts").alias("created_ts"),
+        _clock_text("updated_ts").alias("updated_ts"),
     )
     return typed
 

@@ -46,19 +46,25 @@ def derive_feed(df: DataFrame, key: str, fraction: float, seed: int, overrides:
 FULFILMENT_MODES = ("PICKUP", "SHIP", "COURIER")
 
 
+def _digits_in_order(text: str) -> Column:
+    """The place of a digit text among all digit texts, shorter ones first,
+    so that texts which differ only in leading zeros stay apart."""
+    shorter = F.concat(F.repeat(F.lit("1"), F.length(text) - 1), F.lit("0"))
+    return F.col(text).try_cast("bigint") + shorter.try_cast("bigint")
+
+
 def packed_line_id(order_number: str, line_number: str, seed: int) -> Column:
     """A 64-bit id of an order line that is distinct for distinct keys.
 
-    When the order number is at most 15 digits and the line number below
-    1000, the two are packed into one integer and mixed with a seed-derived
-    constant by XOR, which keeps distinct keys distinct. Other keys fall back
-    to a 64-bit hash."""
+    Orders of up to 15 and lines of up to 3 digits are numbered exactly, as
+    non-negative ids scrambled by a constant of the seed. All other keys, such
+    as ones with letters, get a hash in the negative range, where two keys
+    collide with a chance of one in 2^63."""
     digits = F.col(order_number).rlike(r"^[0-9]{1,15}$") & F.col(line_number).rlike(r"^[0-9]{1,3}$")
-    packed = F.col(order_number).try_cast("bigint") * F.lit(1000) + F.col(line_number).try_cast("bigint")
+    packed = _digits_in_order(order_number) * F.lit(1110) + _digits_in_order(line_number)
     salt = (seed * 0x9E3779B97F4A7C15) & 0x3FFFFFFFFFFFFFFF
-    return F.when(digits, packed.bitwiseXOR(F.lit(salt))).otherwise(
-        F.xxhash64(F.lit(seed), F.col(order_number), F.col(line_number))
-    )
+    hashed = F.xxhash64(F.lit(seed), F.col(order_number), F.col(line_number)).bitwiseOR(F.lit(-(2**63)))
+    return F.when(digits, packed.bitwiseXOR(F.lit(salt))).otherwise(hashed)
 
 
 def extend_feed(df: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
@@ -94,7 +100,7 @@ def header_feed_fields(headers: DataFrame) -> DataFrame:
     """Order headers formatted for a fixed-width downstream feed.
 
     ``store_code`` is the store number left-padded with zeros to five
-    characters (longer text is cut to five); ``channel`` the first
+    characters (longer text stays whole); ``channel`` the first
     marketplace name found in the lower-cased subtype, upper-cased, or
     ``OTHER``; ``terminal_suffix`` the terminal's last two characters;
     ``submit_lag_days`` the days from the sale to the submit date, or to the
@@ -104,7 +110,7 @@ def header_feed_fields(headers: DataFrame) -> DataFrame:
     found = F.regexp_extract(F.lower(F.col("subtype")), CHANNEL_PATTERN, 0)
     out = headers.select(
         "order_number",
-        F.lpad(F.col("store"), 5, "0").alias("store_code"),
+        F.lpad(F.col("store"), F.greatest(F.length("store"), F.lit(5)), F.lit("0")).alias("store_code"),
         F.nullif(F.upper(found), F.lit("")).alias("channel"),
         F.substring(F.col("terminal"), -2, 2).alias("terminal_suffix"),
         F.datediff(F.ifnull(F.col("submit_date"), F.to_date("created_ts")), F.to_date("transaction_ts")).alias(

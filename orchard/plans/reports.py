@@ -4,8 +4,7 @@ The inputs are an HR schema: ``employees`` (emp_no, hire_date),
 ``dept_emp`` (emp_no, dept_no), ``departments`` (dept_no, dept_name) and
 ``salaries`` (emp_no, salary), one salary row per pay record. The queries
 are SQL text whose ``{name}`` placeholders Spark binds to the DataFrames
-passed in, so Catalyst plans the comma joins as equi-joins, pushes the
-hiring-date filter below them and aggregates partially before the shuffle.
+passed in, and the hiring cohort is picked before anything is joined to it.
 A hiring cohort is everyone hired strictly between two dates.
 """
 
@@ -24,13 +23,15 @@ WHERE hire_date > :start AND hire_date < :end
 """
 
 COHORT_PAY_QUERY = """
-SELECT d.dept_name, count(*) AS salary_rows, CAST(avg(s.salary) AS DOUBLE) AS avg_salary
-FROM {employees} e, {dept_emp} de, {salaries} s, {departments} d
-WHERE e.hire_date > :start AND e.hire_date < :end
-  AND e.emp_no = de.emp_no
-  AND e.emp_no = s.emp_no
-  AND de.dept_no = d.dept_no
-GROUP BY d.dept_name
+WITH cohort AS (
+  SELECT emp_no AS member FROM {employees} WHERE hire_date > :start AND hire_date < :end
+), placed AS (
+  SELECT member, dept_name
+  FROM cohort JOIN {dept_emp} AS post ON post.emp_no = member JOIN {departments} AS unit USING (dept_no)
+)
+SELECT dept_name, count(*) AS salary_rows, CAST(avg(salary) AS DOUBLE) AS avg_salary
+FROM placed JOIN {salaries} AS pay ON pay.emp_no = member
+GROUP BY dept_name
 """
 
 BEST_PAYING_QUERY = """

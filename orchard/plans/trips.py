@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orchard.functions.dates import nearest_time_bucket
-from orchard.operators.joins import broadcast_bounded
-
-# Zones are a fixed dimension; this is the largest one that is broadcast.
-ZONE_BROADCAST_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -45,7 +41,7 @@ SHAREABLE_WEIGHT = 289623 / 331893
 
 
 def _zones(zones: DataFrame) -> DataFrame:
-    return broadcast_bounded(zones.select("zone_id", "borough", "zone"), ZONE_BROADCAST_ROWS)
+    return zones.select("zone_id", "borough", "zone")
 
 
 def trip_zone_pickups(trips: DataFrame, zones: DataFrame) -> DataFrame:

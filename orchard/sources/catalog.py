@@ -7,8 +7,6 @@ a caller's later unqualified table names still resolve as before.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,18 +20,6 @@ def sql_over_views(spark: SparkSession, text: str, params: dict | None = None, *
     return spark.sql(text, args=params, **tables)
 
 
-@contextmanager
-def using_database(spark: SparkSession, name: str) -> Iterator[None]:
-    """Create ``name`` if absent and make it current for the block."""
-    before = spark.catalog.currentDatabase()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
-    spark.catalog.setCurrentDatabase(name)
-    try:
-        yield
-    finally:
-        spark.catalog.setCurrentDatabase(before)
-
-
 def save_managed(df: DataFrame, name: str) -> None:
     """Overwrite a managed table (its files live in the warehouse)."""
     df.write.mode("overwrite").saveAsTable(name)

@@ -8,12 +8,12 @@ writer overwrites its target unless it says otherwise.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 # Compression codecs accepted for JSON and CSV output.
 TEXT_CODECS = ("gzip", "bzip2", "lz4", "snappy", "deflate")
@@ -60,15 +60,18 @@ def write_json(df: DataFrame, path: str, codec: str | None = None) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True,
-             sep: str = ",", mode: str = "permissive", infer: bool = False, null_value: str = "") -> DataFrame:
+             sep: str = ",", mode: str = "permissive", infer: bool = False, null_value: str = "",
+             multi_line: bool = False) -> DataFrame:
     """Delimited text. With a schema, columns bind by position; without one
     every column is text unless ``infer`` asks for a typing pass. A field
-    equal to ``null_value`` is null."""
+    equal to ``null_value`` is null. Texts with line breaks need
+    ``multi_line``, which reads each file in one task."""
     r = (
         spark.read.option("header", str(header).lower())
         .option("sep", sep)
         .option("mode", READ_MODES[mode.lower()])
         .option("nullValue", null_value)
+        .option("multiLine", str(multi_line).lower())
     )
     if schema is not None:
         r = r.schema(schema)
@@ -97,6 +100,21 @@ def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", cod
     w.csv(path)
 
 
+def protect_marker(df: DataFrame) -> DataFrame:
+    """Give texts that read like ``NULL_MARKER`` a leading ``=``, one more if
+    they have some, so that they are not taken for null."""
+    return _map_texts(df, lambda c: F.when(c.rlike(r"^=*\\N$"), F.concat(F.lit("="), c)).otherwise(c))
+
+
+def restore_marker(df: DataFrame) -> DataFrame:
+    """Undo :func:`protect_marker` after reading."""
+    return _map_texts(df, lambda c: F.when(c.rlike(r"^=+\\N$"), F.substring(c, 2, F.length(c))).otherwise(c))
+
+
+def _map_texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if f.dataType == StringType() else F.col(f.name) for f in df.schema])
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Parquet with its own schema."""
     return spark.read.parquet(path)
@@ -171,14 +189,20 @@ def write_rebalanced(df: DataFrame, path: str, n: int, merge: bool = False, fmt:
 
 
 def write_partitioned_files(df: DataFrame, path: str, by: str, files_per_value: int, fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by column ``by`` with about
-    ``files_per_value`` files per value, replacing only the values present.
-
-    Rows of one value are spread by a hash of the whole row, so a value that
-    holds a large share of the rows still goes to several tasks."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
-    spread = df.repartition(F.col(by), salt)
-    spread.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).save(path)
+    """Write ``df`` partitioned by column ``by`` with ``files_per_value`` files
+    per value (fewer only if a value has too few rows), replacing only the
+    values present.
+
+    Every value and file has a task of its own; rows are dealt to the files of
+    their value by a hash of the whole row. The distinct values, one folder
+    each, are listed by the driver."""
+    values = [r[0] for r in df.select(by).distinct().collect()]
+    numbered = df.sparkSession.createDataFrame(list(enumerate(values)), StructType([StructField("__value_no", LongType()), StructField("__value", df.schema[by].dataType)]))
+    file_no = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.lit(files_per_value))
+    spread = df.join(F.broadcast(numbered), df[by].eqNullSafe(numbered["__value"]))
+    spread = spread.repartitionById(max(1, len(values) * files_per_value), (F.col("__value_no") * files_per_value + file_no).cast("int"))
+    out = spread.drop("__value_no", "__value")
+    out.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).save(path)
 
 
 def write_single_file(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True) -> None:

@@ -211,7 +211,7 @@ def test_header_feed_fields_edge_cases(spark):
     got = {r.order_number: tuple(r)[1:] for r in header_feed_fields(spark.createDataFrame(rows, cols)).collect()}
     assert got == {
         "1": ("00007", "ALPHA", "3", 3, "guest", "20260501", 0),
-        "2": ("12345", "BETA", "45", 1, "member", "20260501", 4),
+        "2": ("1234567", "BETA", "45", 1, "member", "20260501", 4),
         "3": (None, "OTHER", None, -1, "member", "20260501", 5),
         "4": ("00042", "OTHER", "", 0, "guest", "20260501", 6),
     }
