@@ -77,6 +77,13 @@ class Triples:
         return np.bincount(self.owner, table[self.codes] * self.weights, self.size)
 
 
+def _table(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weights by triple code; triples that are not named weigh nothing."""
+    table = np.zeros(_CODES**3)
+    table[codes] = weights
+    return table
+
+
 def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
     """Linear machine with squared hinge loss, by Newton steps; the last
     column of ``x`` is the constant."""
@@ -84,9 +91,14 @@ def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-3
     ridge = penalty * np.eye(len(v))
     ridge[-1, -1] = 1e-9
     for _ in range(30):
-        active = y * (x @ v) < 1
-        xa, wa = x[active], weight[active, None]
-        new = np.linalg.solve(xa.T @ (xa * wa) + ridge, xa.T @ (y[active, None] * wa)).ravel()
+        left, right = ridge.copy(), np.zeros(len(v))
+        for start in range(0, len(x), 20_000):
+            part = slice(start, start + 20_000)
+            active = y[part] * (x[part] @ v) < 1
+            weighted = x[part][active] * weight[part][active, None]
+            left += weighted.T @ x[part][active]
+            right += weighted.T @ y[part][active]
+        new = np.linalg.solve(left, right)
         if np.allclose(new, v, atol=1e-6):
             break
         v = new
@@ -118,26 +130,35 @@ class ToxicityModel:
         chosen += [w for w, _ in good.most_common() if w not in witness and len(w) > 4][: landmarks - len(chosen)]
         words = sorted(bad.keys() | good.keys())
         place = {w: i for i, w in enumerate(words)}
-        triples, marks = Triples(words), Triples(chosen)
-        basis = np.zeros((len(chosen), _CODES**3), dtype=np.float32)
-        np.add.at(basis, (marks.owner, marks.codes), marks.weights)
-        values, vectors = np.linalg.eigh((basis @ basis.T).astype(float))
+        marks = Triples(chosen)
+        used, columns = np.unique(marks.codes, return_inverse=True)
+        basis = np.zeros((len(chosen), len(used)))
+        np.add.at(basis, (marks.owner, columns), marks.weights)
+        values, vectors = np.linalg.eigh(basis @ basis.T)
         root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-        x = np.column_stack([triples.sums(row) for row in basis]) @ root
-        x = np.column_stack((x, np.ones(len(x))))
+
+        def features(words: list[str]) -> np.ndarray:
+            """Landmark features and a constant, a few words at a time."""
+            out = np.ones((len(words), root.shape[1] + 1), dtype=np.float32)
+            for start in range(0, len(words), 10_000):
+                part = Triples(words[start : start + 10_000])
+                out[start : start + part.size, :-1] = np.column_stack([part.sums(_table(used, row)) for row in basis]) @ root
+            return out
+
+        x = features(words)
         harmless = np.array([place[w] for w in good], dtype=int)
         members = [np.array([place[w] for w in sorted(b)]) for b in suspects]
         for _ in range(4):
             seen = np.array(list(witness.values()), dtype=float)
             stretched = [w[:i] + "x" + w[i:] for w, _ in witness.most_common(landmarks) for i in range(1, len(w))]
-            more = np.column_stack([Triples(stretched).sums(row) for row in basis]) @ root
-            guilty = np.vstack((x[[place[w] for w in witness]], np.column_stack((more, np.ones(len(more))))))
+            more = features(stretched)
+            guilty = np.vstack((x[[place[w] for w in witness]], more))
             y = np.concatenate((np.ones(len(guilty)), -np.ones(len(harmless))))
             weight = (seen / seen.sum(), np.full(len(more), 0.1 / max(len(more), 1)), np.full(len(harmless), 16 / max(len(harmless), 1)))
             v = _svm(np.vstack((guilty, x[harmless])), y, np.concatenate(weight))
             margin = x @ v
             witness = Counter(words[m[np.argmax(margin[m])]] for m in members)
-        self.table, self.bias = (basis.T @ (root @ v[:-1])), float(v[-1])
+        self.table, self.bias = _table(used, basis.T @ (root @ v[:-1])), float(v[-1])
 
     def _calibrate(self, worst: np.ndarray, labels: np.ndarray) -> None:
         """Logistic curve from the worst word's margin to a probability."""
