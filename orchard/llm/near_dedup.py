@@ -223,7 +223,8 @@ def near_groups(
 
     sizes = likely.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     members = _in_blocks(likely.join(sizes, "component"), "members").select("component", "part", "node")
-    texts = members.join(source, members["node"] == source["doc_id"]).select("component", "part", "node", F.coalesce("text", F.lit("")).alias("text"))
+    # The list of members grows with the corpus: never a side to broadcast.
+    texts = members.hint("merge").join(source, members["node"] == source["doc_id"]).select("component", "part", "node", F.coalesce("text", F.lit("")).alias("text"))
     ordered = texts.repartition("component", "part").sortWithinPartitions("component", "part")
     links = ordered.mapInArrow(_confirm(shingle_words, round(100 * similarity)), "a long, b long")
     found = connected_components(links)
