@@ -42,10 +42,16 @@ def _named_blocks(docs: DataFrame, id_col: str, text_col: str, block_chars: int)
     so that no sort receives a large group of equal blocks."""
     blocks = _blocks(docs, id_col, text_col, block_chars)
     frequent = (
-        blocks.groupBy(F.xxhash64("block").alias("code")).count().filter("count > 1")
-        .orderBy(F.desc("count"), "code").limit(FREQUENT_BLOCKS).select("code")
+        blocks.groupBy(F.xxhash64("block").alias("code")).agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("example")).filter("n > 1")
+        .orderBy(F.desc("n"), "code").limit(FREQUENT_BLOCKS)
     )
-    contents = blocks.select("block", F.xxhash64("block").alias("code")).join(F.broadcast(frequent), "code", "left_semi").select("block").distinct()
+    # Their contents are read from one document each.
+    path = work_dir(docs.sparkSession, "frequent-blocks")
+    frequent.write.parquet(path)
+    frequent = docs.sparkSession.read.parquet(path)
+    examples = docs.join(F.broadcast(frequent.select(F.col("example").alias(id_col)).distinct()), id_col, "left_semi")
+    coded = _blocks(examples, id_col, text_col, block_chars).select("block", F.xxhash64("block").alias("code"))
+    contents = coded.join(F.broadcast(frequent.select("code")), "code", "left_semi").select("block").distinct()
     known = contents.select("block", (-1 - F.monotonically_increasing_id()).alias("known"))
     marked = blocks.withColumn("block_id", F.monotonically_increasing_id()).join(F.broadcast(known), "block", "left")
     first = F.min("block_id").over(Window.partitionBy("block"))
