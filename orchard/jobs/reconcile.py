@@ -105,8 +105,9 @@ def match_by_order_number(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retailer_only_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Channel lines and returns with no log entry, for both channels."""
-    r = _attached(spark, root)
+    """Channel lines and returns with no log entry, for both channels. The
+    joined lines are staged, as every channel reads them several times."""
+    r = staged_in(spark, work_dir(spark, "reconcile-stage"))(_attached(spark, root), "lines")
     pay, log = read_table(spark, root, "payments"), read_table(spark, root, "order_log")
     parts = []
     for ch in plan.CHANNELS:
@@ -119,8 +120,9 @@ def retailer_only_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile(spark: SparkSession, root: str) -> DataFrame:
     """The whole reconciliation over all input, not written."""
+    stage = staged_in(spark, work_dir(spark, "reconcile-stage"))
     return plan.reconcile_orders(
-        retail_tables(spark, root), read_table(spark, root, "payments"), read_table(spark, root, "order_log")
+        retail_tables(spark, root), read_table(spark, root, "payments"), read_table(spark, root, "order_log"), stage=stage
     )
 
 

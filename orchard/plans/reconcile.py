@@ -20,8 +20,8 @@ landing whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,37 +115,37 @@ def original_flag(channel: str) -> str:
     return f"original_in_{channel}"
 
 
-def attached_sales(r: CleanRetail) -> DataFrame:
+def attached_sales(r: CleanRetail, more: Sequence[str] = ()) -> DataFrame:
     """Every distinct line with its own header (nulls when the header is
     missing), one row per distinct approval code of its order (a null code
     when it has none), its upc, the flag ``N`` and, per channel, whether its
     own order belongs to the channel. Both channels' sales and match
-    candidates are filters of this one table."""
+    candidates are filters of this one table. Columns of the lines named in
+    ``more`` are kept as well."""
     h = r.headers
     own = h.select(
         *[c for c in h.columns if c != "subtype"], *[channel_test(F.col("subtype"), ch).alias(own_flag(ch)) for ch in CHANNELS]
     )
     out = r.lines.join(own, "order_number", "left").join(r.codes, "order_number", "left").join(r.products, "sku", "left")
     flags = [F.coalesce(F.col(own_flag(ch)), F.lit(False)).alias(own_flag(ch)) for ch in CHANNELS]
-    return out.withColumn("reconcile_flag", F.lit("N")).select(*SALES_COLS, *flags)
+    return out.withColumn("reconcile_flag", F.lit("N")).select(*SALES_COLS, *flags, *more)
 
 
 def attached_lines(r: CleanRetail) -> DataFrame:
     """:func:`attached_sales` plus, per channel, whether the line's original
     order belongs to the channel, so returns are a filter of the same
-    table. Only return lines carry an original order; the lookup is a left
-    join that spreads the many lines without one over the shuffle instead
-    of sending them all to one partition."""
+    table. Only return lines carry an original order, so only they are
+    shuffled for the lookup, before anything else is joined to them."""
     orig = r.headers.select(
         F.col("order_number").alias("__original"),
         *[channel_test(F.col("subtype"), ch).alias(original_flag(ch)) for ch in CHANNELS],
     )
-    lines = attached_sales(r).withColumn(
-        "__ref", F.when(F.col("transaction_type") == "R", F.col("original_order_number"))
-    )
-    j = left_join_spread_nulls(lines, orig, [("__ref", "__original")])
-    flags = [F.coalesce(F.col(original_flag(ch)), F.lit(False)).alias(original_flag(ch)) for ch in CHANNELS]
-    return j.select(*SALES_COLS, *[own_flag(ch) for ch in CHANNELS], *flags)
+    flags = [original_flag(ch) for ch in CHANNELS]
+    refers = (F.col("transaction_type") == "R") & F.col("original_order_number").isNotNull()
+    returns = r.lines.filter(refers).join(orig, F.col("original_order_number") == F.col("__original"), "left").drop("__original")
+    others = r.lines.filter(~refers).withColumns({f: F.lit(False) for f in flags})
+    marked = returns.withColumns({f: F.coalesce(f, F.lit(False)) for f in flags}).unionByName(others)
+    return attached_sales(replace(r, lines=marked), flags).select(*SALES_COLS, *[own_flag(ch) for ch in CHANNELS], *flags)
 
 
 def sales_of(attached: DataFrame, channel: str) -> DataFrame:
