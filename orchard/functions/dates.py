@@ -7,6 +7,7 @@ results do not depend on ``spark.sql.session.timeZone``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -60,11 +61,18 @@ def hours_between(later: ColumnOrName, earlier: ColumnOrName) -> Column:
     return (epoch_seconds(later) - epoch_seconds(earlier)) / F.lit(3600.0)
 
 
-def to_date_lenient(s: ColumnOrName, fmt: str | None = None) -> Column:
-    """Text or timestamp to a date; unparsable text gives null."""
-    if fmt is None:
-        return _col(s).try_cast("date")
-    return F.try_to_date(_col(s), F.lit(fmt))
+# The form of the texts that a date pattern can read, letter by letter.
+_DATE_FORMS = {"yyyy": "[0-9]{4}", "yy": "[0-9]{2}", "MMM": "[A-Za-z]{3}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
+
+
+def parse_dates(text: ColumnOrName, patterns: Sequence[str]) -> Column:
+    """Text in any of several date patterns to a date, null if none fits or
+    the day does not exist. Patterns are made of yyyy, yy (2000 to 2099), MMM
+    (English), MM and dd with separators; each reads only texts of its form,
+    so their order does not matter unless two have the same form."""
+    value = _col(text)
+    form = lambda p: re.sub("yyyy|yy|MMM|MM|dd", lambda m: _DATE_FORMS[m[0]], p)
+    return F.coalesce(*[F.when(value.rlike(rf"^{form(p)}\z"), F.try_to_date(value, p)) for p in patterns])
 
 
 def within_last_days(c: ColumnOrName, n: int, as_of: date | str) -> Column:
