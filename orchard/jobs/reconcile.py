@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators.joins import join_kind_counts
 from orchard.operators.incremental import mark_of, next_marks, rows_after_mark
 from orchard.plans import reconcile as plan
-from orchard.sources.files import read_or_empty
+from orchard.sources.files import paths_overlap, read_or_empty, write_parquet
 from orchard.sources.tables import read_table, table_path
 from orchard.sources.workspace import work_dir
 
@@ -126,19 +126,6 @@ def reconcile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _full_path(spark: SparkSession, path: str) -> str:
-    """``path`` with its file system, without doubled slashes and dots."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    system = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    uri = system.makeQualified(hadoop).toUri().normalize()
-    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
-
-
-def _overlaps(spark: SparkSession, a: str, b: str) -> bool:
-    x, y = (_full_path(spark, p).rstrip("/") + "/" for p in (a, b))
-    return x.startswith(y) or y.startswith(x)
-
-
 def reconcile_orders_job(spark: SparkSession, inputs: dict[str, str], history_path: str | None, output_path: str) -> DataFrame:
     """Run the reconciliation job and return the table it wrote.
 
@@ -151,7 +138,7 @@ def reconcile_orders_job(spark: SparkSession, inputs: dict[str, str], history_pa
     if missing:
         raise ValueError(f"missing inputs: {missing}")
     for name, path in list(inputs.items()) + ([("history", history_path)] if history_path else []):
-        if _overlaps(spark, path, output_path):
+        if paths_overlap(spark, path, output_path):
             raise ValueError(f"output {output_path} overlaps input {name} at {path}")
     rd = {n: spark.read.parquet(p) for n, p in inputs.items()}
     history = read_or_empty(spark, history_path, plan.OUTPUT_SCHEMA) if history_path else None
@@ -189,6 +176,64 @@ def current_marks(spark: SparkSession, marks_path: str) -> DataFrame:
     return saved.groupBy("table_name", "column_name").agg(F.max("value").alias("value"))
 
 
+def save_marks(marks: DataFrame, marks_path: str) -> None:
+    """Append a load's marks as one file, so they appear all at once."""
+    marks.coalesce(1).write.mode("append").parquet(marks_path)
+
+
+PARTITION_SCHEMA = "channel string, sale_day date"
+
+
+def read_reconciled(spark: SparkSession, table_root: str) -> DataFrame:
+    """The reconciliation table kept by the incremental job, with sale_day."""
+    rows = read_or_empty(spark, f"{table_root}/rows", f"{plan.OUTPUT_SCHEMA}, sale_day date")
+    return rows.select(*plan.OUTPUT_COLS, "sale_day")
+
+
+def _in_partitions(partitions: list[tuple[str, dt.date | None]]) -> Column:
+    """Whether a row lies in one of the partitions, as literals, so that a
+    scan lists and reads no other folder."""
+    found = F.lit(False)
+    for channel in sorted({c for c, _ in partitions}):
+        days = [d for c, d in partitions if c == channel]
+        held = F.col("sale_day").isin([d for d in days if d]) if any(days) else F.lit(False)
+        if None in days:
+            held = F.col("sale_day").isNull() | held
+        found = found | ((F.col("channel") == channel) & held)
+    return found
+
+
+def _prepare_load(spark: SparkSession, retail: plan.RetailTables, payments: DataFrame, order_log: DataFrame, current: DataFrame | None,
+                  marks: DataFrame, load: str, days: int) -> None:
+    """Write under ``load`` the new contents of all partitions that this load
+    changes, the next marks, and last the list of the partitions."""
+    pay_mark, log_mark = mark_of(marks, "payments"), mark_of(marks, "order_log")
+    history = None if current is None else current.select(*plan.OUTPUT_COLS)
+    stage = staged_in(spark, work_dir(spark, "reconcile-stage"))
+    latest = stage(plan.reconcile_orders(
+        retail, plan.batch_with_retries(payments, history, "alpha", pay_mark), plan.batch_with_retries(order_log, history, "beta", log_mark),
+        history=history, days=days, stage=stage,
+    ), "latest")
+    changed = stage(plan.changed_partitions(history, latest), "partitions")
+    inside = _in_partitions([tuple(r) for r in changed.collect()])
+    before = None if current is None else current.filter(inside).select(*plan.OUTPUT_COLS)
+    plan.with_sale_day(plan.merge_outputs(before, latest)).filter(inside).write.mode("overwrite").parquet(f"{load}/rows")
+    batches = {"payments": (rows_after_mark(payments, "loaded_ts", pay_mark), "loaded_ts"), "order_log": (rows_after_mark(order_log, "loaded_ts", log_mark), "loaded_ts")}
+    next_marks(batches, marks).write.mode("overwrite").parquet(f"{load}/marks")
+    changed.coalesce(1).write.mode("overwrite").parquet(f"{load}/partitions")
+
+
+def _apply_load(spark: SparkSession, load: str, table: str) -> None:
+    """Replace the changed partitions of ``table`` by their prepared contents.
+    Repeating it gives the same table."""
+    rows = spark.read.parquet(f"{load}/rows")
+    write_parquet(rows.hint("rebalance", *plan.PARTITION_COLS), table, plan.PARTITION_COLS, replace_partitions=True)
+    filled = {tuple(r) for r in rows.select(*plan.PARTITION_COLS).distinct().collect()}
+    nothing = rows.drop(*plan.PARTITION_COLS).limit(0)
+    for channel, day in {tuple(r) for r in spark.read.parquet(f"{load}/partitions").collect()} - filled:
+        write_parquet(nothing, f"{table}/channel={channel}/sale_day={day or '__HIVE_DEFAULT_PARTITION__'}")
+
+
 def reconcile_incremental_job(
     spark: SparkSession,
     retail: plan.RetailTables,
@@ -198,39 +243,32 @@ def reconcile_incremental_job(
     marks_path: str,
     days: int = 1,
 ) -> DataFrame:
-    """One incremental load of the reconciliation table.
+    """One incremental load of the reconciliation table, which is partitioned
+    by channel and sale day under ``table_root``.
 
     Reads the stored marks (none: process every log row), selects log rows
     loaded after the marks plus the rows of log orders still pending in the
-    current table, reconciles them against the full retailer tables and
-    merges the result into the table by row kind. The merged table is
-    written as a new snapshot ``run=<k>`` under ``table_root``; only then are
-    the new marks saved, tagged with ``k``. A run that stops before saving
-    its marks is repeated with the same ``k`` and rewrites the same
-    snapshot, so restarts neither lose nor double rows. Returns the
-    committed snapshot."""
-    done = committed_run(spark, marks_path)
-    current = spark.read.parquet(f"{table_root}/run={done}") if done else None
-    marks = current_marks(spark, marks_path)
-    pay_mark = mark_of(marks, "payments")
-    log_mark = mark_of(marks, "order_log")
-    pay_batch = plan.batch_with_retries(payments, current, "alpha", pay_mark)
-    log_batch = plan.batch_with_retries(order_log, current, "beta", log_mark)
-    stage = staged_in(spark, work_dir(spark, "reconcile-stage"))
-    latest = plan.reconcile_orders(retail, pay_batch, log_batch, history=current, days=days, stage=stage)
-    merged = plan.merge_outputs(current, latest)
-    run = done + 1
-    target = f"{table_root}/run={run}"
-    merged.write.mode("overwrite").parquet(target)
-    new = next_marks(
-        {
-            "payments": (rows_after_mark(payments, "loaded_ts", pay_mark), "loaded_ts"),
-            "order_log": (rows_after_mark(order_log, "loaded_ts", log_mark), "loaded_ts"),
-        },
-        marks,
-    )
-    new.withColumn("run", F.lit(run)).write.mode("append").parquet(marks_path)
-    return spark.read.parquet(target)
+    table, reconciles them and merges the result. Only partitions in which a
+    row is added, removed or changed are written; the files of all others
+    stay. Returns the table with sale_day and rewritten, which is true in the
+    partitions that this load replaced.
+
+    The new contents are prepared in a folder of the load before the table is
+    touched, and the marks are saved last. A load that stopped while preparing
+    starts again; one that stopped later is finished from what it prepared,
+    and log rows that arrived since belong to the next load. The driver lists
+    the changed partitions, at most one per channel and day."""
+    number = committed_run(spark, marks_path) + 1
+    load, table = f"{table_root}/loads/{number}", f"{table_root}/rows"
+    if read_or_empty(spark, f"{load}/partitions", PARTITION_SCHEMA).isEmpty():
+        current = read_reconciled(spark, table_root) if number > 1 else None
+        _prepare_load(spark, retail, payments, order_log, current, current_marks(spark, marks_path), load, days)
+    _apply_load(spark, load, table)
+    save_marks(spark.read.parquet(f"{load}/marks").withColumn("run", F.lit(number)), marks_path)
+    changed = spark.read.parquet(f"{load}/partitions").select(F.col("channel").alias("_channel"), F.col("sale_day").alias("_day"), F.lit(True).alias("_changed"))
+    same = (F.col("channel") == F.col("_channel")) & F.col("sale_day").eqNullSafe(F.col("_day"))
+    flagged = read_reconciled(spark, table_root).join(F.broadcast(changed), same, "left")
+    return flagged.select(*plan.OUTPUT_COLS, "sale_day", F.coalesce("_changed", F.lit(False)).alias("rewritten"))
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:

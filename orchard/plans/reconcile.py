@@ -68,6 +68,8 @@ OUTPUT_SCHEMA = (
     "loyalty_id bigint, units double, tax double, discount double, line_total double, transaction_ts string, "
     "created_ts string, updated_ts string"
 )
+# Layout of the reconciliation table.
+PARTITION_COLS = ["channel", "sale_day"]
 TS_TEXT_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
@@ -480,6 +482,18 @@ def batch_with_retries(log: DataFrame, output: DataFrame | None, channel: str, m
     return new.unionByName(retry).distinct()
 
 
+def _replaced(previous: DataFrame, latest: DataFrame, how: str) -> DataFrame:
+    """Earlier rows that a run's rows replace (``left_semi``) or leave
+    (``left_anti``): those of log orders reported again, and retailer-only
+    rows of order numbers that are now tied to a log order."""
+    logged = latest.filter(F.col("log_order_id").isNotNull())
+    ids = logged.select("channel", "log_order_id").distinct()
+    orders = logged.filter(F.col("order_number").isNotNull()).select("channel", "order_number").distinct()
+    of_log = previous.filter(F.col("log_order_id").isNotNull()).join(ids, ["channel", "log_order_id"], how)
+    of_retail = previous.filter(F.col("log_order_id").isNull()).join(orders, ["channel", "order_number"], how)
+    return of_log.unionByName(of_retail)
+
+
 def merge_outputs(previous: DataFrame | None, latest: DataFrame) -> DataFrame:
     """Merge a run's rows into earlier output.
 
@@ -488,10 +502,20 @@ def merge_outputs(previous: DataFrame | None, latest: DataFrame) -> DataFrame:
     number they now tie to a log order. Everything else is kept."""
     if previous is None:
         return latest
-    logged = latest.filter(F.col("log_order_id").isNotNull())
-    ids = logged.select("channel", "log_order_id").distinct()
-    orders = logged.filter(F.col("order_number").isNotNull()).select("channel", "order_number").distinct()
-    keep_logged = previous.filter(F.col("log_order_id").isNotNull()).join(ids, ["channel", "log_order_id"], "left_anti")
-    keep_retail = previous.filter(F.col("log_order_id").isNull()).join(orders, ["channel", "order_number"], "left_anti")
-    merged = keep_logged.unionByName(keep_retail).unionByName(latest)
-    return one_row_per_key(merged)
+    return one_row_per_key(_replaced(previous, latest, "left_anti").unionByName(latest))
+
+
+def with_sale_day(output: DataFrame) -> DataFrame:
+    """Add the date of the transaction, null without one."""
+    return output.withColumn("sale_day", F.substring("transaction_ts", 1, 10).cast("date"))
+
+
+def changed_partitions(previous: DataFrame | None, latest: DataFrame) -> DataFrame:
+    """Channels and sale days in which a merge adds, removes or changes a row.
+    Rows replaced by equal ones cancel out."""
+    if previous is None:
+        return with_sale_day(latest).select(*PARTITION_COLS).distinct()
+    signed = lambda df, sign: df.select(*OUTPUT_COLS, F.lit(sign).alias("sign"))
+    both = signed(_replaced(previous, latest, "left_semi"), -1).unionByName(signed(latest, 1))
+    net = both.groupBy(*OUTPUT_COLS).agg(F.sum("sign").alias("net")).filter("net <> 0")
+    return with_sale_day(net).select(*PARTITION_COLS).distinct()

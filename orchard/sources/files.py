@@ -163,6 +163,20 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, fmt:
         raise
 
 
+def _full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, without doubled slashes and dots."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = system.makeQualified(hadoop).toUri().normalize()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
+def paths_overlap(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether one path is the other or lies inside it."""
+    x, y = (_full_path(spark, p).rstrip("/") + "/" for p in (a, b))
+    return x.startswith(y) or y.startswith(x)
+
+
 def read_text_records(spark: SparkSession, path: str, sep: str, schema: StructType, header_line: str | None = None) -> DataFrame:
     """Typed records from plain delimited lines.
 
