@@ -42,6 +42,17 @@ def create_external_csv(spark: SparkSession, name: str, schema: StructType, path
     )
 
 
+def register_files(spark: SparkSession, name: str, path: str, fmt: str) -> None:
+    """(Re)register the files at ``path`` as external table ``name``. An
+    external table of that name is replaced and keeps its files; a managed one
+    is refused, since replacing it would delete its rows."""
+    if spark.catalog.tableExists(name):
+        if table_kind(spark, name) != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table")
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+
+
 def insert_select(spark: SparkSession, target: str, query: str) -> None:
     """Append the rows of a query to a table."""
     spark.sql(f"INSERT INTO {target} {query}")
