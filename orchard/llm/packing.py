@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,10 @@ from orchard.llm.word_bpe import byte_letters
 
 WINDOW = 2048
 END_OF_TEXT = 1
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+# White space that the pattern, which steps back from the next word, cannot take.
+LONG_BLANK = 100_000
+_LONG_BLANK = regex.compile(rf"(?<!\p{{White_Space}})\p{{White_Space}}{{{LONG_BLANK},}}+")
 
 Piece = tuple[int, int, np.ndarray, int]  # row of the document, start, ids, tokens of the document
 
@@ -42,6 +46,16 @@ def byte_bpe(path: str):
     return tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(coder, text: str) -> np.ndarray:
+    """Ids of a text of any content. A long run of white space is encoded on
+    its own, but for the last character, which belongs to the next word."""
+    cuts = [0]
+    if len(text) > LONG_BLANK:
+        for m in _LONG_BLANK.finditer(text):
+            cuts += [m.start(), m.end() - (m.end() < len(text))]
+    return np.concatenate([coder.encode_to_numpy(text[a:b], allowed_special="all") for a, b in zip(cuts, [*cuts[1:], len(text)])])
+
+
 class Packer:
     """Open windows by fill level."""
 
@@ -120,7 +134,7 @@ def _packed(path: str, window: int, end_id: int, schema: pa.Schema):
 
         for batch in bounded(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(coder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(coder, text or ""), end_id).astype("<u4")
                 whole = len(ids) // window * window
                 for start in range(0, whole, window):
                     add([(doc_id, start, ids[start : start + window], len(ids))])

@@ -20,9 +20,12 @@ from orchard.llm.text_batches import bounded
 
 KINDS = ("email", "ip", "card", "phone")
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-_CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+# Every pattern takes a long run of letters, digits or blanks in one step: none
+# starts again inside a run that it has already passed.
+_MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
+_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]+")
 _DIGIT = re.compile(r"[0-9]")
@@ -39,11 +42,11 @@ LOOKALIKES |= {"․": ".", "。": ".", "‐": "-", "‑": "-", "–": "-", "​"
 SPELLED_DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 
 _DIGIT_WORD = "|".join(SPELLED_DIGITS)
-_OPEN, _CLOSE = r"[ \t]*[(\[{<][ \t]*", r"[ \t]*[)\]}>][ \t]*"
-_DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}|(?<=\w)[ \t]+dot[ \t]+(?=\w)"
+_OPEN, _CLOSE = r"(?<![ \t])[ \t]*+[(\[{<][ \t]*+", r"[ \t]*+[)\]}>][ \t]*+"
+_DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}|(?<=\w)[ \t]++dot[ \t]++(?=\w)"
 _DISGUISE = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|(?<=\w)[ \t]+at[ \t]+(?=[\w-]+(?:{_DOT})\w))|(?P<dot>{_DOT})"
-    rf"|\b(?P<digit>{_DIGIT_WORD})\b|\b(?P<plus>plus)[ \t]+(?=[0-9]|(?:{_DIGIT_WORD})\b)|(?P<alike>[{re.escape(''.join(LOOKALIKES))}])",
+    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|(?<=\w)[ \t]++at[ \t]++(?=[\w-]++(?:{_DOT})\w))|(?P<dot>{_DOT})"
+    rf"|\b(?P<digit>{_DIGIT_WORD})\b|\b(?P<plus>plus)[ \t]++(?=[0-9]|(?:{_DIGIT_WORD})\b)|(?P<alike>[{re.escape(''.join(LOOKALIKES))}])",
     re.IGNORECASE,
 )
 _HINT = re.compile(rf"[(\[{{<][ \t]*(?:at|dot|@|\.)[ \t]*[)\]}}>]|[ \t]dot[ \t]|\b(?:{_DIGIT_WORD})[ \t-]+(?:{_DIGIT_WORD}|[0-9])\b", re.IGNORECASE)
@@ -55,11 +58,22 @@ def _luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int, int]]:
+    """Spans of e-mail addresses, found from their @ signs."""
+    end = 0
+    while (at := text.find("@", end)) >= 0:
+        start = at
+        while start > end and text[start - 1] in _MAILBOX:
+            start -= 1
+        domain = _DOMAIN.match(text, at) if start < at else None
+        if domain:
+            yield start, 0, domain.end()
+        end = domain.end() if domain else at + 1
+
+
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, number of the kind, end) of every identifier written plainly."""
-    found = []
-    if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text)]
+    found = list(_emails(text))
     if not _DIGIT.search(text):
         return found
     for m in _IP.finditer(text):

@@ -156,6 +156,31 @@ def test_packing_covers_every_token_once(docs):
         assert size <= 2048 and size & (size - 1) == 0
 
 
+def test_long_blanks_encode_like_the_library():
+    library, coder = Tokenizer.from_file(_file("byte_bpe_50k.json")), packing.byte_bpe(_file("byte_bpe_50k.json"))
+    for blank in (" ", "\n", " \t\n"):
+        run = blank * packing.LONG_BLANK
+        for text in (run, f"a{run}b", f"a {run}1\n{run}\u00a0!{run}", f"a b  c \n d{blank}"):
+            assert packing.token_ids(coder, text).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(packing.token_ids(coder, "a" + " " * 3_000_000 + "b"))
+
+
+@pytest.mark.parametrize("text", [
+    # Made-up runs that a pattern could start over in again and again.
+    "a" * 1_000_000 + " jo@site.org", "1" * 1_000_000 + " jo@site.org", "one two (at) x" + " " * 1_000_000 + "jo@site.org", "1.2." * 250_000 + " jo@site.org",
+])
+def test_long_runs_take_one_pass(text):
+    plain = personal_data.plain_spans(text)
+    assert [text[a:b] for a, kind, b in plain + personal_data.disguised_spans(text, plain) if kind == 0] == ["jo@site.org"]
+
+
+def test_patterns_equal_the_plain_ones_on_random_signs():
+    rng = random.Random(8)
+    for _ in range(20_000):
+        text = "".join(rng.choice("aZ09.1@@-+_ (%") for _ in range(rng.randint(1, 40)))
+        assert personal_data.plain_spans(text) == brute.personal_spans(text)
+
+
 def test_languages_and_rejection(spark):
     kinds = {"aa": "lorem ipsum dolor", "bb": "żółć gęś jaźń", "cc": "kva tri fir"}
     rows = [(10 * k + i, " ".join(random.Random(i).choices(words.split(), k=30)), lang) for k, (lang, words) in enumerate(kinds.items()) for i in range(10)]
