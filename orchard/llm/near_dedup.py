@@ -9,9 +9,9 @@ threshold are retained, as few as connect what belongs together. The groups
 found this way are then confirmed on the full shingle sets.
 
 Documents with equal sets are one node throughout. Lists and groups are cut
-into blocks, and each pair of blocks is a task of its own, so none has to fit
-into one task. Similar documents connect at their first comparison, so groups
-of copies cost little more than their number of documents.
+into blocks, so none has to fit into one task. Similar documents connect at
+their first comparison and across blocks, so groups of copies cost little more
+than their number of documents; only what stays apart is compared with all.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ SIMILARITY = 0.8
 COORDINATES = 32
 SKETCH = 128
 BLOCK = 1024
+IN_EVERY_BLOCK = 8
 
 _FACTORS = np.random.default_rng(11).integers(2**62, 2**63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = np.random.default_rng(12).integers(2**62, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -103,12 +104,12 @@ def _spanning(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> Iterato
             left = left[~found]
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Rows of one key after another, from batches sorted by it."""
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows of one key and part after another, from batches sorted by them."""
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
-        codes = np.column_stack([batch.column(k).to_numpy(zero_copy_only=False) for k in keys])
+        codes = np.column_stack([batch.column(k).to_numpy(zero_copy_only=False) for k in ("key", "part")])
         cuts = [0, *(np.flatnonzero((codes[1:] != codes[:-1]).any(axis=1)) + 1).tolist(), len(codes)]
         for start, stop in zip(cuts, cuts[1:]):
             if start == stop:
@@ -131,7 +132,7 @@ def _count_collisions(similarity: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs: list[tuple[int, int]] = []
-        for group in _groups(batches, ["token", "part"]):
+        for group in _groups(batches):
             if group.num_rows > 1:
                 nodes, sizes = group.column("node").to_numpy(), group.column("n_shingles").to_numpy()
                 sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
@@ -152,7 +153,7 @@ def _count_collisions(similarity: float):
 def _confirm(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs: list[tuple[int, int]] = []
-        for group in _groups(batches, ["component", "part"]):
+        for group in _groups(batches):
             nodes = group.column("node").to_numpy()
             sets = [s for chunk in group.column("text").chunks for s in shingle_sets(chunk, size)]
             sizes = np.array([len(s) for s in sets])
@@ -177,14 +178,46 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _in_blocks(rows: DataFrame, size: str) -> DataFrame:
-    """Rows of a list of ``size`` rows, repeated for every pair of blocks that
-    they are needed in, with the pair's number as ``part``."""
-    blocks = F.ceil(F.col(size) / BLOCK).cast("long")
-    own = F.pmod(F.xxhash64("node"), blocks)
-    other = F.explode(F.when(blocks <= 2, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    part = F.when(blocks <= 2, F.lit(0)).otherwise(F.least(own, F.col("other")) * blocks + F.greatest(own, F.col("other")))
-    return rows.withColumn("other", other).withColumn("part", part.cast("long")).drop("other")
+def _connected(rows: DataFrame, contents: DataFrame, compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """Components (node, component) over all links that ``compare`` finds between
+    ``rows`` (key, node, size) of one key of about ``size`` rows, given the
+    ``contents`` of the nodes.
+
+    A long key is cut into blocks, and a row is first compared within its own.
+    A few rows belong to every block, so that similar rows connect across
+    blocks. Only rows that are still outside the key's largest component are
+    then compared with all rows of the key.
+    """
+    spark, path = rows.sparkSession, work_dir(rows.sparkSession, "lists")
+    rows.write.parquet(path)
+    rows = spark.read.parquet(path)
+    blocks = lambda n: F.ceil(n / BLOCK).cast("long")
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+
+    def links(placed: DataFrame) -> DataFrame:
+        # Rows grow with the corpus: never a side to broadcast.
+        full = placed.hint("merge").join(contents, "node").repartition("key", "part").sortWithinPartitions("key", "part")
+        return full.mapInArrow(compare, "a long, b long")
+
+    long, size = rows.filter(F.col("size") > BLOCK), blocks(F.col("size"))
+    some = F.array(*[F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(IN_EVERY_BLOCK)])
+    everywhere = long.groupBy("key", "size").agg(some.alias("nodes")).select("key", "size", F.explode("nodes").alias("node"))
+    own = rows.select("key", "node", F.pmod(F.xxhash64("node", "key"), size).alias("part"))
+    found = connected_components(links(own.unionByName(everywhere.select("key", "node", each(size).alias("part")))))
+
+    placed = long.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    split = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n")).filter("largest.n < n")
+    if split.isEmpty():
+        return found
+    high, wide = blocks(F.col("n") - F.col("largest.n")), blocks(F.col("n"))
+    cells = placed.join(split, "key").select(
+        "key", "node", (F.col("component") != F.col("largest.component")).alias("outside"), high.alias("high"), wide.alias("wide"),
+        F.pmod(F.xxhash64("node"), high).alias("row"), F.pmod(F.xxhash64("node"), wide).alias("column"),
+    )
+    across = cells.filter("outside").withColumn("column", each(F.col("wide"))).unionByName(cells.withColumn("row", each(F.col("high"))))
+    more = links(across.select("key", "node", (F.col("row") * F.col("wide") + F.col("column")).alias("part")))
+    return connected_components(more.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def near_groups(
@@ -216,18 +249,13 @@ def near_groups(
     shared = posted.join(lists, "token").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("length", "token"))).alias("lists"))
     prefix = F.lit(COORDINATES - surely_agreeing(COORDINATES, similarity) + 1 - COORDINATES) + F.size("lists")
     rare = shared.filter(prefix > 0).select("node", F.explode(F.slice("lists", F.lit(1), prefix)).alias("list")).select("node", "list.*")
-    postings = _in_blocks(rare.join(chosen.select("node", "n_shingles", "sketch"), "node"), "length")
-    order = ["token", "part"]
-    met = postings.select(*order, "node", "n_shingles", "sketch").repartition(*order).sortWithinPartitions(*order)
-    likely = connected_components(met.mapInArrow(_count_collisions(similarity), "a long, b long").distinct())
-
-    sizes = likely.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    members = _in_blocks(likely.join(sizes, "component"), "members").select("component", "part", "node")
-    # The list of members grows with the corpus: never a side to broadcast.
-    texts = members.hint("merge").join(source, members["node"] == source["doc_id"]).select("component", "part", "node", F.coalesce("text", F.lit("")).alias("text"))
-    ordered = texts.repartition("component", "part").sortWithinPartitions("component", "part")
-    links = ordered.mapInArrow(_confirm(shingle_words, round(100 * similarity)), "a long, b long")
-    found = connected_components(links)
+    postings = rare.select(F.col("token").alias("key"), "node", F.col("length").alias("size"))
+    likely = _connected(postings, chosen.select("node", "n_shingles", "sketch"), _count_collisions(similarity))
+
+    sizes = likely.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    members = likely.join(sizes, "component").select(F.col("component").alias("key"), "node", "size")
+    texts = source.select(F.col("doc_id").alias("node"), F.coalesce("text", F.lit("")).alias("text"))
+    found = _connected(members, texts, _confirm(shingle_words, round(100 * similarity)))
 
     of_set = nodes.join(found, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     joined = signed.select("doc_id", "n_shingles", "set_key").join(of_set, "set_key", "left")
