@@ -41,15 +41,15 @@ LOOKALIKES |= {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
 LOOKALIKES |= {"․": ".", "。": ".", "‐": "-", "‑": "-", "–": "-", "​": "", "‌": "", "‍": "", "⁠": "", "﻿": "", "­": ""}
 SPELLED_DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 
-_DIGIT_WORD = "|".join(SPELLED_DIGITS)
+# Case is ignored in words only: a look-alike's other case can be another letter.
+_DIGIT_WORD = rf"(?ai:{'|'.join(SPELLED_DIGITS)})"
 _OPEN, _CLOSE = r"(?<![ \t])[ \t]*+[(\[{<][ \t]*+", r"[ \t]*+[)\]}>][ \t]*+"
-_DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}|(?<=\w)[ \t]++dot[ \t]++(?=\w)"
+_DOT = rf"{_OPEN}(?i:dot|\.){_CLOSE}|(?<=\w)[ \t]++(?i:dot)[ \t]++(?=\w)"
 _DISGUISE = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|(?<=\w)[ \t]++at[ \t]++(?=[\w-]++(?:{_DOT})\w))|(?P<dot>{_DOT})"
-    rf"|\b(?P<digit>{_DIGIT_WORD})\b|\b(?P<plus>plus)[ \t]++(?=[0-9]|(?:{_DIGIT_WORD})\b)|(?P<alike>[{re.escape(''.join(LOOKALIKES))}])",
-    re.IGNORECASE,
+    rf"(?P<at>{_OPEN}(?i:at|@){_CLOSE}|(?<=\w)[ \t]++(?i:at)[ \t]++(?=[\w-]++(?:{_DOT})\w))|(?P<dot>{_DOT})"
+    rf"|\b(?P<digit>{_DIGIT_WORD})\b|\b(?P<plus>(?i:plus))[ \t]++(?=[0-9]|{_DIGIT_WORD}\b)|(?P<alike>[{re.escape(''.join(LOOKALIKES))}])"
 )
-_HINT = re.compile(rf"[(\[{{<][ \t]*(?:at|dot|@|\.)[ \t]*[)\]}}>]|[ \t]dot[ \t]|\b(?:{_DIGIT_WORD})[ \t-]+(?:{_DIGIT_WORD}|[0-9])\b", re.IGNORECASE)
+_HINT = re.compile(rf"[(\[{{<][ \t]*(?:at|dot|@|\.)[ \t]*[)\]}}>]|[ \t]dot[ \t]|\b{_DIGIT_WORD}[ \t-]+(?:{_DIGIT_WORD}|[0-9])\b", re.IGNORECASE)
 _ALIKE = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
 
 

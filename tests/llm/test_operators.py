@@ -128,6 +128,15 @@ def test_disguised_personal_data_maps_back(text, kind, found):
     assert (personal_data.KINDS.index(kind), found) in [(k, text[a:b]) for a, k, b in spans]
 
 
+@pytest.mark.parametrize("text", [
+    "Вот книга, которую мы читали вчера; она лежит на столе.", "Το βιβλίο είναι μικρό και καλό, αλλά η μέρα τελείωσε.", "fıve ſix sıx ſeven",
+])
+def test_other_scripts_hold_no_personal_data(text):
+    assert personal_data.disguised_spans(text + " one two", []) == []
+    # A made-up address.
+    assert [(text + " jо@site.org")[a:b] for a, _, b in personal_data.disguised_spans(text + " jо@site.org", [])] == ["jо@site.org"]
+
+
 def test_redaction_keeps_rows_and_columns(docs):
     clean = personal_data.redact_personal_data(docs)
     assert clean.columns == docs.columns and clean.count() == len(TEXTS)
