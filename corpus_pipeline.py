@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orchard.llm import exact_dedup, near_dedup, personal_data, queries, toxicity
+from orchard.llm import exact_dedup, near_dedup, packing, personal_data, toxicity
+from orchard.llm.queries import tokenizer_file
 from orchard.sources.tables import read_table
 from orchard.sources.workspace import work_dir
 
@@ -34,8 +35,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents, packed into sequences."""
-    return queries.packed_pieces(docs)
+    """Pieces of the documents with their token ids, packed into sequences."""
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [

@@ -44,13 +44,9 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into training sequences, one row per piece."""
-    return packed_pieces(read_table(spark, root, "documents"))
-
-
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Pieces of the packed ``docs``, with a checksum in place of their ids."""
-    pieces = packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
+    """All documents packed into training sequences, one row per piece, with a
+    checksum in place of its ids."""
+    pieces = packing.pack(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

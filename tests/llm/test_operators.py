@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from orchard.llm import chat_format, exact_dedup, language_id, license_scan, near_dedup, packing, personal_data, quality_rules, toxicity, word_bpe
 from orchard.llm.components import connected_components
 from tests.llm import brute
@@ -165,6 +166,13 @@ def test_packing_covers_every_token_once(docs):
         assert size <= 2048 and size & (size - 1) == 0
 
 
+def test_the_pipeline_ends_with_token_ids(spark):
+    library = Tokenizer.from_file(_file("byte_bpe_50k.json"))
+    piece = corpus_pipeline.packed(spark, spark.createDataFrame([(1, "some words to learn")], "doc_id long, text string"), "").collect()
+    ids = np.frombuffer(b"".join(p.ids for p in sorted(piece, key=lambda p: p.start)), "<u4").tolist()
+    assert ids == [*library.encode("some words to learn", add_special_tokens=False).ids, 1]
+
+
 def test_long_blanks_encode_like_the_library():
     library, coder = Tokenizer.from_file(_file("byte_bpe_50k.json")), packing.byte_bpe(_file("byte_bpe_50k.json"))
     for blank in (" ", "\n", " \t\n"):
