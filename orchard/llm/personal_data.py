@@ -46,11 +46,9 @@ _DIGIT_WORD = rf"(?ai:{'|'.join(SPELLED_DIGITS)})"
 _OPEN, _CLOSE = r"(?<![ \t])[ \t]*+[(\[{<][ \t]*+", r"[ \t]*+[)\]}>][ \t]*+"
 _DOT = rf"{_OPEN}(?i:dot|\.){_CLOSE}|(?<=\w)[ \t]++(?i:dot)[ \t]++(?=\w)"
 _DISGUISE = re.compile(
-    rf"(?P<at>{_OPEN}(?i:at|@){_CLOSE}|(?<=\w)[ \t]++(?i:at)[ \t]++(?=[\w-]++(?:{_DOT})\w))|(?P<dot>{_DOT})"
+    rf"(?P<at>{_OPEN}(?i:at|@){_CLOSE}|(?<=\w)[ \t]++(?i:at)[ \t]++(?=[\w-]++(?:\.[\w-]++)*+(?:{_DOT})\w))|(?P<dot>{_DOT})"
     rf"|\b(?P<digit>{_DIGIT_WORD})\b|\b(?P<plus>(?i:plus))[ \t]++(?=[0-9]|{_DIGIT_WORD}\b)|(?P<alike>[{re.escape(''.join(LOOKALIKES))}])"
 )
-_HINT = re.compile(rf"[(\[{{<][ \t]*(?:at|dot|@|\.)[ \t]*[)\]}}>]|[ \t]dot[ \t]|\b{_DIGIT_WORD}[ \t-]+(?:{_DIGIT_WORD}|[0-9])\b", re.IGNORECASE)
-_ALIKE = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
 
 
 def _luhn(digits: str) -> bool:
@@ -117,9 +115,9 @@ class Normalised:
 def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Identifiers that show only after normalisation; none that overlaps a
     plain one of its kind."""
-    if not (_HINT.search(text) or not text.isascii() and _ALIKE.search(text)):
-        return []
     copy = Normalised(text)
+    if copy.text == text:
+        return []
     found = []
     for start, kind, end in plain_spans(copy.text):
         a, b = copy.span(start, end)

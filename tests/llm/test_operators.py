@@ -138,6 +138,17 @@ def test_other_scripts_hold_no_personal_data(text):
     assert [(text + " jо@site.org")[a:b] for a, _, b in personal_data.disguised_spans(text + " jо@site.org", [])] == ["jо@site.org"]
 
 
+def test_every_disguise_is_found_on_its_own(spark):
+    # Made-up numbers and contacts, each with one kind of disguise.
+    texts = {
+        "call plus 1 415 555 0100": "phone:plus 1 415 555 0100", "call plus one 415 555 0100": "phone:plus one 415 555 0100",
+        "card 4111 1111 1111 111 one": "card:4111 1111 1111 111 one", "mail jo at mail.site dot org": "email:jo at mail.site dot org",
+        "we met at noon. One dot": None,
+    }
+    found = personal_data.find_personal_data(spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")).collect()
+    assert {r.doc_id: next((f"{s.kind}:{r.doc_id[s.start:s.end]}" for s in r.spans), None) for r in found} == texts
+
+
 def test_redaction_keeps_rows_and_columns(docs):
     clean = personal_data.redact_personal_data(docs)
     assert clean.columns == docs.columns and clean.count() == len(TEXTS)
