@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from orchard.sources.workspace import work_dir
 
 STEPS = 4
-CUTOFF = 60.0
+CUTOFF = 16.266  # 99.9 % quantile of the chi-squared distribution with three degrees of freedom
 SMALLEST_GROUP = 20
-# Vector entries, each with the smallest standard deviation that is assumed.
-SPREADS = {"word_length": 0.05, "symbol_share": 0.05, "repeat_share": 0.1}
+# Vector entries, each with the smallest standard deviation that is assumed: about
+# what chance alone gives in a text of 120 words. With less, short texts would
+# be outliers among long ones, whose averages vary less.
+SPREADS = {"word_length": 0.05, "symbol_share": 0.02, "repeat_share": 0.1}
 _MEDIAN_CHI2 = 2.366  # of the chi-squared distribution with three degrees of freedom
 _SPACE = r"[\x20\x09-\x0D]+"
 

@@ -94,6 +94,23 @@ def test_outliers_are_rejected_and_others_kept(spark):
     assert [r.doc_id for r in got.filter("NOT kept").collect()] == [99]
 
 
+def _plain_words(rng: random.Random, n: int, letters: tuple[int, int] = (2, 8)) -> list[str]:
+    return ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(*letters))) for _ in range(n)]
+
+
+def test_each_statistic_can_reject(spark):
+    rng = random.Random(4)
+    words = lambda n, *letters: _plain_words(rng, n, *letters)
+    # Made-up texts: longer words, a symbol after every fifth word, 45 % repeated words.
+    phrase = words(9)
+    odd = [words(100, (7, 9)), [w + "#" * (i % 5 == 0) for i, w in enumerate(words(100))], phrase * 5 + words(55)]
+    texts = [words(rng.randint(60, 400)) for _ in range(200)] + odd
+    rows = [(i, " ".join(t), "en", "web") for i, t in enumerate(texts)]
+    got = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    rejected = {r.doc_id for r in got.filter("NOT kept AND NOT base_failed").collect()}
+    assert {200, 201, 202} <= rejected and len(rejected) <= 5
+
+
 def test_license_phrases_equal_searching(docs):
     for r in license_scan.scan_licenses(docs).collect():
         places = [p.word for p in r.phrases]
