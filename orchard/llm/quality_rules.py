@@ -77,13 +77,14 @@ def _distance(names: list[str]) -> Column:
     return sum((y * y for y in scaled), F.lit(0.0))
 
 
-def _concentrate(vectors: DataFrame, centre: DataFrame, keys: list[str], spreads: dict[str, float]) -> DataFrame:
+def _concentrate(vectors: DataFrame, centre: DataFrame, keys: list[str], spreads: dict[str, float], few: bool) -> DataFrame:
     """Mean and covariance of the closer half of each group, and the distance
     within which that half lies, to the accuracy of a bin (a sixteenth of e)."""
     names = list(spreads)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
     sums = [F.sum(a).alias(f"s_{a}") for a in names] + [F.sum(F.col(a) * F.col(b)).alias(f"q_{a}_{b}") for a, b in pairs]
-    near = vectors.join(centre, keys).withColumn("bin", F.floor(16 * F.log(_distance(names) + 1e-6)))
+    centre = centre.drop("group_rows", "half_distance")
+    near = vectors.join(F.broadcast(centre) if few else centre, keys).withColumn("bin", F.floor(16 * F.log(_distance(names) + 1e-6)))
     bins = near.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"), *sums)
     group = Window.partitionBy(*keys)
     below = F.sum("n").over(group.orderBy("bin")) - F.col("n")
@@ -97,10 +98,11 @@ def _concentrate(vectors: DataFrame, centre: DataFrame, keys: list[str], spreads
     return total.select(*keys, "group_rows", F.exp((F.col("bin") + 1) / 16).alias("half_distance"), *[m.alias(f"m_{a}") for a, m in mean.items()], *scatter)
 
 
-def robust_distances(vectors: DataFrame, keys: list[str], spreads: dict[str, float] = SPREADS, steps: int = STEPS) -> DataFrame:
-    """``vectors`` with the column distance: squared Mahalanobis distance from
-    the estimate of the row's group, scaled so that half of a normal sample
-    lies within the median of its distribution. ``keys`` must not be null."""
+def robust_estimates(vectors: DataFrame, keys: list[str], few: bool = False, spreads: dict[str, float] = SPREADS, steps: int = STEPS) -> DataFrame:
+    """``keys`` and the column estimate of every group of at least 20 rows: its
+    number of rows, mean, covariance, and the scale at which half of a normal
+    sample lies within the median of its squared distances. ``keys`` must not
+    be null; with ``few`` groups, rows are not shuffled by group."""
     names = list(spreads)
     middle = vectors.groupBy(*keys).agg(*[F.percentile_approx(a, F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias(a) for a in names])
     centre = middle.select(
@@ -108,12 +110,32 @@ def robust_distances(vectors: DataFrame, keys: list[str], spreads: dict[str, flo
         *[(((F.col(a)[2] - F.col(a)[0]) / 1.349) ** 2 + spreads[a] ** 2 if a == b else F.lit(0.0)).alias(f"v_{a}_{b}") for i, a in enumerate(names) for b in names[i:]],
     )
     for _ in range(steps):
-        centre = _concentrate(vectors, centre.drop("group_rows", "half_distance"), keys, spreads)
+        centre = _concentrate(vectors, centre, keys, spreads, few)
     # The last half's own distances give the scale.
-    last = _concentrate(vectors, centre.drop("group_rows", "half_distance"), keys, spreads).select(*keys, "half_distance")
-    scale = F.greatest(F.col("half_distance") / _MEDIAN_CHI2, F.lit(1.0))
-    kept = [*vectors.columns, "group_rows"]
-    return vectors.join(centre.drop("half_distance"), keys).join(last, keys).select(*kept, (_distance(names) / scale).alias("distance"))
+    last = _concentrate(vectors, centre, keys, spreads, few).select(*keys, F.greatest(F.col("half_distance") / _MEDIAN_CHI2, F.lit(1.0)).alias("scale"))
+    found = centre.filter(F.col("group_rows") >= SMALLEST_GROUP).drop("half_distance").join(last, keys)
+    return found.select(*keys, F.struct(*[c for c in found.columns if c not in keys]).alias("estimate"))
+
+
+def robust_distances(vectors: DataFrame) -> DataFrame:
+    """``vectors`` with the column distance: squared Mahalanobis distance from
+    the estimate of the row's language and source, or if that group is small, of
+    its language, or if that is small too, of all rows; null if there are fewer
+    than 20 rows in all."""
+    spark, keys = vectors.sparkSession, ["of_lang", "of_source"]
+    judged, estimate = vectors.join(robust_estimates(vectors, keys), keys, "left"), F.col("estimate")
+    if not vectors.groupBy(*keys).count().filter(F.col("count") < SMALLEST_GROUP).isEmpty():
+        path = work_dir(spark, "language-estimates")
+        # No language is named "*": names start with "=".
+        pooled = vectors.withColumn("pool", F.explode(F.array("of_lang", F.lit("*"))))
+        robust_estimates(pooled, ["pool"], few=True).write.parquet(path)
+        pools = spark.read.parquet(path)
+        by_lang = pools.select(F.col("pool").alias("of_lang"), F.col("estimate").alias("lang_estimate"))
+        overall = pools.filter("pool = '*'").select(F.col("estimate").alias("overall_estimate"))
+        judged = judged.join(F.broadcast(by_lang), "of_lang", "left").join(F.broadcast(overall), F.lit(True), "left")
+        estimate = F.coalesce("estimate", "lang_estimate", "overall_estimate")
+    chosen = judged.select(*vectors.columns, estimate.alias("by")).select(*vectors.columns, "by.*")
+    return chosen.select(*vectors.columns, (_distance(list(SPREADS)) / F.col("scale")).alias("distance"))
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source", cutoff: float = CUTOFF) -> DataFrame:
@@ -123,8 +145,9 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     n_repeat_words, base_failed (under 50 words, or over half of them in
     repeated three-word windows), distance and kept, one row per input row.
     Outliers are sought among the texts that pass the limits, by language and
-    source, where null is a value of its own; groups of fewer than 20 texts
-    have none. Other columns are ignored.
+    source, where null is a value of its own. Groups of fewer than 20 texts are
+    compared with their language, and small languages with all texts; fewer than
+    20 texts in all have no outliers. Other columns are ignored.
     """
     spark = docs.sparkSession
     named = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
@@ -139,8 +162,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.log(F.col("word_chars") / F.col("n_words")).alias("word_length"),
         share("n_symbols", "word_chars").alias("symbol_share"), share("n_repeat_words", "n_words").alias("repeat_share"),
     )
-    judged = robust_distances(vectors, ["of_lang", "of_source"])
+    judged = robust_distances(vectors)
     out = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    verdict = (F.col("distance") <= cutoff) | (F.col("group_rows") < SMALLEST_GROUP)
+    verdict = F.coalesce(F.col("distance") <= cutoff, F.lit(True))
     rest = stats.filter("base_failed").select(*out, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
     return judged.select(*out, "distance", verdict.alias("kept")).unionByName(rest)

@@ -111,6 +111,16 @@ def test_each_statistic_can_reject(spark):
     assert {200, 201, 202} <= rejected and len(rejected) <= 5
 
 
+def test_texts_of_small_sources_are_judged_too(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(_plain_words(rng, 80)), "en", f"s{i % 30}") for i in range(120)]
+    # Made-up outliers in a small source and in a small language, each beside a usual text.
+    rows += [(200 + i, " ".join(_plain_words(rng, 80, letters)), lang, "rare") for i, (lang, letters) in enumerate((a, b) for a in ("en", None) for b in ((2, 8), (40, 50)))]
+    got = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id: r.kept for r in got.filter("doc_id >= 200").collect()} == {200: True, 201: False, 202: True, 203: False}
+    assert got.filter("doc_id < 200 AND kept").count() >= 117
+
+
 def test_license_phrases_equal_searching(docs):
     for r in license_scan.scan_licenses(docs).collect():
         places = [p.word for p in r.phrases]
