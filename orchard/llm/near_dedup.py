@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.llm.components import connected_components
-from orchard.llm.text_batches import bounded, hashed_words, mix
+from orchard.llm.text_batches import bounded, hashed_words, key_groups, mix
 from orchard.sources.workspace import work_dir
 
 SHINGLE_WORDS = 5
@@ -103,25 +103,6 @@ def _spanning(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> Iterato
             left = left[~found]
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Rows of one key after another, from batches sorted by it."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        codes = np.column_stack([batch.column(k).to_numpy(zero_copy_only=False) for k in keys])
-        cuts = [0, *(np.flatnonzero((codes[1:] != codes[:-1]).any(axis=1)) + 1).tolist(), len(codes)]
-        for start, stop in zip(cuts, cuts[1:]):
-            if start == stop:
-                continue
-            if held and tuple(codes[start]) != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, stop - start))
-            last = tuple(codes[start])
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _linked(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
@@ -131,7 +112,7 @@ def _count_collisions(similarity: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs: list[tuple[int, int]] = []
-        for group in _groups(batches, ["token", "part"]):
+        for group in key_groups(batches, ["token", "part"]):
             if group.num_rows > 1:
                 nodes, sizes = group.column("node").to_numpy(), group.column("n_shingles").to_numpy()
                 sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
@@ -152,7 +133,7 @@ def _count_collisions(similarity: float):
 def _confirm(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs: list[tuple[int, int]] = []
-        for group in _groups(batches, ["component", "part"]):
+        for group in key_groups(batches, ["component", "part"]):
             nodes = group.column("node").to_numpy()
             sets = [s for chunk in group.column("text").chunks for s in shingle_sets(chunk, size)]
             sizes = np.array([len(s) for s in sets])

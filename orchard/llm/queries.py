@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import exact_dedup, language_id, license_scan, near_dedup, packing, personal_data, quality_rules, toxicity, word_bpe
+from orchard.llm import embedding_dedup, exact_dedup, language_id, license_scan, near_dedup, packing, personal_data, quality_rules, toxicity, word_bpe
 from orchard.sources.tables import read_table
 
 
@@ -92,3 +92,8 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of every document, and whether it passes the quality rules."""
     return quality_rules.judge_quality(read_table(spark, root, "documents"))
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.95."""
+    return embedding_dedup.near_vectors(read_table(spark, root, "embeddings"))

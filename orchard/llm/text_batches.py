@@ -1,5 +1,5 @@
-"""Arrow helpers shared by the text operators: bounded slices of a batch and
-vectorised word hashes over the UTF-8 bytes of many texts at once."""
+"""Arrow helpers shared by the operators: bounded slices of a batch, rows grouped
+by a sorted key, and vectorised word hashes over the UTF-8 bytes of many texts."""
 
 from __future__ import annotations
 
@@ -80,3 +80,22 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
     starts, ends, counts = word_runs(~_SPACE[data], offsets)
     return hash_runs(data, starts, ends), counts
+
+
+def key_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Rows of one key after another, from batches sorted by it."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        codes = np.column_stack([batch.column(k).to_numpy(zero_copy_only=False) for k in keys])
+        cuts = [0, *(np.flatnonzero((codes[1:] != codes[:-1]).any(axis=1)) + 1).tolist(), len(codes)]
+        for start, stop in zip(cuts, cuts[1:]):
+            if start == stop:
+                continue
+            if held and tuple(codes[start]) != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, stop - start))
+            last = tuple(codes[start])
+    if held:
+        yield pa.Table.from_batches(held)
