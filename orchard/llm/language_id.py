@@ -21,6 +21,7 @@ from orchard.llm.text_batches import bounded, text_bytes
 BUCKETS = 4096
 CLUSTERS = 3
 TRAINING_TEXTS = 1000
+TRAINING_CHARS = 1 << 14  # read of each text when fitting
 UNKNOWN = "und"
 
 # Letters stay, A-Z in lower case; everything else below U+0080 is one blank.
@@ -30,12 +31,15 @@ _LETTER[97:123] = _LETTER[65:91] = np.arange(97, 123)
 
 
 def trigram_counts(texts: pa.Array) -> np.ndarray:
-    """How often each text has each hashed trigram, as 1 + log."""
+    """How often each text has each hashed trigram, as 1 + log. Two blanks
+    follow every text."""
     data, offsets = text_bytes(texts)
-    padded = np.concatenate((_LETTER[data], np.full(2, 32, dtype=np.uint32)))
-    codes = (padded[:-2] << 16) | (padded[1:-1] << 8) | padded[2:]
-    codes = ((codes * np.uint32(2654435761)) >> np.uint32(20)).astype(np.int64)
     rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    padded = np.full(len(data) + 2 * len(texts), 32, dtype=np.uint32)
+    at = np.arange(len(data)) + 2 * rows
+    padded[at] = _LETTER[data]
+    codes = (padded[at] << 16) | (padded[at + 1] << 8) | padded[at + 2]
+    codes = ((codes * np.uint32(2654435761)) >> np.uint32(20)).astype(np.int64)
     counts = np.bincount(rows * BUCKETS + codes, minlength=len(texts) * BUCKETS).reshape(len(texts), BUCKETS).astype(np.float32)
     return np.log1p(counts, out=counts)
 
@@ -76,24 +80,30 @@ class CentroidModel:
         lettered = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], dtype=bool)
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), dtype=bool)
-        cosines = _unit(trigram_counts(texts) * self.idf) @ self.centres.T
+        # Rounded, as the last digits depend on how many texts are multiplied at once.
+        cosines = np.round(_unit(trigram_counts(texts) * self.idf) @ self.centres.T, 5)
         best = np.argmax(cosines, axis=1)
         score = np.where(lettered, np.clip(cosines[np.arange(len(best)), best], 0, 1), 0).astype(float)
         return [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)], score, ~lettered | (score < self.least[best])
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most: int = TRAINING_TEXTS) -> CentroidModel:
-    """Fit on about ``most`` texts of each language; the bound keeps what the
-    driver gathers small."""
-    rows = labelled.filter(F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    """Fit on about ``most`` texts of each language and the first
+    ``TRAINING_CHARS`` of each; the bounds keep what the driver gathers small."""
+    text = F.left(F.col(text_col), F.lit(TRAINING_CHARS))
+    rows = labelled.filter(F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc_id"), text.alias("text"), F.col(lang_col).alias("lang"))
     sample = sorted((r["doc_id"], r["lang"], r["text"]) for r in labelled_sample(rows, "doc_id", "lang", most).collect())
     return CentroidModel([r[2] for r in sample], [r[1] for r in sample])
 
 
 def identify(docs: DataFrame, model: CentroidModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, lang_pred, score (0 to 1) and rejected, one row per input row.
-    Null texts and texts without a letter are ``und``; other columns are
-    ignored."""
+
+    All of a text counts, and nothing but the text: repeated rows get the same
+    answer. Null texts and texts without a letter are ``und``, as are all texts
+    if the model has learnt nothing. An empty table gives no rows; other columns
+    are ignored.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

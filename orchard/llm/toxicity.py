@@ -28,6 +28,7 @@ from orchard.llm.text_batches import bounded
 
 LANDMARKS = 64
 TRAINING_TEXTS = 1500
+TRAINING_CHARS = 1 << 17  # read of each text when fitting
 GAP_WEIGHT = 0.5
 KNOWN_WORDS = 300_000
 
@@ -189,17 +190,19 @@ class ToxicityModel:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Fit on about ``most`` texts of each label; the bound keeps what the
-    driver gathers small. Without texts of both labels every score is low."""
+    """Fit on about ``most`` texts of each label and the first
+    ``TRAINING_CHARS`` of each; the bounds keep what the driver gathers small.
+    Without texts of both labels every score is low."""
     chosen = labelled_sample(labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label")), "_id", "_label", most)
-    rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text")).join(F.broadcast(chosen), "_id")
+    rows = docs.select(F.col(id_col).alias("_id"), F.left(F.coalesce(F.col(text_col), F.lit("")), F.lit(TRAINING_CHARS)).alias("_text")).join(F.broadcast(chosen), "_id")
     sample = sorted((r["_id"], r["_label"], r["_text"]) for r in rows.collect())
     return ToxicityModel([r[2] for r in sample], [int(r[1]) for r in sample])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id and score (0 to 1, higher: more likely toxic), one row per input
-    row; null texts score as empty ones. Other columns are ignored."""
+    row. Texts are read whole; null ones score as empty ones, and repeated rows
+    score alike. An empty table gives no rows; other columns are ignored."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
