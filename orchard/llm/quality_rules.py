@@ -77,14 +77,21 @@ def _distance(names: list[str]) -> Column:
     return sum((y * y for y in scaled), F.lit(0.0))
 
 
-def _concentrate(vectors: DataFrame, centre: DataFrame, keys: list[str], spreads: dict[str, float], few: bool) -> DataFrame:
+def _written(estimates: DataFrame) -> DataFrame:
+    """Estimates read back from storage. Their size is then known, so that Spark
+    sends few of them to the vectors and does not sort all vectors by group."""
+    path = work_dir(estimates.sparkSession, "estimates")
+    estimates.write.parquet(path)
+    return estimates.sparkSession.read.parquet(path)
+
+
+def _concentrate(vectors: DataFrame, centre: DataFrame, keys: list[str], spreads: dict[str, float]) -> DataFrame:
     """Mean and covariance of the closer half of each group, and the distance
     within which that half lies, to the accuracy of a bin (a sixteenth of e)."""
     names = list(spreads)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
     sums = [F.sum(a).alias(f"s_{a}") for a in names] + [F.sum(F.col(a) * F.col(b)).alias(f"q_{a}_{b}") for a, b in pairs]
-    centre = centre.drop("group_rows", "half_distance")
-    near = vectors.join(F.broadcast(centre) if few else centre, keys).withColumn("bin", F.floor(16 * F.log(_distance(names) + 1e-6)))
+    near = vectors.join(centre.drop("group_rows", "half_distance"), keys).withColumn("bin", F.floor(16 * F.log(_distance(names) + 1e-6)))
     bins = near.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"), *sums)
     group = Window.partitionBy(*keys)
     below = F.sum("n").over(group.orderBy("bin")) - F.col("n")
@@ -95,26 +102,26 @@ def _concentrate(vectors: DataFrame, centre: DataFrame, keys: list[str], spreads
     )
     mean = {a: F.col(f"s_{a}") / F.col("n") for a in names}
     scatter = [(F.col(f"q_{a}_{b}") / F.col("n") - mean[a] * mean[b] + (spreads[a] ** 2 if a == b else 0.0)).alias(f"v_{a}_{b}") for a, b in pairs]
-    return total.select(*keys, "group_rows", F.exp((F.col("bin") + 1) / 16).alias("half_distance"), *[m.alias(f"m_{a}") for a, m in mean.items()], *scatter)
+    return _written(total.select(*keys, "group_rows", F.exp((F.col("bin") + 1) / 16).alias("half_distance"), *[m.alias(f"m_{a}") for a, m in mean.items()], *scatter))
 
 
-def robust_estimates(vectors: DataFrame, keys: list[str], few: bool = False, spreads: dict[str, float] = SPREADS, steps: int = STEPS) -> DataFrame:
+def robust_estimates(vectors: DataFrame, keys: list[str], spreads: dict[str, float] = SPREADS, steps: int = STEPS) -> DataFrame:
     """``keys`` and the column estimate of every group of at least 20 rows: its
     number of rows, mean, covariance, and the scale at which half of a normal
     sample lies within the median of its squared distances. ``keys`` must not
-    be null; with ``few`` groups, rows are not shuffled by group."""
+    be null."""
     names = list(spreads)
     middle = vectors.groupBy(*keys).agg(*[F.percentile_approx(a, F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias(a) for a in names])
-    centre = middle.select(
+    centre = _written(middle.select(
         *keys, *[F.col(a)[1].alias(f"m_{a}") for a in names],
         *[(((F.col(a)[2] - F.col(a)[0]) / 1.349) ** 2 + spreads[a] ** 2 if a == b else F.lit(0.0)).alias(f"v_{a}_{b}") for i, a in enumerate(names) for b in names[i:]],
-    )
+    ))
     for _ in range(steps):
-        centre = _concentrate(vectors, centre, keys, spreads, few)
+        centre = _concentrate(vectors, centre, keys, spreads)
     # The last half's own distances give the scale.
-    last = _concentrate(vectors, centre, keys, spreads, few).select(*keys, F.greatest(F.col("half_distance") / _MEDIAN_CHI2, F.lit(1.0)).alias("scale"))
+    last = _concentrate(vectors, centre, keys, spreads).select(*keys, F.greatest(F.col("half_distance") / _MEDIAN_CHI2, F.lit(1.0)).alias("scale"))
     found = centre.filter(F.col("group_rows") >= SMALLEST_GROUP).drop("half_distance").join(last, keys)
-    return found.select(*keys, F.struct(*[c for c in found.columns if c not in keys]).alias("estimate"))
+    return _written(found.select(*keys, F.struct(*[c for c in found.columns if c not in keys]).alias("estimate")))
 
 
 def robust_distances(vectors: DataFrame) -> DataFrame:
@@ -122,18 +129,15 @@ def robust_distances(vectors: DataFrame) -> DataFrame:
     the estimate of the row's language and source, or if that group is small, of
     its language, or if that is small too, of all rows; null if there are fewer
     than 20 rows in all."""
-    spark, keys = vectors.sparkSession, ["of_lang", "of_source"]
+    keys = ["of_lang", "of_source"]
     judged, estimate = vectors.join(robust_estimates(vectors, keys), keys, "left"), F.col("estimate")
     if not vectors.groupBy(*keys).count().filter(F.col("count") < SMALLEST_GROUP).isEmpty():
-        path = work_dir(spark, "language-estimates")
         # No language is named "*": names start with "=".
-        pooled = vectors.withColumn("pool", F.explode(F.array("of_lang", F.lit("*"))))
-        robust_estimates(pooled, ["pool"], few=True).write.parquet(path)
-        pools = spark.read.parquet(path)
+        pools = robust_estimates(vectors.withColumn("pool", F.explode(F.array("of_lang", F.lit("*")))), ["pool"])
         by_lang = pools.select(F.col("pool").alias("of_lang"), F.col("estimate").alias("lang_estimate"))
-        overall = pools.filter("pool = '*'").select(F.col("estimate").alias("overall_estimate"))
-        judged = judged.join(F.broadcast(by_lang), "of_lang", "left").join(F.broadcast(overall), F.lit(True), "left")
-        estimate = F.coalesce("estimate", "lang_estimate", "overall_estimate")
+        overall = pools.filter("pool = '*'").select("estimate").scalar()
+        judged = judged.join(by_lang, "of_lang", "left")
+        estimate = F.coalesce("estimate", "lang_estimate", overall)
     chosen = judged.select(*vectors.columns, estimate.alias("by")).select(*vectors.columns, "by.*")
     return chosen.select(*vectors.columns, (_distance(list(SPREADS)) / F.col("scale")).alias("distance"))
 
