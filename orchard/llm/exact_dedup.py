@@ -25,13 +25,8 @@ def squeezed(text: str = "text"):
 
 def _blocks(docs: DataFrame, id_col: str, text_col: str, block_chars: int) -> DataFrame:
     whole = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row_id"), squeezed(text_col).alias("whole"))
-    cut = F.transform(
-        F.array("whole"),
-        lambda t: F.transform(
-            F.sequence(F.lit(0), F.greatest(F.floor((F.length(t) - 1) / block_chars), F.lit(0)).cast("int")),
-            lambda i: F.substring(t, i * block_chars + 1, F.lit(block_chars)),
-        ),
-    )[0]
+    # One pass over the text, however long; an empty one is one empty block.
+    cut = F.when(F.length("whole") <= block_chars, F.array("whole")).otherwise(F.regexp_extract_all("whole", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0)))
     parts = whole.select("doc_id", "row_id", F.sha2("whole", 256).alias("text_sha256"), cut.alias("parts"))
     return parts.select("doc_id", "row_id", "text_sha256", F.size("parts").alias("n_blocks"), F.posexplode("parts").alias("place", "block"))
 
@@ -54,10 +49,13 @@ def _named_blocks(docs: DataFrame, id_col: str, text_col: str, block_chars: int)
     contents = coded.join(F.broadcast(frequent.select("code")), "code", "left_semi").select("block").distinct()
     known = contents.select("block", (-1 - F.monotonically_increasing_id()).alias("known"))
     marked = blocks.withColumn("block_id", F.monotonically_increasing_id()).join(F.broadcast(known), "block", "left")
-    first = F.min("block_id").over(Window.partitionBy("block"))
-    kept = ["doc_id", "row_id", "text_sha256", "n_blocks", "place", "block_id"]
-    rare = marked.filter("known IS NULL").select(*kept, first.alias("name"))
-    return rare.unionByName(marked.filter("known IS NOT NULL").select(*kept, F.col("known").alias("name")))
+    # Blocks with a name need no comparison: they go anywhere, without their text.
+    rare = marked.select(
+        "doc_id", "row_id", "text_sha256", "n_blocks", "place", "block_id", "known",
+        F.when(F.col("known").isNull(), F.col("block")).alias("block"), F.when(F.col("known").isNotNull(), F.xxhash64("block_id")).alias("spread"),
+    )
+    first = F.min("block_id").over(Window.partitionBy("block", "spread"))
+    return rare.withColumn("name", F.coalesce("known", first)).drop("known", "block", "spread")
 
 
 def text_identities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
