@@ -9,7 +9,7 @@ characters it stands for. Spans found there are mapped back.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -118,10 +118,14 @@ def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[
     copy = Normalised(text)
     if copy.text == text:
         return []
+    # Spans of one kind never overlap, so those that begin before the end of
+    # another one also end in order: only the last of them can reach it.
+    known = [[(s, e) for s, k, e in plain if k == kind] for kind in range(len(KINDS))]
     found = []
     for start, kind, end in plain_spans(copy.text):
         a, b = copy.span(start, end)
-        if not any(k == kind and s < b and a < e for s, k, e in plain):
+        before = bisect_left(known[kind], (b,))
+        if not before or known[kind][before - 1][1] <= a:
             found.append((a, kind, b))
     return found
 
@@ -145,7 +149,8 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("_text").to_pylist():
             plain = plain_spans(text or "")
             more = disguised_spans(text or "", plain)
-            spans.append([{"kind": KINDS[k], "start": s, "end": e, "disguised": (s, k, e) in more} for s, k, e in sorted(plain + more)])
+            hidden = set(more)
+            spans.append([{"kind": KINDS[k], "start": s, "end": e, "disguised": (s, k, e) in hidden} for s, k, e in sorted(plain + more)])
             clean.append(text if text is None else _redacted(text, sorted(plain + more)))
         keep = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != "_text"]
         names = [name for name in batch.schema.names if name != "_text"]
@@ -154,7 +159,8 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, spans (kind, start, end in code points, disguised) and the text
-    with each identifier replaced by its kind, one row per input row. Null
+    with each identifier replaced by its kind, one row per input row, repeated
+    ones too. Texts are read whole, in time that grows with their length. Null
     texts have no spans and stay null; other columns are ignored."""
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"))
     kind = source.schema["doc_id"].dataType.simpleString()
