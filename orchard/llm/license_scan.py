@@ -97,7 +97,7 @@ class Matcher:
             for k in anchors.tolist():
                 if at[k] < reached:
                     continue
-                low, high = np.searchsorted(at, (max(at[k] - span + 1, first[text[k]]), min(at[k] + span, first[text[k]] + counts[text[k]])))
+                low, high = np.searchsorted(at, (max(at[k] - span + 1, first[text[k]], reached), min(at[k] + span, first[text[k]] + counts[text[k]])))
                 best = self._fullest(at[low:high].tolist(), ranks[low:high].tolist(), span, int(at[k]), needed)
                 if best:
                     start, end, n = best
@@ -108,17 +108,22 @@ class Matcher:
     @staticmethod
     def _fullest(at: list[int], ranks: list[int], span: int, anchor: int, needed: int) -> tuple[int, int, int] | None:
         """First and last place and number of distinct tokens of the fullest
-        window over the anchor, if it has enough."""
+        window over the anchor, if it has enough. It ends where its last distinct
+        token is, as another notice may follow."""
         if len(set(ranks)) < needed:
             return None
         best = None
         for i, start in enumerate(at):
             if start > anchor:
                 break
-            window = [(p, r) for p, r in zip(at[i:], ranks[i:]) if p < start + span]
-            distinct = len({r for _, r in window})
-            if window[-1][0] >= anchor and distinct >= needed and (best is None or distinct > best[2]):
-                best = (start, window[-1][0], distinct)
+            seen: set[int] = set()
+            end = start
+            for place, rank in zip(at[i:], ranks[i:]):
+                if place < start + span and rank not in seen:
+                    seen.add(rank)
+                    end = place
+            if end >= anchor and len(seen) >= needed and (best is None or len(seen) > best[2]):
+                best = (start, end, len(seen))
         return best
 
 
