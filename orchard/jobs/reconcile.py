@@ -92,10 +92,15 @@ def tendered_lines(spark: SparkSession, root: str, channel: str = "alpha") -> Da
     return plan.candidates_of(_attached_sales(spark, root), channel).select(*plan.TENDERED_COLS)
 
 
+def approval_matches(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
+    """Channel A log orders matched to lines by code, store and date band, with
+    all columns of the line."""
+    return plan.match_rows(_attached_sales(spark, root), read_table(spark, root, "payments"), None, "alpha", days)
+
+
 def match_by_approval(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
-    """Channel A log orders matched to lines by code, store and date band."""
-    wide = plan.match_rows(_attached_sales(spark, root), read_table(spark, root, "payments"), None, "alpha", days)
-    return wide.select("log_order_id", "approval_code", "order_number", "line_number", "transaction_ts", "reconcile_flag")
+    """The keys and outcome of :func:`approval_matches`."""
+    return approval_matches(spark, root, days).select("log_order_id", "approval_code", "order_number", "line_number", "transaction_ts", "reconcile_flag")
 
 
 def match_by_order_number(spark: SparkSession, root: str) -> DataFrame:
@@ -362,7 +367,7 @@ _WIDE_MATCH = """
   t.line_total, coalesce(g.transaction_ts, t.transaction_ts) AS transaction_ts, t.created_ts, t.updated_ts
 """
 
-_MATCH_A = (
+MATCH_A_SQL = (
     "SELECT "
     + _WIDE_MATCH.format(code="g.approval_code", order="t.order_number")
     + f""" FROM pa g LEFT JOIN ({_cand_sql('alpha')}) t ON t.approval_code = g.approval_code AND t.store = g.store
@@ -406,7 +411,7 @@ TENDERED_LINES_SQL = (
 
 MATCH_BY_APPROVAL_SQL = (
     "WITH " + _RETAIL_CTE + " SELECT log_order_id, approval_code, order_number, line_number, transaction_ts,"
-    " reconcile_flag FROM (" + _MATCH_A + ")"
+    " reconcile_flag FROM (" + MATCH_A_SQL + ")"
 )
 
 MATCH_BY_ORDER_NUMBER_SQL = (
@@ -416,7 +421,7 @@ MATCH_BY_ORDER_NUMBER_SQL = (
 
 RETAILER_ONLY_ORDERS_SQL = (
     "WITH " + _RETAIL_CTE + " SELECT 'alpha' AS channel, order_number, line_number, approval_code, store, sku, units,"
-    " line_total, transaction_type, reconcile_flag FROM (" + _retail_only_sql("alpha", _MATCH_A) + ")"
+    " line_total, transaction_type, reconcile_flag FROM (" + _retail_only_sql("alpha", MATCH_A_SQL) + ")"
     " UNION ALL SELECT 'beta', order_number, line_number, approval_code, store, sku, units, line_total,"
     " transaction_type, reconcile_flag FROM (" + _retail_only_sql("beta", _MATCH_B) + ")"
 )
@@ -435,8 +440,8 @@ _RETAIL_AS_OUTPUT = """
 """
 
 RECONCILED_ROWS_SQL = (
-    "SELECT 'alpha' AS channel, * FROM (" + _MATCH_A + ")"
-    " UNION ALL SELECT 'alpha', " + _RETAIL_AS_OUTPUT + " FROM (" + _retail_only_sql("alpha", _MATCH_A) + ")"
+    "SELECT 'alpha' AS channel, * FROM (" + MATCH_A_SQL + ")"
+    " UNION ALL SELECT 'alpha', " + _RETAIL_AS_OUTPUT + " FROM (" + _retail_only_sql("alpha", MATCH_A_SQL) + ")"
     " UNION ALL SELECT 'beta', * FROM (" + _MATCH_B + ")"
     " UNION ALL SELECT 'beta', " + _RETAIL_AS_OUTPUT + " FROM (" + _retail_only_sql("beta", _MATCH_B) + ")"
 )

@@ -349,3 +349,33 @@ FROM (SELECT t.dropoff_zone, z.borough, z.zone, t.total_trips
       JOIN zones z ON t.dropoff_zone = z.zone_id)
 QUALIFY rank <= 10
 """
+
+
+def trip_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    """All trips, with what their meter didn't send taken from the fleet's last
+    known value."""
+    return plan.fill_meter_gaps(_trips(spark, root))
+
+
+TRIP_GAP_FILL_SQL = """
+WITH p AS (SELECT pickup_ts, min(passengers) AS v FROM trips WHERE passengers IS NOT NULL GROUP BY pickup_ts),
+r AS (SELECT pickup_ts, min(rate_code) AS v FROM trips WHERE rate_code IS NOT NULL GROUP BY pickup_ts),
+s AS (SELECT pickup_ts, min(store_fwd) AS v FROM trips WHERE store_fwd IS NOT NULL GROUP BY pickup_ts)
+SELECT t.* REPLACE (coalesce(t.passengers, p.v) AS passengers, coalesce(t.rate_code, r.v) AS rate_code, coalesce(t.store_fwd, s.v) AS store_fwd),
+       (t.passengers IS NULL AND p.v IS NOT NULL) OR (t.rate_code IS NULL AND r.v IS NOT NULL) OR (t.store_fwd IS NULL AND s.v IS NOT NULL) AS filled
+FROM trips t ASOF LEFT JOIN p ON t.pickup_ts >= p.pickup_ts ASOF LEFT JOIN r ON t.pickup_ts >= r.pickup_ts ASOF LEFT JOIN s ON t.pickup_ts >= s.pickup_ts
+"""
+
+
+def trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Trips under way at every moment at which one starts or ends."""
+    return plan.trips_in_progress(_trips(spark, root))
+
+
+TRIPS_IN_PROGRESS_SQL = """
+WITH changes AS (
+  SELECT pickup_ts AS moment, 1 AS change FROM trips WHERE dropoff_ts > pickup_ts
+  UNION ALL SELECT dropoff_ts, -1 FROM trips WHERE dropoff_ts > pickup_ts
+)
+SELECT moment, (sum(sum(change)) OVER (ORDER BY moment))::BIGINT AS in_progress FROM changes GROUP BY moment
+"""

@@ -1,8 +1,9 @@
 """Windows, date spines and whole-table numbering.
 
-Every window here is partitioned by a series key, so each series is handled
-by one task and series are spread over the cluster. A daily series is at most
-a few thousand rows, whatever the size of the table it came from.
+Windows over rows are partitioned by a series key, so each series is handled by
+one task and series are spread over the cluster. A daily series is at most a few
+thousand rows, whatever the size of the table it came from. A series that is the
+whole table is worked on in ranges instead (:mod:`orchard.operators.carry`).
 """
 
 from __future__ import annotations
@@ -12,10 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.operators.carry import carry_forward
 
-def forward_fill(df: DataFrame, cols: Sequence[str], order_by: str, keys: Sequence[str]) -> DataFrame:
+
+def forward_fill(df: DataFrame, cols: Sequence[str], order_by: str, keys: Sequence[str] = ()) -> DataFrame:
     """Replace nulls in ``cols`` with the last non-null value of earlier rows
-    of the same key, in ``order_by`` order."""
+    of the same key, in ``order_by`` order; without keys, of the whole table."""
+    if not keys:
+        return carry_forward(df, cols, order_by)
     w = Window.partitionBy(*keys).orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumns({c: F.last(F.col(c), ignorenulls=True).over(w) for c in cols})
 

@@ -10,6 +10,7 @@ drops out of the named reports.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orchard.functions.dates import nearest_time_bucket
+from orchard.operators.carry import carry_forward, running_total
 
 
 @dataclass(frozen=True)
@@ -299,3 +301,23 @@ def top_dropoff_zones(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFr
     """The ``k`` listed zones with the most drop-offs, ties to the smaller id."""
     z = trip_zone_dropoffs(trips, zones)
     return top_k(z, [F.col("total_trips").desc(), F.col("dropoff_zone").asc()], k)
+
+
+# What the meter doesn't always send.
+METER_COLUMNS = ("passengers", "rate_code", "store_fwd")
+
+
+def fill_meter_gaps(trips: DataFrame, cols: Sequence[str] = METER_COLUMNS) -> DataFrame:
+    """Every trip, with nulls in ``cols`` replaced by what the fleet's meters
+    last sent up to its pickup, and whether any was (``filled``)."""
+    nulls = lambda: sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
+    filled = carry_forward(trips.withColumn("_nulls", nulls()), cols, "pickup_ts")
+    return filled.select(*trips.columns, (nulls() < F.col("_nulls")).alias("filled"))
+
+
+def trips_in_progress(trips: DataFrame) -> DataFrame:
+    """The number of trips under way at every moment at which one starts or
+    ends. Trips that end at or before their start never are."""
+    ends = F.array(F.struct(F.col("pickup_ts").alias("moment"), F.lit(1).alias("change")), F.struct(F.col("dropoff_ts").alias("moment"), F.lit(-1).alias("change")))
+    changes = trips.filter("dropoff_ts > pickup_ts").select(F.inline(ends))
+    return running_total(changes, "change", "moment", "in_progress")
