@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from orchard.functions.nested import fit
 from orchard.sources.files import read_json, write_json
 from orchard.sources.tables import read_table
 from orchard.sources.workspace import work_dir
@@ -45,6 +47,34 @@ def order_documents(spark: SparkSession, root: str) -> DataFrame:
     return publish_orders(nest_orders(*tables), work_dir(spark, "order-documents"))
 
 
+DOCUMENT_SCHEMA = (
+    "order_number string, store string, customer_id bigint, transaction_ts timestamp_ntz, "
+    "lines array<struct<line_number:string,sku:string,transaction_type:string,units:double,line_total:double>>, "
+    "payments array<struct<tender_type:string,approval_code:string,amount:double>>, paid_by_gift boolean"
+)
+
+
+def load_documents(spark: SparkSession, delivery: str, accepted: str, quarantine: str, schema: str = DOCUMENT_SCHEMA) -> DataFrame:
+    """Load JSON lines into a typed table at ``accepted``.
+
+    An inner value that doesn't fit its type becomes null alone. Lines that aren't
+    a JSON object go to ``quarantine`` as they were delivered, with the name of
+    their file. The delivery is read once, in parts. Returns every line of it:
+    accepted documents, and unreadable ones with their ``line_text``."""
+    wanted = StructType.fromDDL(schema)
+    lines = spark.read.text(delivery).select(F.col("value").alias("line_text"), F.col("_metadata.file_path").alias("file_name"))
+    read = lines.select("*", fit(F.col("line_text"), StringType(), wanted).alias("document"))
+    both = read.select("document.*", F.col("document").isNotNull().alias("accepted"), F.when(F.col("document").isNull(), F.col("line_text")).alias("line_text"), "file_name")
+    staged = work_dir(spark, "document-intake")
+    both.write.partitionBy("accepted").parquet(staged)
+    staged = spark.read.schema(both.schema).parquet(staged)
+    staged.filter("accepted").select(*wanted.names).write.mode("overwrite").parquet(accepted)
+    staged.filter("NOT accepted").select("line_text", "file_name").write.mode("overwrite").parquet(quarantine)
+    good = spark.read.schema(wanted).parquet(accepted).withColumns({"accepted": F.lit(True), "line_text": F.lit(None).cast("string")})
+    bad = spark.read.schema("line_text string").parquet(quarantine).withColumn("accepted", F.lit(False))
+    return good.unionByName(bad, allowMissingColumns=True)
+
+
 ORDER_DOCUMENTS_SQL = """
 WITH h AS (
   SELECT DISTINCT order_number, store, customer_id, transaction_ts, updated_ts FROM order_headers

@@ -53,7 +53,7 @@ def linked_rows(tables: dict[str, DataFrame], orders: DataFrame) -> dict[str, Da
         for name in ("stock", "transfers", "assortment")
     }
     return of_order | placed | {
-        "payments": tables["payments"].join(codes, ["approval_code", "store"], "left_semi").select(tables["payments"].columns),
+        "payments": tables["payments"].join(codes, ["approval_code", "store"], "left_semi"),
         "products": tables["products"].join(skus, F.col("sku") == F.col("order_sku"), "left_semi"),
         "locations": tables["locations"].join(stores, F.col("location").cast("string") == F.col("store"), "left_semi"),
     }
@@ -66,7 +66,7 @@ def write_linked_extracts(spark: SparkSession, tables: dict[str, DataFrame], n:
     orders = chosen_orders(tables["order_headers"], tables["order_lines"], n, work_dir(spark, "extract-orders"))
     counts = []
     for name, rows in linked_rows(tables, orders).items():
-        write_single_file(rows, f"{out}/{name}")
+        write_single_file(rows.select(tables[name].columns), f"{out}/{name}")
         key = F.col(KEY_COLUMNS[name]).cast("string").alias("key_value")
         counts.append(spark.read.parquet(f"{out}/{name}").groupBy(F.lit(name).alias("table_name"), key).agg(F.count(F.lit(1)).alias("row_count")))
     return reduce(DataFrame.unionByName, counts)

@@ -290,7 +290,7 @@ aa AS (
 
 ACTIVE_ASSORTMENT_SQL = "WITH " + _ACTIVE_CTE + " SELECT * FROM aa"
 
-_FLAGS_CTE = _SNAPSHOT_CTE + "," + _ACTIVE_CTE + """,
+FLAGS_CTE = _SNAPSHOT_CTE + "," + _ACTIVE_CTE + """,
 hv AS (SELECT * FROM (SELECT DISTINCT * FROM order_headers)
        QUALIFY row_number() OVER (PARTITION BY order_number ORDER BY updated_ts DESC) = 1),
 sold AS (SELECT DISTINCT store FROM hv
@@ -324,14 +324,14 @@ pooled AS (
 )
 """
 
-STOCK_FLAGS_SQL = "WITH " + _FLAGS_CTE + " SELECT * FROM fl"
+STOCK_FLAGS_SQL = "WITH " + FLAGS_CTE + " SELECT * FROM fl"
 
-DC_POOL_SQL = "WITH " + _FLAGS_CTE + " SELECT * FROM pool"
+DC_POOL_SQL = "WITH " + FLAGS_CTE + " SELECT * FROM pool"
 
-STOCK_FLAGS_POOLED_SQL = "WITH " + _FLAGS_CTE + " SELECT * FROM pooled"
+STOCK_FLAGS_POOLED_SQL = "WITH " + FLAGS_CTE + " SELECT * FROM pooled"
 
 FLAGGED_STOCK_ROWS_SQL = (
-    "WITH " + _FLAGS_CTE + """ SELECT * FROM pooled
+    "WITH " + FLAGS_CTE + """ SELECT * FROM pooled
     WHERE coalesce(active_flag, 0) <> 0 OR coalesce(inventory_flag, 0) <> 0 OR coalesce(sales_flag, 0) <> 0"""
 )
 

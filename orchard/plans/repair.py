@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orchard.functions.dates import hours_between
+from orchard.functions.nested import fit
 from orchard.functions.synthetic import keep_by_hash, synthetic_choice, synthetic_flag
 
 
@@ -80,14 +81,15 @@ def extend_feed(df: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
 def conform_schema(df: DataFrame, schema: StructType | str) -> DataFrame:
     """Bring ``df`` to a declared schema: each declared field is taken by
     name and cast leniently, so a value that does not fit its type becomes
-    null instead of failing the job. Fields absent from ``df`` are typed
-    nulls; columns not declared are dropped."""
+    null instead of failing the job; within nested columns, texts that hold
+    JSON included, only the inner value does. Fields absent from ``df`` are
+    typed nulls; columns not declared are dropped."""
     target = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     have = {c.lower(): c for c in df.columns}
     cols = []
     for f in target.fields:
         src = have.get(f.name.lower())
-        value = F.col(src).try_cast(f.dataType) if src is not None else F.lit(None).cast(f.dataType)
+        value = fit(F.col(src), df.schema[src].dataType, f.dataType) if src is not None else F.lit(None).cast(f.dataType)
         cols.append(value.alias(f.name))
     return df.select(*cols)
 
