@@ -54,25 +54,19 @@ DOCUMENT_SCHEMA = (
 )
 
 
-def load_documents(spark: SparkSession, delivery: str, accepted: str, quarantine: str, schema: str = DOCUMENT_SCHEMA) -> DataFrame:
-    """Load JSON lines into a typed table at ``accepted``.
-
-    An inner value that doesn't fit its type becomes null alone. Lines that aren't
-    a JSON object go to ``quarantine`` as they were delivered, with the name of
-    their file. The delivery is read once, in parts. Returns every line of it:
-    accepted documents, and unreadable ones with their ``line_text``."""
-    wanted = StructType.fromDDL(schema)
+def load_documents(spark: SparkSession, delivery: str, table: str, schema: str = DOCUMENT_SCHEMA) -> DataFrame:
+    """Load JSON lines into a typed table and return every line of them.
+
+    An inner value that doesn't fit its type becomes null alone. The delivery is
+    read and written once: documents are the table ``accepted=true`` below
+    ``table``. Lines that aren't a JSON object are the quarantine
+    ``accepted=false``: ``line_text`` as delivered, and the name of its file."""
     lines = spark.read.text(delivery).select(F.col("value").alias("line_text"), F.col("_metadata.file_path").alias("file_name"))
-    read = lines.select("*", fit(F.col("line_text"), StringType(), wanted).alias("document"))
-    both = read.select("document.*", F.col("document").isNotNull().alias("accepted"), F.when(F.col("document").isNull(), F.col("line_text")).alias("line_text"), "file_name")
-    staged = work_dir(spark, "document-intake")
-    both.write.partitionBy("accepted").parquet(staged)
-    staged = spark.read.schema(both.schema).parquet(staged)
-    staged.filter("accepted").select(*wanted.names).write.mode("overwrite").parquet(accepted)
-    staged.filter("NOT accepted").select("line_text", "file_name").write.mode("overwrite").parquet(quarantine)
-    good = spark.read.schema(wanted).parquet(accepted).withColumns({"accepted": F.lit(True), "line_text": F.lit(None).cast("string")})
-    bad = spark.read.schema("line_text string").parquet(quarantine).withColumn("accepted", F.lit(False))
-    return good.unionByName(bad, allowMissingColumns=True)
+    read = lines.select("*", fit(F.col("line_text"), StringType(), StructType.fromDDL(schema)).alias("document"))
+    good = F.col("document").isNotNull()
+    rows = read.select("document.*", good.alias("accepted"), *[F.when(~good, F.col(c)).alias(c) for c in ("line_text", "file_name")])
+    rows.write.mode("overwrite").partitionBy("accepted").parquet(table)
+    return spark.read.schema(rows.schema).parquet(table).select(rows.columns)
 
 
 ORDER_DOCUMENTS_SQL = """

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orchard.functions.dates import parse_dates
 from orchard.operators.aggregates import earliest_per_key
@@ -50,10 +52,11 @@ def profile_feed(feed: DataFrame, name: str) -> DataFrame:
     return totals.select(F.inline(F.array(*[described(n, c) for n, c in enumerate(feed.columns)])))
 
 
-def profile_feeds(spark: SparkSession, feeds: dict[str, str]) -> DataFrame:
-    """Profile delimited files with a header line, given by name and path. A
-    text may hold line breaks, so one file is read by one task."""
-    return reduce(DataFrame.unionByName, [profile_feed(read_csv(spark, path, multi_line=True), name) for name, path in feeds.items()])
+def profile_feeds(spark: SparkSession, feeds: dict[str, str], multi_line: Collection[str] = ()) -> DataFrame:
+    """Profile delimited files with a header line, given by name and path.
+    ``multi_line`` names the feeds whose texts may hold line breaks: their files
+    are read by one task each, all others in parts."""
+    return reduce(DataFrame.unionByName, [profile_feed(read_csv(spark, path, multi_line=name in multi_line), name) for name, path in feeds.items()])
 
 
 HEADER_SCHEMA = (
@@ -66,25 +69,41 @@ SUBMIT_DATE_PATTERNS = ("yyyy-MM-dd", "dd-MM-yyyy", "dd-MM-yy", "dd-MMM-yy")
 
 def type_headers(delivered: DataFrame) -> DataFrame:
     """Order headers delivered as text, typed; empty fields are null. A row is
-    accepted unless its submit date is present and cannot be read."""
-    texts = delivered.select([F.nullif(F.col(c), F.lit("")).alias("submit_text" if c == "submit_date" else c) for c in delivered.columns])
-    typed = conform_schema(texts, HEADER_SCHEMA).withColumn("submit_date", parse_dates("submit_text", SUBMIT_DATE_PATTERNS))
-    return typed.withColumn("accepted", F.col("submit_text").isNull() | F.col("submit_date").isNotNull())
-
-
-def load_headers(spark: SparkSession, delivery: str, accepted: str, quarantine: str, fmt: str = "csv") -> DataFrame:
+    accepted if every field that isn't empty could be read and the row's line,
+    where it is given in ``line_text``, is not malformed."""
+    names = {"submit_date": "submit_text"}
+    texts = delivered.select([F.nullif(F.col(c), F.lit("")).alias(names.get(c, c)) for c in delivered.columns])
+    date, wanted = parse_dates("submit_text", SUBMIT_DATE_PATTERNS), StructType.fromDDL(HEADER_SCHEMA)
+    lost = F.col("submit_text").isNotNull() & date.isNull()
+    for field in wanted.fields:
+        lost = lost | (F.col(field.name).isNotNull() & F.col(field.name).try_cast(field.dataType).isNull())
+    line = F.col("line_text") if "line_text" in texts.columns else F.lit(None).cast("string")
+    judged = texts.select("*", date.alias("_date"), (~lost & line.isNull()).alias("_accepted"), line.alias("_line"))
+    return conform_schema(judged.drop("line_text").withColumnsRenamed({"_date": "submit_date", "_accepted": "accepted", "_line": "line_text"}),
+                          f"{HEADER_SCHEMA}, submit_date date, accepted boolean, line_text string")
+
+
+def load_headers(spark: SparkSession, delivery: str, table: str, fmt: str = "csv", multi_line: bool = False) -> DataFrame:
     """Load a delivery of order headers, delimited text or JSON lines with
-    single-quoted strings: readable rows go to the table at ``accepted``, the
-    others with their delivered date text to ``quarantine``. Returns both."""
+    single-quoted strings, and return all of it.
+
+    The delivery is read and written once: readable rows are the typed table
+    ``accepted=true`` below ``table``, all others the quarantine
+    ``accepted=false``, with their date as delivered and, if the line itself is
+    malformed, the whole line. Delimited files are read in parts unless texts may
+    hold line breaks (``multi_line``)."""
+    if fmt == "json":
+        names = [f.name.replace("submit_text", "submit_date") for f in StructType.fromDDL(HEADER_SCHEMA)]
+    else:
+        names = read_csv(spark, delivery, multi_line=multi_line).columns
+    schema = StructType([StructField(n, StringType()) for n in [*names, "line_text"]])
     if fmt == "json":
-        names = [f.split()[0] for f in HEADER_SCHEMA.replace("submit_text", "submit_date").split(", ")]
-        texts = read_json(spark, delivery, schema=", ".join(f"{n} string" for n in names), mode="failfast", allow_single_quotes=True)
+        texts = read_json(spark, delivery, schema=schema, allow_single_quotes=True, malformed="line_text")
     else:
-        texts = read_csv(spark, delivery, multi_line=True)
+        texts = read_csv(spark, delivery, schema=schema, multi_line=multi_line, malformed="line_text")
     typed = type_headers(texts)
-    typed.filter("accepted").write.mode("overwrite").parquet(accepted)
-    typed.filter("NOT accepted").write.mode("overwrite").parquet(quarantine)
-    return spark.read.parquet(accepted).unionByName(spark.read.parquet(quarantine))
+    typed.write.mode("overwrite").partitionBy("accepted").parquet(table)
+    return spark.read.schema(typed.schema).parquet(table).select(typed.columns)
 
 
 def unite_sales(history: DataFrame, daily: DataFrame) -> DataFrame:

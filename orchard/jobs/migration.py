@@ -6,9 +6,8 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orchard.operators.quality import GateFailed
+from orchard.operators.quality import GateFailed, fingerprints, row_bucket, unmatched_rows
 from orchard.sources.catalog import create_database, register_files
 from orchard.sources.files import paths_overlap, read_table_path, write_table_path
 from orchard.sources.tables import table_path
@@ -26,19 +25,19 @@ def copy_report(source: DataFrame, copy: DataFrame, name: str) -> DataFrame:
 
     Rows are counted by content, so a row held three times needs three
     counterparts; nulls are equal, and so are NaNs. If the columns differ, no
-    row has a counterpart."""
+    row has a counterpart. Fingerprints are compared first: where they agree, as
+    in a good copy, no row is shuffled."""
     shape = lambda df: [(f.name, f.dataType) for f in df.schema]
     same = shape(source) == shape(copy)
-    side = lambda df, old: df.toDF(*[f"c{n}" for n in range(len(df.columns))]).select("*" if same else F.lit(old).alias("c"), F.lit(old).alias("__old"))
-    both = side(source, True).union(side(copy, False))
-    old, new = F.count_if(F.col("__old")), F.count_if(~F.col("__old"))
-    counts = both.groupBy(*[c for c in both.columns if c != "__old"]).agg(old.alias("old"), new.alias("new"))
-    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-    return counts.agg(
-        total(F.col("old")).alias("source_rows"), total(F.col("new")).alias("target_rows"),
-        total(F.greatest(F.col("old") - F.col("new"), F.lit(0))).alias("missing_rows"),
-        total(F.greatest(F.col("new") - F.col("old"), F.lit(0))).alias("extra_rows"),
-    ).select(F.lit(name).alias("table_name"), "*", F.lit(same).alias("same_schema"))
+    old, new = (df.toDF(*[f"c{n}" for n in range(len(df.columns))]) for df in (source, copy))
+    prints = [{r["bucket"]: tuple(r)[1:] for r in fingerprints(df).collect()} for df in (old, new)]
+    rows = [sum(n for n, *_ in found.values()) for found in prints]
+    missing, extra = rows
+    if same:
+        differ = [b for b in prints[0].keys() | prints[1].keys() if prints[0].get(b) != prints[1].get(b)]
+        missing, extra = unmatched_rows(*[df.filter(row_bucket(df).isin(differ)) for df in (old, new)]) if differ else (0, 0)
+    schema = "table_name string, source_rows bigint, target_rows bigint, missing_rows bigint, extra_rows bigint, same_schema boolean"
+    return source.sparkSession.createDataFrame([(name, *rows, missing, extra, same)], schema)
 
 
 def migrate_tables(spark: SparkSession, tables: dict[str, tuple[str, str]], target: str, fmt: str, database: str) -> DataFrame:

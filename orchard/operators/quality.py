@@ -84,3 +84,28 @@ def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str], measures: S
         .otherwise(F.lit("changed"))
     )
     return j.select(*keys, change.alias("change"), *[f"old_{m}" for m in measures], *[f"new_{m}" for m in measures])
+
+
+FINGERPRINT_BUCKETS = 1024
+
+
+def row_bucket(df: DataFrame) -> Column:
+    """The bucket that a row's content falls into."""
+    return F.pmod(F.xxhash64(*df.columns), F.lit(FINGERPRINT_BUCKETS))
+
+
+def fingerprints(df: DataFrame) -> DataFrame:
+    """Rows of each bucket and the sums of two hashes over them, which do not
+    depend on the order of rows. Equal tables have equal fingerprints; different
+    ones agree by a chance of one in 2 ** 128. Only sums are shuffled."""
+    code = lambda seed: F.sum(F.xxhash64(F.lit(seed), *df.columns).cast("decimal(20,0)"))
+    return df.groupBy(row_bucket(df).alias("bucket")).agg(F.count(F.lit(1)).alias("n"), code(1).alias("a"), code(2).alias("b"))
+
+
+def unmatched_rows(old: DataFrame, new: DataFrame) -> tuple[int, int]:
+    """Number of rows of ``old`` without a counterpart in ``new``, and the
+    reverse. Both have the same columns; repeated rows need as many counterparts."""
+    both = old.withColumn("_old", F.lit(1)).unionByName(new.withColumn("_old", F.lit(-1)))
+    more = both.groupBy(*old.columns).agg(F.sum("_old").alias("more"))
+    total = lambda side: F.coalesce(F.sum(F.greatest(side, F.lit(0))), F.lit(0))
+    return tuple(more.agg(total(F.col("more")), total(-F.col("more"))).first())

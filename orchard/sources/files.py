@@ -31,9 +31,10 @@ READ_MODES = {"permissive": "PERMISSIVE", "dropmalformed": "DROPMALFORMED", "fai
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None, mode: str = "permissive",
-              date_format: str | None = None, allow_single_quotes: bool = False) -> DataFrame:
+              date_format: str | None = None, allow_single_quotes: bool = False, malformed: str | None = None) -> DataFrame:
     """JSON lines; with a schema, fields bind by name. ``mode`` decides what
-    a malformed line gives: an all-null row, nothing, or a failed job."""
+    a malformed line gives: an all-null row, nothing, or a failed job. The
+    text column ``malformed`` of the schema, if named, gets the whole line."""
     r = (
         spark.read.option("mode", READ_MODES[mode.lower()])
         .option("timestampNTZFormat", TS_NTZ_PATTERN)
@@ -43,6 +44,8 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
         r = r.option("dateFormat", date_format)
     if allow_single_quotes:
         r = r.option("allowSingleQuotes", "true")
+    if malformed:
+        r = r.option("columnNameOfCorruptRecord", malformed)
     if schema is not None:
         r = r.schema(schema)
     return r.json(path)
@@ -61,11 +64,13 @@ def write_json(df: DataFrame, path: str, codec: str | None = None) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True,
              sep: str = ",", mode: str = "permissive", infer: bool = False, null_value: str = "",
-             multi_line: bool = False) -> DataFrame:
+             multi_line: bool = False, malformed: str | None = None) -> DataFrame:
     """Delimited text. With a schema, columns bind by position; without one
     every column is text unless ``infer`` asks for a typing pass. A field
     equal to ``null_value`` is null. Texts with line breaks need
-    ``multi_line``, which reads each file in one task."""
+    ``multi_line``, which reads each file in one task. The text column
+    ``malformed`` of the schema, if named, gets every line whose fields don't
+    match the columns."""
     r = (
         spark.read.option("header", str(header).lower())
         .option("sep", sep)
@@ -73,6 +78,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
         .option("nullValue", null_value)
         .option("multiLine", str(multi_line).lower())
     )
+    if malformed:
+        r = r.option("columnNameOfCorruptRecord", malformed)
     if schema is not None:
         r = r.schema(schema)
     elif infer:

@@ -75,13 +75,13 @@ def test_only_the_inner_value_that_does_not_fit_is_lost(spark, scratch_dir):
     ]
     broken = ['{"order_number": "3', "", "[1]", "plain text"]
     spark.createDataFrame([(json.dumps(x) if isinstance(x, dict) else x,) for x in lines + broken], "value string").coalesce(1).write.text(f"{scratch_dir}/in")
-    got = documents.load_documents(spark, f"{scratch_dir}/in", f"{scratch_dir}/good", f"{scratch_dir}/bad").collect()
+    got = documents.load_documents(spark, f"{scratch_dir}/in", f"{scratch_dir}/orders").collect()
     assert sorted(r.line_text for r in got if not r.accepted) == sorted(broken)
     good = {r.order_number: r for r in got if r.accepted}
     assert [e and (e.line_number, e.units, e.line_total) for e in good["1"].lines] == [("1", None, 2.0), None, None, (None, 3.0, None)]
     assert good["1"].customer_id is None and good["1"].payments[0].amount == 1.5
     assert (good["2"].lines, good["2"].payments, good["2"].transaction_ts) == (None, [], dt.datetime(2026, 5, 1, 10, 0, 0, 1))
-    assert None in good and spark.read.parquet(f"{scratch_dir}/bad").filter("file_name LIKE '%.txt'").count() == 4
+    assert None in good and spark.read.parquet(f"{scratch_dir}/orders/accepted=false").filter("file_name LIKE '%.txt'").count() == 4
 
 
 def test_nested_columns_conform_by_name(spark):

@@ -78,3 +78,29 @@ def test_sales_of_both_feeds_count_once(spark):
     got = {r["order_number"]: r for r in intake.unite_sales(history, daily).collect()}
     assert {k: (r["feed"], r["sold_at"], str(r["line_total"])) for k, r in got.items()} == {
         "01": ("history", dt.datetime(2005, 1, 2, 0, 5), "2.35"), "02": ("daily", dt.datetime(2026, 5, 15, 23, 59), "1.00")}
+
+
+def test_every_delivered_line_is_accepted_or_set_aside(spark, scratch_dir):
+    names = [f.split()[0] for f in intake.HEADER_SCHEMA.replace("submit_text", "submit_date").split(", ")]
+    good = ["1", "2026-05-01 10:00:00.000001", "web", "007", "1", "2", "5", "6", "2026-05-01 10:00:00", "2026-05-01 10:00:00", "03-05-26"]
+    no_date, no_number = [*good[:-1], "31-02-2026"], [*good[:6], "x", *good[7:]]
+    lines = [",".join(row) for row in (names, good, no_date, no_number, good[:4], [*good, "more"])]
+    spark.createDataFrame([("\n".join(lines),)], "value string").write.text(f"{scratch_dir}/csv")
+    got = intake.load_headers(spark, f"{scratch_dir}/csv", f"{scratch_dir}/table").collect()
+    assert sorted((r.accepted, r.line_text or "") for r in got) == sorted([(True, ""), (False, ""), (False, ""), (False, lines[4]), (False, lines[5])])
+    assert [r.store for r in spark.read.parquet(f"{scratch_dir}/table/accepted=true").collect()] == ["007"]
+    records = ["{" + ", ".join(f"'{n}': '{v}'" for n, v in zip(names, row)) + "}" for row in (good, no_date, no_number)] + ["{'order_number': '1"]
+    spark.createDataFrame([(r,) for r in records], "value string").write.text(f"{scratch_dir}/json")
+    got = intake.load_headers(spark, f"{scratch_dir}/json", f"{scratch_dir}/table", "json").collect()
+    assert sorted((r.accepted, r.line_text or "") for r in got) == sorted([(True, ""), (False, ""), (False, ""), (False, records[3])])
+
+
+def test_a_large_file_is_read_in_parts(spark, scratch_dir):
+    spark.range(200_000, numPartitions=1).selectExpr("id", "repeat('x', 60) AS t").write.option("header", True).csv(scratch_dir, mode="overwrite")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        parts = [intake.read_csv(spark, scratch_dir, multi_line=m).rdd.getNumPartitions() for m in (False, True)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert parts[0] > 8 and parts[1] == 1
