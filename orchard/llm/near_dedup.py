@@ -9,9 +9,9 @@ threshold are retained, as few as connect what belongs together. The groups
 found this way are then confirmed on the full shingle sets.
 
 Documents with equal sets are one node throughout. Lists and groups are cut
-into blocks, and each pair of blocks is a task of its own, so none has to fit
-into one task. Similar documents connect at their first comparison, so groups
-of copies cost little more than their number of documents.
+into blocks, so none has to fit into one task. A few pivots are in every block:
+copies connect through them, and only what does not is compared with all
+blocks. Groups of copies thus cost in proportion to their documents.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orchard.operators.components import connected_components
@@ -32,6 +32,7 @@ SIMILARITY = 0.8
 COORDINATES = 32
 SKETCH = 128
 BLOCK = 1024
+PIVOTS = 32
 
 _FACTORS = np.random.default_rng(11).integers(2**62, 2**63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = np.random.default_rng(12).integers(2**62, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -89,83 +90,136 @@ def _sign(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     return run
 
 
-def _spanning(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Links that connect what the relation ``alike`` connects: each item found
-    is compared only with those not reached yet."""
-    left = np.arange(n)
-    while len(left) > 1:
-        reached, left = [int(left[0])], left[1:]
-        while reached and len(left):
-            item = reached.pop()
-            found = alike(item, left)
-            yield from ((item, int(x)) for x in left[found])
-            reached += left[found].tolist()
-            left = left[~found]
+Alike = Callable[[int, np.ndarray], np.ndarray]
 
 
-def _linked(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
+def _spanning(left: np.ndarray, alike: Alike) -> Iterator[tuple[list[int], list[tuple[int, int]]]]:
+    """The items ``left`` in groups that the relation ``alike`` connects, each
+    with links that connect it: an item is compared only with those not
+    reached yet."""
+    while len(left):
+        members, links, place = [int(left[0])], [], 0
+        left = left[1:]
+        while place < len(members) and len(left):
+            found = alike(members[place], left)
+            links += [(members[place], int(x)) for x in left[found]]
+            members += left[found].tolist()
+            left, place = left[~found], place + 1
+        yield members, links
 
 
-def _count_collisions(similarity: float):
-    needed = surely_agreeing(SKETCH, similarity)
+def _found(rows: list[tuple[int, int, int | None]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], ["a", "b", "apart"])
+
+
+def _compare(relation: Callable[[pa.Table], Alike]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links (a, b) within each part of a list. In a list of many parts, rows
+    that do not connect to the largest group of its pivots are returned as
+    well, with the list's key as ``apart``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs: list[tuple[int, int]] = []
-        for group in key_groups(batches, ["token", "part"]):
-            if group.num_rows > 1:
-                nodes, sizes = group.column("node").to_numpy(), group.column("n_shingles").to_numpy()
-                sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
-
-                def alike(i: int, others: np.ndarray) -> np.ndarray:
-                    close = np.minimum(sizes[others], sizes[i]) >= similarity * np.maximum(sizes[others], sizes[i]) - 1e-9
-                    return close & (np.count_nonzero(sketches[others] == sketches[i], axis=1) >= needed)
-
-                pairs += [(int(nodes[a]), int(nodes[b])) for a, b in _spanning(len(nodes), alike)]
-            if len(pairs) > 50_000:
-                yield _linked(pairs)
-                pairs = []
-        yield _linked(pairs)
+        rows: list[tuple[int, int, int | None]] = []
+        for part in key_groups(batches, ["key", "part"]):
+            if part.num_rows > 1 or part.column("split")[0].as_py():
+                nodes, alike = part.column("node").to_numpy(), relation(part)
+                groups = list(_spanning(np.arange(len(nodes)), alike))
+                rows += [(int(nodes[a]), int(nodes[b]), None) for _, links in groups for a, b in links]
+                if part.column("split")[0].as_py():
+                    pivots = np.flatnonzero(part.column("pivot").to_numpy())
+                    pivots = pivots[np.argsort(nodes[pivots])]
+                    hub = max((members for members, _ in _spanning(pivots, alike)), key=len, default=[-1])[0]
+                    key = part.column("key")[0].as_py()
+                    rows += [(int(nodes[i]), int(nodes[i]), key) for members, _ in groups if hub not in members for i in members]
+            if len(rows) > 50_000:
+                yield _found(rows)
+                rows = []
+        yield _found(rows)
 
     return run
 
 
-def _confirm(size: int, percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs: list[tuple[int, int]] = []
-        for group in key_groups(batches, ["component", "part"]):
-            nodes = group.column("node").to_numpy()
-            sets = [s for chunk in group.column("text").chunks for s in shingle_sets(chunk, size)]
-            sizes = np.array([len(s) for s in sets])
-
-            def alike(i: int, others: np.ndarray) -> np.ndarray:
-                found = np.zeros(len(others), dtype=bool)
-                close = np.flatnonzero(100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i]))
-                if len(close) and sizes[i]:
-                    near = [sets[j] for j in others[close]]
-                    values = np.concatenate(near)
-                    hit = sets[i][np.minimum(np.searchsorted(sets[i], values), sizes[i] - 1)] == values
-                    shared = np.add.reduceat(hit, np.cumsum([0] + [len(s) for s in near[:-1]]), dtype=np.int64)
-                    found[close] = 100 * shared >= percent * (sizes[others[close]] + sizes[i] - shared)
-                return found
-
-            pairs += [(int(nodes[a]), int(nodes[b])) for a, b in _spanning(len(nodes), alike)]
-            if len(pairs) > 50_000:
-                yield _linked(pairs)
-                pairs = []
-        yield _linked(pairs)
+def _agreeing(similarity: float) -> Callable[[pa.Table], Alike]:
+    """Whether sketches agree in as many coordinates as similar sets surely do."""
+    needed = surely_agreeing(SKETCH, similarity)
 
-    return run
+    def relation(part: pa.Table) -> Alike:
+        sizes = part.column("n_shingles").to_numpy()
+        sketches = np.frombuffer(b"".join(part.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
+
+        def alike(i: int, others: np.ndarray) -> np.ndarray:
+            close = np.minimum(sizes[others], sizes[i]) >= similarity * np.maximum(sizes[others], sizes[i]) - 1e-9
+            return close & (np.count_nonzero(sketches[others] == sketches[i], axis=1) >= needed)
+
+        return alike
+
+    return relation
+
+
+def _sharing(size: int, percent: int) -> Callable[[pa.Table], Alike]:
+    """Whether full shingle sets are similar enough."""
+
+    def relation(part: pa.Table) -> Alike:
+        sets = [s for chunk in part.column("text").chunks for s in shingle_sets(chunk, size)]
+        sizes = np.array([len(s) for s in sets])
+
+        def alike(i: int, others: np.ndarray) -> np.ndarray:
+            found = np.zeros(len(others), dtype=bool)
+            close = np.flatnonzero(100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i]))
+            if len(close) and sizes[i]:
+                near = [sets[j] for j in others[close]]
+                values = np.concatenate(near)
+                hit = sets[i][np.minimum(np.searchsorted(sets[i], values), sizes[i] - 1)] == values
+                shared = np.add.reduceat(hit, np.cumsum([0] + [len(s) for s in near[:-1]]), dtype=np.int64)
+                found[close] = 100 * shared >= percent * (sizes[others[close]] + sizes[i] - shared)
+            return found
+
+        return alike
+
+    return relation
+
+
+def _links_within(lists: DataFrame, attach: Callable[[DataFrame], DataFrame], relation: Callable[[pa.Table], Alike]) -> DataFrame:
+    """Links (a, b) that connect what is alike within each list. ``lists`` has
+    key, size (rows of the list) and node; ``attach`` adds what ``relation``
+    compares.
+
+    A long list is cut into blocks, and a few pivots go to every block. What
+    connects to the pivots is connected across blocks too; only rows that stay
+    apart meet the whole list, in blocks again.
+    """
+    spark = lists.sparkSession
+    path = work_dir(spark, "links")
+
+    def compared(placed: DataFrame, name: str) -> DataFrame:
+        ordered = attach(placed).repartition("key", "part").sortWithinPartitions("key", "part")
+        ordered.mapInArrow(_compare(relation), "a long, b long, apart long").write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    def blocks(size: str) -> Column:
+        return F.ceil(F.col(size) / BLOCK).cast("long")
+
+    def block_of(size: str) -> Column:
+        return F.pmod(F.xxhash64("node"), blocks(size))
+
+    def every_block(size: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), blocks(size) - 1)
 
+    split = F.col("size") > 2 * BLOCK
+    pivot = split & (F.pmod(F.xxhash64("node", F.lit(1)), F.col("size")) < PIVOTS)
+    part = F.when(pivot, every_block("size")).when(split, F.array(block_of("size"))).otherwise(F.array(F.lit(0).cast("long")))
+    first = compared(lists.select("key", "node", split.alias("split"), pivot.alias("pivot"), F.explode(part).alias("part")), "blocks")
+    apart = first.filter("apart IS NOT NULL").select(F.col("apart").alias("key"), F.col("a").alias("node")).distinct()
+    if apart.isEmpty():
+        return first.select("a", "b")
 
-def _in_blocks(rows: DataFrame, size: str) -> DataFrame:
-    """Rows of a list of ``size`` rows, repeated for every pair of blocks that
-    they are needed in, with the pair's number as ``part``."""
-    blocks = F.ceil(F.col(size) / BLOCK).cast("long")
-    own = F.pmod(F.xxhash64("node"), blocks)
-    other = F.explode(F.when(blocks <= 2, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    part = F.when(blocks <= 2, F.lit(0)).otherwise(F.least(own, F.col("other")) * blocks + F.greatest(own, F.col("other")))
-    return rows.withColumn("other", other).withColumn("part", part.cast("long")).drop("other")
+    sizes = lists.filter(split).select("key", "size").distinct()
+    counts = apart.groupBy("key").agg(F.count(F.lit(1)).alias("others")).join(sizes, "key")
+    whole = lists.filter(split).select("key", "node").join(counts, "key")
+    whole = whole.select("key", "node", F.explode(every_block("others")).alias("other"), block_of("size").alias("own"), "others")
+    seekers = apart.join(counts, "key").select("key", "node", block_of("others").alias("other"), F.explode(every_block("size")).alias("own"), "others")
+    pairs = whole.unionByName(seekers).select("key", "node", (F.col("own") * blocks("others") + F.col("other")).alias("part")).distinct()
+    second = compared(pairs.withColumns({"split": F.lit(False), "pivot": F.lit(False)}), "apart")
+    return first.select("a", "b").unionByName(second.select("a", "b"))
 
 
 def near_groups(
@@ -197,18 +251,15 @@ def near_groups(
     shared = posted.join(lists, "token").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("length", "token"))).alias("lists"))
     prefix = F.lit(COORDINATES - surely_agreeing(COORDINATES, similarity) + 1 - COORDINATES) + F.size("lists")
     rare = shared.filter(prefix > 0).select("node", F.explode(F.slice("lists", F.lit(1), prefix)).alias("list")).select("node", "list.*")
-    postings = _in_blocks(rare.join(chosen.select("node", "n_shingles", "sketch"), "node"), "length")
-    order = ["token", "part"]
-    met = postings.select(*order, "node", "n_shingles", "sketch").repartition(*order).sortWithinPartitions(*order)
-    likely = connected_components(met.mapInArrow(_count_collisions(similarity), "a long, b long").distinct())
+    postings = rare.select(F.col("token").alias("key"), F.col("length").alias("size"), "node")
+    sketches = chosen.select("node", "n_shingles", "sketch")
+    likely = connected_components(_links_within(postings, lambda rows: rows.join(sketches, "node"), _agreeing(similarity)))
 
-    sizes = likely.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    members = _in_blocks(likely.join(sizes, "component"), "members").select("component", "part", "node")
+    sizes = likely.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    members = likely.join(sizes, "component").select(F.col("component").alias("key"), "size", "node")
+    texts = source.select(F.col("doc_id").alias("node"), F.coalesce("text", F.lit("")).alias("text"))
     # The list of members grows with the corpus: never a side to broadcast.
-    texts = members.hint("merge").join(source, members["node"] == source["doc_id"]).select("component", "part", "node", F.coalesce("text", F.lit("")).alias("text"))
-    ordered = texts.repartition("component", "part").sortWithinPartitions("component", "part")
-    links = ordered.mapInArrow(_confirm(shingle_words, round(100 * similarity)), "a long, b long")
-    found = connected_components(links)
+    found = connected_components(_links_within(members, lambda rows: rows.hint("merge").join(texts, "node"), _sharing(shingle_words, round(100 * similarity))))
 
     of_set = nodes.join(found, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     joined = signed.select("doc_id", "n_shingles", "set_key").join(of_set, "set_key", "left")

@@ -66,6 +66,20 @@ def test_near_groups_equal_comparing_all(docs, monkeypatch):
             assert got == brute.near_components(TEXTS, size)
 
 
+def test_large_groups_of_near_copies_equal_comparing_all(spark, monkeypatch):
+    """Groups of many blocks: copies of one text, a chain that links its ends
+    only through its middle, and unlike texts with a common passage."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    monkeypatch.setattr(near_dedup, "PIVOTS", 3)
+    base = [f"w{i}" for i in range(60)]
+    texts = {i: " ".join([*base, f"x{i}", f"y{i % 3}"]) for i in range(60)}
+    texts |= {100 + i: " ".join(f"c{j}" for j in range(2 * i, 2 * i + 40)) for i in range(40)}
+    texts |= {200 + i: " ".join([*base[:30], *(f"u{i}_{j}" for j in range(15))]) for i in range(40)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_groups(df, shingle_words=4).collect()}
+    assert got == brute.near_components(texts, 4)
+
+
 def test_exact_groups_equal_comparing_all(docs):
     for size in (exact_dedup.BLOCK_CHARS, 7):
         got = {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in exact_dedup.exact_groups(docs, block_chars=size).collect()}
