@@ -189,6 +189,8 @@ def _links_within(lists: DataFrame, attach: Callable[[DataFrame], DataFrame], re
     """
     spark = lists.sparkSession
     path = work_dir(spark, "links")
+    lists.write.parquet(f"{path}/lists")
+    lists = spark.read.parquet(f"{path}/lists")
 
     def compared(placed: DataFrame, name: str) -> DataFrame:
         ordered = attach(placed).repartition("key", "part").sortWithinPartitions("key", "part")
