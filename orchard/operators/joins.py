@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` in which null keys match each other; each key
     appears once in the result, taken from the left side (right side for a
@@ -46,19 +47,36 @@ def join_date_band(
     days: int,
     how: str = "left",
 ) -> DataFrame:
-    """Join on the equal pairs ``on`` with ``right_date`` within ``days`` of
-    ``left_date`` (inclusive) or null.
-
-    The equalities are hash or sort keys; the band is a residual test on the
-    matched pairs, so no range join over all pairs is ever formed."""
-    cond = None
+    """Left or inner join on the equal pairs ``on`` with ``right_date`` within
+    ``days`` of ``left_date`` (inclusive) or null.
+
+    Time is cut into spans of a week or more, and the span is a join key like
+    the others, so rows of a frequent key meet only those of nearby dates, in
+    tasks of their own. A right row goes to the one or two spans that its band
+    touches; one without a date goes to the spans in which the left side has
+    its key. Each pair of rows meets once."""
+    if how not in ("left", "inner"):
+        raise ValueError(f"join_date_band is a left or inner join, not {how!r}")
+    length = max(7, 4 * days)
+
+    def span(date: Column) -> Column:
+        return F.floor(F.unix_date(date) / length)
+
+    # Left rows without a date match only right rows without one; they have a
+    # span that no date lies in.
+    l = left.withColumn("__span_l", F.coalesce(span(F.col(left_date)), F.lit(-(1 << 40))))
+    keys = [(f"__undated_{i}", f"__key_{i}") for i in range(len(on))]
+    used = l.groupBy(*[F.col(a).alias(k) for (a, _), (_, k) in zip(on, keys)]).agg(F.collect_set("__span_l").alias("__used"))
+    undated = {u: F.when(F.col(right_date).isNull(), F.col(b)) for (_, b), (u, _) in zip(on, keys)}
+    touched = F.array_distinct(F.array(span(F.date_sub(right_date, days)), span(F.date_add(right_date, days))))
+    r = left_join_spread_nulls(right.withColumns(undated), used, keys)
+    r = r.withColumn("__span_r", F.explode(F.when(F.col(right_date).isNull(), F.col("__used")).otherwise(touched)))
+    r = r.drop("__used", *[c for pair in keys for c in pair])
+    cond = l["__span_l"] == r["__span_r"]
     for a, b in on:
-        c = left[a] == right[b]
-        cond = c if cond is None else cond & c
-    band = right[right_date].isNull() | right[right_date].between(
-        F.date_sub(left[left_date], days), F.date_add(left[left_date], days)
-    )
-    return left.join(right, cond & band, how)
+        cond = cond & (l[a] == r[b])
+    band = r[right_date].isNull() | r[right_date].between(F.date_sub(l[left_date], days), F.date_add(l[left_date], days))
+    return l.join(r, cond & band, how).drop("__span_l", "__span_r")
 
 
 def join_partial_key(

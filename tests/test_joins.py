@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+from itertools import product
+
+import pytest
 from pyspark.sql import functions as F
 
-from orchard.operators.joins import left_join_spread_nulls
+from orchard.operators.joins import join_date_band, left_join_spread_nulls
 
 
 def test_spread_null_left_join_equals_left_join(spark):
@@ -33,3 +37,27 @@ def test_null_keys_do_not_share_one_partition(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("days", [0, 1, 3])
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_date_band_join_equals_comparing_all_pairs(spark, days, how):
+    start = date(1969, 12, 20)  # spans cross the zero of the calendar
+    on_day = [None if n % 9 == 4 else start + timedelta(days=n) for n in range(40)]
+    log = [(n, "often", "s1", day) for n, day in enumerate(on_day)]
+    log += [(100, "once", "s1", start), (100, "once", "s1", start), (101, None, "s1", start), (102, "often", None, None)]
+    lines = [("often", "s1", day, n) for n, day in enumerate(reversed(on_day))]
+    lines += [("once", "s1", None, 200), ("once", "s2", start, 201), (None, "s1", None, 202), ("often", None, start, 203)]
+    left = spark.createDataFrame(log, "id int, code string, store string, day date")
+    right = spark.createDataFrame(lines, "r_code string, r_store string, r_day date, r_id int")
+
+    def meets(a, b):
+        near = b[2] is None or (a[3] is not None and abs((a[3] - b[2]).days) <= days)
+        return None not in a[1:3] and a[1:3] == b[:2] and near
+
+    want = [a + b for a, b in product(log, lines) if meets(a, b)]
+    if how == "left":
+        want += [a + (None,) * 4 for a in log if not any(meets(a, b) for b in lines)]
+    got = join_date_band(left, right, [("code", "r_code"), ("store", "r_store")], "day", "r_day", days, how)
+    assert got.columns == left.columns + right.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
