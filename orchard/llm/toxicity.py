@@ -8,7 +8,11 @@ is trained on labelled texts as bags of sentences: every word of a clean text
 is harmless, and a toxic text has a sentence with at least one word that is
 not. Which word that is, training finds out in turns.
 
-As the kernel is a sum over triples, the trained machine folds into one table
+A second machine on the same landmarks judges passages of a few words, each
+the mean of its words, so a threat made of common words counts as well. A text
+is scored by its worst word and its worst passage together.
+
+As the kernel is a sum over triples, each trained machine folds into one table
 of triple weights, and scoring a word takes a few lookups.
 """
 
@@ -31,6 +35,8 @@ TRAINING_TEXTS = 1500
 TRAINING_CHARS = 1 << 17  # read of each text when fitting
 GAP_WEIGHT = 0.5
 KNOWN_WORDS = 300_000
+PASSAGE = 6  # words judged together
+HARMLESS_PASSAGES = 32  # of each clean text, evenly spaced, when fitting
 
 # Offsets of the second and third letter of a triple within six letters.
 _TRIPLES = [(a, b) for b in range(2, 6) for a in range(1, b)]
@@ -106,22 +112,70 @@ def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-3
     return v
 
 
+def _passages(values: np.ndarray) -> np.ndarray:
+    """Mean value of each run of ``PASSAGE`` words; a shorter text is one run."""
+    size = min(len(values), PASSAGE)
+    sums = np.concatenate(([0.0], np.cumsum(values)))
+    return (sums[size:] - sums[:-size]) / size
+
+
+def _suspect_passages(texts: list[np.ndarray], labels: np.ndarray, n_words: int) -> list[int]:
+    """Where each text has the passage whose neighbouring words stand together
+    in toxic texts more often than in clean ones."""
+    pairs = [np.minimum(t[:-1], t[1:]) * n_words + np.maximum(t[:-1], t[1:]) for t in texts]
+    known, bad = np.unique(np.concatenate([np.unique(p) for p, t in zip(pairs, labels) if t]), return_counts=True)
+    if not len(known):
+        return [0] * len(texts)
+    places = [np.minimum(np.searchsorted(known, p), len(known) - 1) for p in pairs]
+    good = np.zeros(len(known))
+    for p, at, toxic in zip(pairs, places, labels):
+        if not toxic:
+            good[np.unique(at[known[at] == p])] += 1
+    rating = bad * np.log((bad / labels.sum()) / ((good + 0.5) / (~labels).sum()))
+    return [int(np.argmax(_passages(np.where(known[at] == p, rating[at], 0)))) if len(p) else 0 for p, at in zip(pairs, places)]
+
+
+def _passage_machine(x: np.ndarray, texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Machine that tells the worst passage of toxic texts from the passages
+    of clean ones. ``texts`` holds the rows of ``x`` of each text's words in
+    order."""
+    worst = _suspect_passages(texts, labels, len(x))
+    for _ in range(4):
+        rows, sides = [], []
+        for words, toxic, first in zip(texts, labels, worst):
+            if len(words):
+                starts = [first]
+                if not toxic:
+                    starts += range(0, len(words), max(PASSAGE, len(words) // HARMLESS_PASSAGES))
+                rows += [x[words[i : i + PASSAGE]].mean(axis=0) for i in starts]
+                sides += [toxic] * len(starts)
+        toxic = np.array(sides, dtype=bool)
+        weight = np.where(toxic, 1 / max(toxic.sum(), 1), 4 / max((~toxic).sum(), 1))
+        v = _svm(np.array(rows), np.where(toxic, 1.0, -1.0), weight)
+        values = x @ v
+        worst = [int(np.argmax(_passages(values[words]))) if len(words) else 0 for words in texts]
+    return v
+
+
 class ToxicityModel:
-    """``table`` holds a weight per triple; a text scores as its worst word."""
+    """``tables`` hold a weight per triple, for single words and for words as
+    part of a passage. A text scores by its worst word and worst passage."""
 
     def __init__(self, texts: list[str], toxic: list[int], landmarks: int = LANDMARKS):
-        self.table, self.bias, self.slope, self.shift = np.zeros(_CODES**3), 0.0, 1.0, -5.0
-        bags, labels = [words_of(t) for t in texts], np.array(toxic, dtype=bool)
+        self.tables, self.biases, self.slopes, self.shift = np.zeros((2, _CODES**3)), np.zeros(2), np.array([1.0, 0.0]), -5.0
+        spoken = [(t, bool(y)) for t, y in zip(texts, toxic) if t.strip()]
+        texts, labels = [t for t, _ in spoken], np.array([y for _, y in spoken], dtype=bool)
+        bags = [words_of(t) for t in texts]
         if labels.all() or not labels.any():
             return
         part = np.arange(len(bags)) % 4 > 0
         if not (labels & part).any() or (labels | ~part).all():
             part[:] = True
-        self._train([b for b, p in zip(bags, part) if p], labels[part], landmarks)
+        self._train([b for b, p in zip(bags, part) if p], [t.lower().split() for t, p in zip(texts, part) if p], labels[part], landmarks)
         held = part if part.all() else ~part
-        self._calibrate(np.array([self._worst(b) for b, h in zip(bags, held) if h]), labels[held])
+        self._calibrate(self._worst([t for t, h in zip(texts, held) if h], {}), labels[held])
 
-    def _train(self, bags: list[set[str]], labels: np.ndarray, landmarks: int) -> None:
+    def _train(self, bags: list[set[str]], orders: list[list[str]], labels: np.ndarray, landmarks: int) -> None:
         bad, good = (Counter(w for b, t in zip(bags, labels) if t == side for w in b) for side in (True, False))
         n_bad, n_good = labels.sum(), (~labels).sum()
         link = {w: n * np.log((n / n_bad) / ((good[w] + 0.5) / n_good)) for w, n in bad.items()}
@@ -159,34 +213,55 @@ class ToxicityModel:
             v = _svm(np.vstack((guilty, x[harmless])), y, np.concatenate(weight))
             margin = x @ v
             witness = Counter(words[m[np.argmax(margin[m])]] for m in members)
-        self.table, self.bias = _table(used, basis.T @ (root @ v[:-1])), float(v[-1])
+        u = _passage_machine(x, [np.array([place[w] for w in order], dtype=int) for order in orders], labels)
+        self.tables = np.array([_table(used, basis.T @ (root @ m[:-1])) for m in (v, u)])
+        self.biases = np.array([v[-1], u[-1]], dtype=float)
 
     def _calibrate(self, worst: np.ndarray, labels: np.ndarray) -> None:
-        """Logistic curve from the worst word's margin to a probability."""
+        """Logistic curve from the worst margins to a probability. A machine
+        whose margins speak against toxicity here is left out."""
         x = np.column_stack((worst, np.ones(len(worst))))
-        w = np.zeros(2)
+        w = self._logistic(x, labels)
+        if w[1] < 0:
+            x[:, 1] = 0
+            w = self._logistic(x, labels)
+        self.slopes, self.shift = w[:2], float(w[2])
+
+    @staticmethod
+    def _logistic(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        w = np.zeros(x.shape[1])
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 1e-2 * np.eye(2), x.T @ (p - labels) + 1e-2 * w)
+            step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 1e-2 * np.eye(len(w)), x.T @ (p - labels) + 1e-2 * w)
             w = w - np.clip(step, -5, 5)
-        self.slope, self.shift = float(w[0]), float(w[1])
-
-    def margins(self, words: list[str]) -> np.ndarray:
-        return Triples(words).sums(self.table) + self.bias
+        return w
 
-    def _worst(self, words: set[str]) -> float:
-        return float(self.margins(list(words)).max()) if words else self.bias
+    def margins(self, words: list[str]) -> list[tuple[float, float]]:
+        """Each word's margin alone and its part in a passage."""
+        triples = Triples(words)
+        alone, part = (triples.sums(table) + bias for table, bias in zip(self.tables, self.biases))
+        return list(zip(alone.tolist(), part.tolist()))
 
-    def score(self, texts: list[str], known: dict[str, float]) -> np.ndarray:
-        """Probability that each text is toxic. ``known`` keeps the margins of
-        words between calls and is emptied when it grows too large."""
+    def _worst(self, texts: list[str], known: dict[str, tuple[float, float]]) -> np.ndarray:
+        """Margins of the worst word and the worst passage of each text, NaN
+        for a text without words."""
         bags = [words_of(t) for t in texts]
         if len(known) > KNOWN_WORDS:
             known.clear()
         if new := list(set().union(*bags) - known.keys()):
-            known |= zip(new, self.margins(new).tolist())
-        worst = np.array([max(map(known.__getitem__, b), default=self.bias) for b in bags])
-        return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.shift, -30, 30)))
+            known |= zip(new, self.margins(new))
+        worst = np.full((len(texts), 2), np.nan)
+        for i, (text, bag) in enumerate(zip(texts, bags)):
+            if bag:
+                parts = np.array([known[w][1] for w in text.lower().split()])
+                worst[i] = max(known[w][0] for w in bag), _passages(parts).max()
+        return worst
+
+    def score(self, texts: list[str], known: dict[str, tuple[float, float]]) -> np.ndarray:
+        """Probability that each text is toxic, 0 for a text without words.
+        ``known`` keeps the margins of words between calls and is emptied when
+        it grows too large."""
+        return np.nan_to_num(1 / (1 + np.exp(-np.clip(self._worst(texts, known) @ self.slopes + self.shift, -30, 30))))
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most: int = TRAINING_TEXTS) -> ToxicityModel:
@@ -206,7 +281,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
+        known: dict[str, tuple[float, float]] = {}
         for batch in bounded(batches):
             score = shared.value.score([t or "" for t in batch.column("text").to_pylist()], known)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score, pa.float64())], ["doc_id", "score"])
@@ -221,7 +296,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, id_co
     shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, id_col, text_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
+        known: dict[str, tuple[float, float]] = {}
         for batch in bounded(batches, text_col):
             yield batch.filter(pa.array(shared.value.score([t or "" for t in batch.column(text_col).to_pylist()], known) < threshold))
 
