@@ -35,6 +35,8 @@ TRAINING_TEXTS = 1500
 TRAINING_CHARS = 1 << 17  # read of each text when fitting
 GAP_WEIGHT = 0.5
 KNOWN_WORDS = 300_000
+WORDS_AT_ONCE = 10_000  # whose triples are in memory together
+TEXT_BYTES = 1 << 20  # of the texts that are split into words together
 PASSAGE = 6  # words judged together
 HARMLESS_PASSAGES = 32  # of each clean text, evenly spaced, when fitting
 
@@ -171,11 +173,12 @@ class ToxicityModel:
         part = np.arange(len(bags)) % 4 > 0
         if not (labels & part).any() or (labels | ~part).all():
             part[:] = True
-        self._train([b for b, p in zip(bags, part) if p], [t.lower().split() for t, p in zip(texts, part) if p], labels[part], landmarks)
+        self._train([b for b, p in zip(bags, part) if p], [t for t, p in zip(texts, part) if p], labels[part], landmarks)
+        del bags
         held = part if part.all() else ~part
         self._calibrate(self._worst([t for t, h in zip(texts, held) if h], {}), labels[held])
 
-    def _train(self, bags: list[set[str]], orders: list[list[str]], labels: np.ndarray, landmarks: int) -> None:
+    def _train(self, bags: list[set[str]], texts: list[str], labels: np.ndarray, landmarks: int) -> None:
         bad, good = (Counter(w for b, t in zip(bags, labels) if t == side for w in b) for side in (True, False))
         n_bad, n_good = labels.sum(), (~labels).sum()
         link = {w: n * np.log((n / n_bad) / ((good[w] + 0.5) / n_good)) for w, n in bad.items()}
@@ -195,8 +198,8 @@ class ToxicityModel:
         def features(words: list[str]) -> np.ndarray:
             """Landmark features and a constant, a few words at a time."""
             out = np.ones((len(words), root.shape[1] + 1), dtype=np.float32)
-            for start in range(0, len(words), 10_000):
-                part = Triples(words[start : start + 10_000])
+            for start in range(0, len(words), WORDS_AT_ONCE):
+                part = Triples(words[start : start + WORDS_AT_ONCE])
                 out[start : start + part.size, :-1] = np.column_stack([part.sums(_table(used, row)) for row in basis]) @ root
             return out
 
@@ -213,7 +216,7 @@ class ToxicityModel:
             v = _svm(np.vstack((guilty, x[harmless])), y, np.concatenate(weight))
             margin = x @ v
             witness = Counter(words[m[np.argmax(margin[m])]] for m in members)
-        u = _passage_machine(x, [np.array([place[w] for w in order], dtype=int) for order in orders], labels)
+        u = _passage_machine(x, [np.array([place[w] for w in t.lower().split()], dtype=int) for t in texts], labels)
         self.tables = np.array([_table(used, basis.T @ (root @ m[:-1])) for m in (v, u)])
         self.biases = np.array([v[-1], u[-1]], dtype=float)
 
@@ -236,11 +239,13 @@ class ToxicityModel:
             w = w - np.clip(step, -5, 5)
         return w
 
-    def margins(self, words: list[str]) -> list[tuple[float, float]]:
-        """Each word's margin alone and its part in a passage."""
-        triples = Triples(words)
-        alone, part = (triples.sums(table) + bias for table, bias in zip(self.tables, self.biases))
-        return list(zip(alone.tolist(), part.tolist()))
+    def margins(self, words: list[str]) -> Iterator[tuple[float, float]]:
+        """Each word's margin alone and its part in a passage, a few words at
+        a time."""
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            triples = Triples(words[start : start + WORDS_AT_ONCE])
+            alone, part = (triples.sums(table) + bias for table, bias in zip(self.tables, self.biases))
+            yield from zip(alone.tolist(), part.tolist())
 
     def _worst(self, texts: list[str], known: dict[str, tuple[float, float]]) -> np.ndarray:
         """Margins of the worst word and the worst passage of each text, NaN
@@ -282,7 +287,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[float, float]] = {}
-        for batch in bounded(batches):
+        for batch in bounded(batches, limit=TEXT_BYTES):
             score = shared.value.score([t or "" for t in batch.column("text").to_pylist()], known)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score, pa.float64())], ["doc_id", "score"])
 
@@ -297,7 +302,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, id_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[float, float]] = {}
-        for batch in bounded(batches, text_col):
+        for batch in bounded(batches, text_col, TEXT_BYTES):
             yield batch.filter(pa.array(shared.value.score([t or "" for t in batch.column(text_col).to_pylist()], known) < threshold))
 
     return docs.mapInArrow(run, docs.schema)

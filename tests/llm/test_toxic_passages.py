@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 
-from orchard.llm.toxicity import PASSAGE, ToxicityModel, _passages
+from orchard.llm.toxicity import PASSAGE, WORDS_AT_ONCE, ToxicityModel, _passages
 
 PLAIN = "garden letter window winter bread silver market bridge singer planet cotton museum ticket pepper".split()
 # Made up for the test: a threat in which no word is an insult.
@@ -57,3 +58,16 @@ def test_training_texts_may_lack_words():
     for texts, labels in (([], []), ([""], [1]), (["", " ", "\n"], [0, 1, 1]), (["", "fine day", "bad"], [1, 0, 1]), (["a", "b"], [1, 0])):
         score = ToxicityModel(texts, labels).score(["", "some words", "x"], {})
         assert np.isfinite(score).all() and score[0] == 0
+
+
+def test_memory_does_not_grow_with_new_words():
+    model = ToxicityModel([], [])
+    words = [f"{i:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for i in range(1 << 16, (1 << 16) + 8 * WORDS_AT_ONCE)]
+    peaks = []
+    for some in (words[:WORDS_AT_ONCE], words):
+        tracemalloc.start()
+        for _ in model.margins(some):
+            pass
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
