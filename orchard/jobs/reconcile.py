@@ -41,7 +41,7 @@ def _clean(spark: SparkSession, root: str) -> plan.CleanRetail:
 
 
 def _attached(spark: SparkSession, root: str) -> DataFrame:
-    return plan.attached_lines(_clean(spark, root))
+    return plan.channel_lines(_clean(spark, root))
 
 
 def _attached_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -150,6 +150,16 @@ def attached_lines(r: CleanRetail) -> DataFrame:
     return attached_sales(replace(r, lines=marked), flags).select(*SALES_COLS, *[own_flag(ch) for ch in CHANNELS], *flags)
 
 
+def channel_lines(r: CleanRetail) -> DataFrame:
+    """The rows of :func:`attached_lines` that are a sale or a return of some
+    channel. The others are left out as soon as the headers are known, before
+    codes and products are joined."""
+    mine = F.lit(False)
+    for ch in CHANNELS:
+        mine = mine | F.col(own_flag(ch)) | F.col(original_flag(ch))
+    return attached_lines(r).filter(mine)
+
+
 def sales_of(attached: DataFrame, channel: str) -> DataFrame:
     """Lines of the channel's orders (their header exists and names the
     channel), from :func:`attached_lines`."""
@@ -276,8 +286,11 @@ def retailer_only_wide(attached: DataFrame, channel: str, matches: DataFrame,
                        history_orders: DataFrame | None = None) -> DataFrame:
     """Distinct channel lines and returns whose order number is neither in
     the channel's match output nor in earlier output. Exclusion is per
-    order: one logged line removes the order's other lines too."""
-    lines = sales_of(attached, channel).unionByName(returns_of(attached, channel)).distinct()
+    order: one logged line removes the order's other lines too. ``attached``
+    holds each line and code once, so one pass finds each row once, also a
+    return that is a line of the channel itself."""
+    returned = (F.col("transaction_type") == "R") & F.col(original_flag(channel))
+    lines = attached.filter(F.col(own_flag(channel)) | returned).select(*SALES_COLS)
     seen = matches.select("order_number").filter(F.col("order_number").isNotNull())
     if history_orders is not None:
         seen = seen.unionByName(history_orders.select("order_number"))
@@ -413,7 +426,7 @@ def reconcile_orders(retail: RetailTables, payments: DataFrame, order_log: DataF
     r = clean_retail(retail)
     if history is not None:
         r = restrict_to(r, stage(open_orders(r, history, payments, order_log), "open_orders"))
-    attached = stage(attached_lines(r), "attached_lines")
+    attached = stage(channel_lines(r), "attached_lines")
     matches = stage(all_matches(attached, payments, order_log, days), "matches")
     parts = []
     for ch in CHANNELS:

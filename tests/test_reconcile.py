@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from orchard.jobs import reconcile as jobs
 from orchard.plans import reconcile as plan
+from orchard.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -33,3 +35,19 @@ CASES = [
 def test_matches_sql(spark, request, which, name, sql):
     root = request.getfixturevalue(which)
     assert_same(getattr(jobs, name)(spark, root), duck(root), sql)
+
+
+def test_only_channel_lines_are_staged(spark, sf_small):
+    staged = {}
+
+    def stage(df, name):
+        staged[name] = df
+        return df
+
+    pay, log = (read_table(spark, sf_small, name) for name in ("payments", "order_log"))
+    plan.reconcile_orders(jobs.retail_tables(spark, sf_small), pay, log, stage=stage)
+    used = F.lit(False)
+    for ch in plan.CHANNELS:
+        used = used | F.col(plan.own_flag(ch)) | F.col(plan.original_flag(ch))
+    lines = staged["attached_lines"]
+    assert not lines.isEmpty() and lines.filter(~used).isEmpty()
