@@ -215,10 +215,11 @@ def _prepare_load(spark: SparkSession, retail: plan.RetailTables, payments: Data
     pay_mark, log_mark = mark_of(marks, "payments"), mark_of(marks, "order_log")
     history = None if current is None else current.select(*plan.OUTPUT_COLS)
     stage = staged_in(spark, work_dir(spark, "reconcile-stage"))
-    latest = plan.reconcile_orders(
-        retail, plan.batch_with_retries(payments, history, "alpha", pay_mark), plan.batch_with_retries(order_log, history, "beta", log_mark),
-        history=history, days=days, stage=stage,
-    )
+    new_payments = plan.batch_with_retries(payments, history, "alpha", pay_mark)
+    new_log = plan.batch_with_retries(order_log, history, "beta", log_mark)
+    if current is not None:
+        new_payments, new_log = stage(new_payments, "new_payments"), stage(new_log, "new_log")
+    latest = plan.reconcile_orders(retail, new_payments, new_log, history=history, days=days, stage=stage)
     if current is None:
         # The first load's rows are the whole table and need no merge.
         plan.with_sale_day(latest).write.mode("overwrite").parquet(f"{load}/rows")
@@ -229,7 +230,7 @@ def _prepare_load(spark: SparkSession, retail: plan.RetailTables, payments: Data
         inside = _in_partitions([tuple(r) for r in changed.collect()])
         before = current.filter(inside).select(*plan.OUTPUT_COLS)
         plan.with_sale_day(plan.merge_outputs(before, latest)).filter(inside).write.mode("overwrite").parquet(f"{load}/rows")
-    batches = {"payments": (rows_after_mark(payments, "loaded_ts", pay_mark), "loaded_ts"), "order_log": (rows_after_mark(order_log, "loaded_ts", log_mark), "loaded_ts")}
+    batches = {"payments": (rows_after_mark(new_payments, "loaded_ts", pay_mark), "loaded_ts"), "order_log": (rows_after_mark(new_log, "loaded_ts", log_mark), "loaded_ts")}
     next_marks(batches, marks).write.mode("overwrite").parquet(f"{load}/marks")
     changed.coalesce(1).write.mode("overwrite").parquet(f"{load}/partitions")
 

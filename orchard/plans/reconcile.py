@@ -381,19 +381,20 @@ def open_orders(r: CleanRetail, history: DataFrame, payments: DataFrame, order_l
     channel, so leaving it out changes no output row. The set is built from
     headers, return lines, codes and the log batch, which are all much
     smaller than the order lines it then filters."""
-    reported = history.filter(F.col("order_number").isNotNull()).select("channel", "order_number").distinct()
-    flags = [channel_test(F.col("subtype"), ch).alias(ch) for ch in CHANNELS]
-    h = r.headers.select("order_number", *flags)
+    h = r.headers.filter(F.col("order_number").isNotNull()).select(
+        "order_number", *[channel_test(F.col("subtype"), ch).alias(own_flag(ch)) for ch in CHANNELS]
+    )
     returns = r.lines.filter((F.col("transaction_type") == "R") & F.col("original_order_number").isNotNull()).select(
         "order_number", F.col("original_order_number").alias("original")
     )
-    originals = h.withColumnRenamed("order_number", "original")
-    parts = []
+    returned = returns.join(h.withColumnRenamed("order_number", "original"), "original").drop("original")
+    reported = history.filter(F.col("order_number").isNotNull()).groupBy("order_number").agg(
+        *[F.bool_or(F.col("channel") == ch).alias(f"reported_{ch}") for ch in CHANNELS]
+    )
+    unreported = F.lit(False)
     for ch in CHANNELS:
-        own = h.filter(F.col(ch)).select("order_number")
-        ret = returns.join(originals.filter(F.col(ch)), "original", "left_semi").select("order_number")
-        unreported = own.unionByName(ret).select(F.lit(ch).alias("channel"), "order_number")
-        parts.append(unreported.join(reported, ["channel", "order_number"], "left_anti").select("order_number"))
+        unreported = unreported | (F.col(own_flag(ch)) & ~F.coalesce(f"reported_{ch}", F.lit(False)))
+    parts = [h.unionByName(returned).join(reported, "order_number", "left").filter(unreported).select("order_number")]
     codes = channel_a_log(payments).select("approval_code").distinct()
     parts.append(r.codes.join(codes, "approval_code", "left_semi").select("order_number"))
     parts.append(channel_b_log(order_log).filter(F.col("order_number").isNotNull()).select("order_number"))
@@ -420,12 +421,13 @@ def reconcile_orders(retail: RetailTables, payments: DataFrame, order_log: DataF
     are never reported again as retailer-only, and only the orders that can
     still produce rows are processed (see :func:`open_orders`), so a run
     after a small log increment does not re-join every historical line.
-    ``stage`` materializes the tables read more than once (the open orders,
-    the attached lines, both channels' matches); by default the plan stays
-    lazy."""
+    ``stage`` materializes the tables read more than once (the open orders
+    and their lines, the attached lines, both channels' matches); by default
+    the plan stays lazy."""
     r = clean_retail(retail)
     if history is not None:
         r = restrict_to(r, stage(open_orders(r, history, payments, order_log), "open_orders"))
+        r = replace(r, lines=stage(r.lines, "open_lines"))
     attached = stage(channel_lines(r), "attached_lines")
     matches = stage(all_matches(attached, payments, order_log, days), "matches")
     parts = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from orchard.jobs import reconcile as jobs
 from orchard.plans import reconcile as plan
 from orchard.sources.tables import read_table
+from orchard.sources.workspace import work_dir
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -51,3 +53,38 @@ def test_only_channel_lines_are_staged(spark, sf_small):
         used = used | F.col(plan.own_flag(ch)) | F.col(plan.original_flag(ch))
     lines = staged["attached_lines"]
     assert not lines.isEmpty() and lines.filter(~used).isEmpty()
+
+
+def tables_read(df) -> Counter:
+    """How often the optimized plan of ``df`` reads each stored table."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    files = [leaves.apply(i) for i in range(leaves.size()) if leaves.apply(i).nodeName().startswith("LogicalRelation")]
+    return Counter(leaf.relation().location().rootPaths().mkString().rsplit("/", 1)[-1] for leaf in files)
+
+
+def test_run_with_history_reads_all_lines_once_per_step(spark, sf_small):
+    write, reads = jobs.staged_in(spark, work_dir(spark, "reads")), {}
+
+    def stage(df, name):
+        reads[name] = tables_read(df)
+        return write(df, name)
+
+    pay, log = (read_table(spark, sf_small, name) for name in ("payments", "order_log"))
+    history = write(plan.reconcile_orders(jobs.retail_tables(spark, sf_small), pay, log).limit(100), "history")
+    plan.reconcile_orders(jobs.retail_tables(spark, sf_small), pay, log, history, stage=stage)
+    assert reads["open_orders"]["order_lines.parquet"] == reads["open_orders"]["history"] == 1
+    assert reads["open_lines"]["order_lines.parquet"] == 1 and not reads["attached_lines"]["order_lines.parquet"]
+
+
+def test_open_orders_select_no_line_without_order_number(spark):
+    headers = spark.createDataFrame([(None, "alpha"), ("A", "alpha"), ("B", "beta"), ("S", None)], "order_number string, subtype string")
+    lines = spark.createDataFrame(
+        [(None, "A", "R"), ("S", "A", "R"), ("S", None, "R"), ("B", "A", None), (None, None, "S"), ("A", None, "S")],
+        "order_number string, original_order_number string, transaction_type string",
+    )
+    codes = spark.createDataFrame([(None, "K")], "order_number string, approval_code string")
+    history = spark.createDataFrame([("alpha", "A"), ("alpha", "B"), (None, "S"), ("beta", None)], "channel string, order_number string")
+    payments, order_log = (spark.createDataFrame([], ", ".join(f"{c} string" for c in cols)) for cols in (plan.CHANNEL_A_LOG_COLS, plan.CHANNEL_B_LOG_COLS))
+    r = plan.CleanRetail(headers, lines, codes, None)
+    kept = plan.restrict_to(r, plan.open_orders(r, history, payments, order_log)).lines.collect()
+    assert sorted(map(tuple, kept), key=repr) == [("B", "A", None), ("S", "A", "R"), ("S", None, "R")]
