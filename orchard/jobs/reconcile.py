@@ -235,11 +235,14 @@ def _prepare_load(spark: SparkSession, retail: plan.RetailTables, payments: Data
     changed.coalesce(1).write.mode("overwrite").parquet(f"{load}/partitions")
 
 
-def _apply_load(spark: SparkSession, load: str, table: str) -> None:
+def _apply_load(spark: SparkSession, load: str, table: str, replaces: bool = True) -> None:
     """Replace the changed partitions of ``table`` by their prepared contents.
-    Repeating it gives the same table."""
+    Repeating it gives the same table. Only a load that ``replaces`` earlier
+    rows can leave a partition without any."""
     rows = spark.read.parquet(f"{load}/rows")
     write_parquet(rows.hint("rebalance", *plan.PARTITION_COLS), table, plan.PARTITION_COLS, replace_partitions=True)
+    if not replaces:
+        return
     filled = {tuple(r) for r in rows.select(*plan.PARTITION_COLS).distinct().collect()}
     nothing = rows.drop(*plan.PARTITION_COLS).limit(0)
     for channel, day in {tuple(r) for r in spark.read.parquet(f"{load}/partitions").collect()} - filled:
@@ -275,7 +278,7 @@ def reconcile_incremental_job(
     if read_or_empty(spark, f"{load}/partitions", PARTITION_SCHEMA).isEmpty():
         current = read_reconciled(spark, table_root) if number > 1 else None
         _prepare_load(spark, retail, payments, order_log, current, current_marks(spark, marks_path), load, days)
-    _apply_load(spark, load, table)
+    _apply_load(spark, load, table, number > 1)
     save_marks(spark.read.parquet(f"{load}/marks").withColumn("run", F.lit(number)), marks_path)
     changed = spark.read.parquet(f"{load}/partitions").select(F.col("channel").alias("_channel"), F.col("sale_day").alias("_day"), F.lit(True).alias("_changed"))
     same = (F.col("channel") == F.col("_channel")) & F.col("sale_day").eqNullSafe(F.col("_day"))

@@ -502,11 +502,13 @@ def _replaced(previous: DataFrame, latest: DataFrame, how: str) -> DataFrame:
     (``left_anti``): those of log orders reported again, and retailer-only
     rows of order numbers that are now tied to a log order."""
     logged = latest.filter(F.col("log_order_id").isNotNull())
-    ids = logged.select("channel", "log_order_id").distinct()
-    orders = logged.filter(F.col("order_number").isNotNull()).select("channel", "order_number").distinct()
-    of_log = previous.filter(F.col("log_order_id").isNotNull()).join(ids, ["channel", "log_order_id"], how)
-    of_retail = previous.filter(F.col("log_order_id").isNull()).join(orders, ["channel", "order_number"], how)
-    return of_log.unionByName(of_retail)
+    by = [["channel", "log_order_id"], ["channel", "order_number"]]
+    keys = logged.groupingSets(by, "channel", "log_order_id", "order_number").count().filter("log_order_id IS NOT NULL OR order_number IS NOT NULL")
+    k = keys.select(*[F.col(c).alias(f"__{c}") for c in ("channel", "log_order_id", "order_number")])
+    # A row of a log order is found by its id alone, any other by its order.
+    order = F.when(F.col("log_order_id").isNull(), F.col("order_number"))
+    found = (F.col("channel") == F.col("__channel")) & F.col("log_order_id").eqNullSafe(F.col("__log_order_id")) & order.eqNullSafe(F.col("__order_number"))
+    return previous.join(k, found, how)
 
 
 def merge_outputs(previous: DataFrame | None, latest: DataFrame) -> DataFrame:

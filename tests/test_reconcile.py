@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from orchard.plans import reconcile as plan
 from orchard.sources.tables import read_table
 from orchard.sources.workspace import work_dir
 from tests.oracle import assert_same, duck
+from tests.scans import tables_read
 
 CASES = [
     ("channel_a_log", jobs.CHANNEL_A_LOG_SQL),
@@ -55,13 +55,6 @@ def test_only_channel_lines_are_staged(spark, sf_small):
     assert not lines.isEmpty() and lines.filter(~used).isEmpty()
 
 
-def tables_read(df) -> Counter:
-    """How often the optimized plan of ``df`` reads each stored table."""
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    files = [leaves.apply(i) for i in range(leaves.size()) if leaves.apply(i).nodeName().startswith("LogicalRelation")]
-    return Counter(leaf.relation().location().rootPaths().mkString().rsplit("/", 1)[-1] for leaf in files)
-
-
 def test_run_with_history_reads_all_lines_once_per_step(spark, sf_small):
     write, reads = jobs.staged_in(spark, work_dir(spark, "reads")), {}
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from orchard.jobs import reconcile as jobs
 from orchard.plans import reconcile as plan
+from tests.scans import tables_read
 
 
 def rows(spark, *given):
@@ -22,6 +23,22 @@ def test_only_partitions_with_a_difference_change(spark):
     assert changed == {("alpha", d and dt.date(2026, 5, d)) for d in (None, 3, 4, 5)}
 
 
+def test_merge_reads_the_earlier_table_once(spark, scratch_dir):
+    for name, given in (("before", (1, "a", "2026-05-01 08:00:00", "N")), ("latest", (1, "a", "2026-05-01 08:00:00", "Y"))):
+        rows(spark, given).write.parquet(f"{scratch_dir}/{name}")
+    before, latest = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("before", "latest"))
+    assert tables_read(plan.changed_partitions(before, latest))["before"] == 1
+    assert tables_read(plan.merge_outputs(before, latest))["before"] == 1
+
+
+def test_merge_keeps_rows_without_numbers(spark):
+    at = "2026-05-01 08:00:00"
+    before = rows(spark, (None, None, at, "N"), (None, "a", at, "N"), (None, "b", at, "N"), (1, None, at, "N"), (2, "c", at, "Y"), (3, "a", at, "Y"))
+    latest = rows(spark, (1, None, at, "N"), (4, "a", at, "Y"), (None, "b", None, "N"), (2, None, None, "N"))
+    got = {(r.log_order_id, r.order_number, r.transaction_ts) for r in plan.merge_outputs(before, latest).collect()}
+    assert got == {(None, None, at), (None, "b", None), (1, None, at), (2, None, None), (3, "a", at), (4, "a", at)}
+
+
 def test_partition_that_loses_its_last_row_is_emptied(spark, scratch_dir):
     table, load = f"{scratch_dir}/rows", f"{scratch_dir}/loads/2"
     before = rows(spark, (1, None, None, "N"), (2, "b", "2026-05-02 08:00:00", "Y"), (3, "c", "2026-05-03 08:00:00", "N"))
