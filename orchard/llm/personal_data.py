op5_personal_data: normalise only texts that may hold a disguise

Symptom: Finding personal data spent almost all its CPU time in Python, also on texts without any disguised identifier.
Evidence: The search for disguises tried every alternative of its pattern at every character of every text; plain identifiers took a small part of the time.
Fix: Arrow first tests a whole column with a simpler pattern that every disguise matches, and only the texts found are normalised. There the search now passes most characters after a look at the first letter. The spans and the redacted texts are the same.
Effect: at 0.6 GB of input CPU 475 -> 193 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 37 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3599 -> 931 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 87 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 235 -> 133 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -13,6 +13,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +44,18 @@ SPELLED_DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3",
 
 # Case is ignored in words only: a look-alike's other case can be another letter.
 _DIGIT_WORD = rf"(?ai:{'|'.join(SPELLED_DIGITS)})"
+_FIRST_LETTERS = "".join(sorted({c for word in ("plus", *SPELLED_DIGITS) for c in (word[0], word[0].upper())}))
 _OPEN, _CLOSE = r"(?<![ \t])[ \t]*+[(\[{<][ \t]*+", r"[ \t]*+[)\]}>][ \t]*+"
 _DOT = rf"{_OPEN}(?i:dot|\.){_CLOSE}|(?<=\w)[ \t]++(?i:dot)[ \t]++(?=\w)"
+# Blanks, brackets and first letters are looked at first, so that most characters of a text are passed at once.
 _DISGUISE = re.compile(
-    rf"(?P<at>{_OPEN}(?i:at|@){_CLOSE}|(?<=\w)[ \t]++(?i:at)[ \t]++(?=[\w-]++(?:\.[\w-]++)*+(?:{_DOT})\w))|(?P<dot>{_DOT})"
-    rf"|\b(?P<digit>{_DIGIT_WORD})\b|\b(?P<plus>(?i:plus))[ \t]++(?=[0-9]|{_DIGIT_WORD}\b)|(?P<alike>[{re.escape(''.join(LOOKALIKES))}])"
+    rf"(?=[ \t(\[{{<])(?:(?P<at>{_OPEN}(?i:at|@){_CLOSE}|(?<=\w)[ \t]++(?i:at)[ \t]++(?=[\w-]++(?:\.[\w-]++)*+(?:{_DOT})\w))|(?P<dot>{_DOT}))"
+    rf"|\b(?=[{_FIRST_LETTERS}])(?:(?P<digit>{_DIGIT_WORD})\b|(?P<plus>(?i:plus))[ \t]++(?=[0-9]|{_DIGIT_WORD}\b))|(?P<alike>[{re.escape(''.join(LOOKALIKES))}])"
+)
+# Every text with a disguise matches this simpler pattern, which Arrow (RE2) tries on a whole column.
+# It has ASCII word boundaries only, so it finds some words more, never fewer.
+MAY_DISGUISE = (
+    rf"(?i:[(\[{{<][ \t]*(?:at|@|dot|\.)|[ \t](?:at|dot)[ \t]|\b(?:{'|'.join(SPELLED_DIGITS)})\b|\bplus[ \t])|[{''.join(LOOKALIKES)}]"
 )
 
 
@@ -146,9 +154,10 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind_of = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("disguised", pa.bool_())]))
     for batch in bounded(batches, "_text"):
         spans, clean = [], []
-        for text in batch.column("_text").to_pylist():
+        texts = batch.column("_text")
+        for text, disguised in zip(texts.to_pylist(), pc.match_substring_regex(texts, MAY_DISGUISE).to_pylist()):
             plain = plain_spans(text or "")
-            more = disguised_spans(text or "", plain)
+            more = disguised_spans(text, plain) if disguised else []
             hidden = set(more)
             spans.append([{"kind": KINDS[k], "start": s, "end": e, "disguised": (s, k, e) in hidden} for s, k, e in sorted(plain + more)])
             clean.append(text if text is None else _redacted(text, sorted(plain + more)))

@@ -8,6 +8,8 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from tokenizers import Tokenizer
 
@@ -190,6 +192,26 @@ def test_every_disguise_is_found_on_its_own(spark):
     assert {r.doc_id: next((f"{s.kind}:{r.doc_id[s.start:s.end]}" for s in r.spans), None) for r in found} == texts
 
 
+def test_only_texts_that_may_hold_a_disguise_are_normalised(monkeypatch):
+    # Made-up contacts; the third is in disguise.
+    texts, seen = [None, "", "mail jo (at) site.org", "mail jo@site.org (today), bone dotted platinum", "noone said seventy"], []
+    normalised = personal_data.Normalised
+    monkeypatch.setattr(personal_data, "Normalised", lambda text: seen.append(text) or normalised(text))
+    (found,) = personal_data._find([pa.RecordBatch.from_pydict({"_text": texts})])
+    assert seen == texts[2:3]
+    assert found.column("_clean").to_pylist() == [None, "", "mail [EMAIL]", "mail [EMAIL] (today), bone dotted platinum", texts[4]]
+
+
+def test_no_disguise_is_passed_over():
+    # Made-up texts of pieces that form disguises, or nearly do.
+    rng = random.Random(11)
+    pieces = [" ", "  ", "\t", "\n", *"()[]{}<>@.+_-xéßва–ａſ", "at", "AT", "dot", "Dot", "plus", "pluſ", "one", "Seven", "ſeven", "oh", "1", "\u200b", "\xa0", "\0"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 12))) for _ in range(20_000)]
+    changed = [personal_data.Normalised(text).text != text for text in texts]
+    may = pc.match_substring_regex(pa.array(texts), personal_data.MAY_DISGUISE).to_pylist()
+    assert 1_000 < sum(changed) and not [t for t, c, m in zip(texts, changed, may) if c and not m]
+
+
 def test_redaction_keeps_rows_and_columns(docs):
     clean = personal_data.redact_personal_data(docs)
     assert clean.columns == docs.columns and clean.count() == len(TEXTS)
